@@ -14,3 +14,11 @@ Layout:
 """
 
 __version__ = "0.1.0"
+
+import sys as _sys
+
+from pyspark import cloudpickle as _cloudpickle
+
+# Python-side helpers (pandas UDFs, grouped-map functions) are pickled by value,
+# so executors run them without having this package installed.
+_cloudpickle.register_pickle_by_value(_sys.modules[__name__])
