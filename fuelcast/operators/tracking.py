@@ -149,51 +149,86 @@ def _grid_model(cells: pd.DataFrame):
     return xs, ys, np.asarray(src, dtype=np.int64), np.asarray(dst, dtype=np.int64), degree
 
 
+def predict_uniform(p: np.ndarray, src: np.ndarray, dst: np.ndarray, degree: np.ndarray) -> np.ndarray:
+    """One uniform-policy step over a grid's open cells (each legal move, Stop included, equally likely)."""
+    moved = p / degree
+    nxt = moved.copy()
+    np.add.at(nxt, dst, moved[src])
+    total = nxt.sum()
+    return nxt / total if total > 0 else nxt
+
+
+def observe_reading(p: np.ndarray, xs: np.ndarray, ys: np.ndarray, sensor_x: int, sensor_y: int,
+                    reading: int) -> tuple[np.ndarray, bool]:
+    """Multiply by the reading's likelihood at each cell's distance from the sensor and normalise.
+
+    Returns the new belief and whether it became all-zero (degenerate).
+    """
+    dist = np.abs(xs - sensor_x) + np.abs(ys - sensor_y)
+    lik = _likelihood_by_distance(reading, int(dist.max()) if len(dist) else 0)
+    p = p * lik[dist]
+    total = p.sum()
+    if total > 0:
+        return p / total, False
+    return np.zeros_like(p), True
+
+
+def prior_vector(ys: np.ndarray) -> np.ndarray:
+    p = (ys > LOW_ROWS).astype(float)
+    return p / p.sum() if p.sum() > 0 else p
+
+
+def apply_readings(p, degenerate, started, xs, ys, src, dst, degree, rows):
+    """Apply readings (dicts with step, sensor_x, sensor_y, reading) in the given order.
+
+    ``started`` says whether a reading was applied before (the first one skips
+    the prediction). Returns (p, degenerate, started, last_step, finished).
+    """
+    last_step = None
+    for row in rows:
+        if started:
+            p = predict_uniform(p, src, dst, degree)
+        started = True
+        last_step = int(row["step"])
+        if row["reading"] is None or pd.isna(row["reading"]):
+            return p, degenerate, started, last_step, True
+        p, zero = observe_reading(p, xs, ys, int(row["sensor_x"]), int(row["sensor_y"]), int(row["reading"]))
+        degenerate = degenerate or zero
+    return p, degenerate, started, last_step, False
+
+
+def belief_frame(entity, graph, step, xs, ys, p, degenerate, finished) -> pd.DataFrame:
+    """Output rows of a final belief: cells with p > 0 (all cells if degenerate), or one finished row."""
+    if finished:
+        return pd.DataFrame({"entity_id": [entity], "graph_id": [graph], "step": [step],
+                             "x": [None], "y": [None], "p": [1.0], "degenerate": [False]})
+    keep = np.ones(len(p), dtype=bool) if degenerate else p > 0
+    return pd.DataFrame({
+        "entity_id": entity, "graph_id": graph, "step": step,
+        "x": xs[keep].astype("int32"), "y": ys[keep].astype("int32"), "p": p[keep], "degenerate": bool(degenerate),
+    })
+
+
+EMPTY_BELIEF = pd.DataFrame(columns=["entity_id", "graph_id", "step", "x", "y", "p", "degenerate"])
+
+
 def forward_filter_group(readings: pd.DataFrame, cells: pd.DataFrame) -> pd.DataFrame:
     """Run one entity's readings in step order: predict (uniform moves), then observe.
 
     ``cells`` are the open cells of the entity's grid; the prior is uniform
-    over those with y above the low rows.
+    over those above the low rows.
     """
     if readings.empty or cells.empty:
-        return pd.DataFrame(columns=["entity_id", "graph_id", "step", "x", "y", "p", "degenerate"])
+        return EMPTY_BELIEF
     entity = int(readings["entity_id"].iloc[0])
     graph = int(readings["graph_id"].iloc[0])
     xs, ys, src, dst, degree = _grid_model(cells)
-    p = (ys > LOW_ROWS).astype(float)
+    p = prior_vector(ys)
     if p.sum() == 0:
-        return pd.DataFrame(columns=["entity_id", "graph_id", "step", "x", "y", "p", "degenerate"])
-    p /= p.sum()
-    degenerate = False
-    readings = readings.sort_values("step")
-    last_step = None
-    for i, row in enumerate(readings.itertuples(index=False)):
-        if i > 0:
-            moved = p / degree
-            nxt = moved.copy()
-            np.add.at(nxt, dst, moved[src])
-            p = nxt
-            total = p.sum()
-            if total > 0:
-                p = p / total
-        last_step = int(row.step)
-        if pd.isna(row.reading):
-            return pd.DataFrame({"entity_id": [entity], "graph_id": [graph], "step": [last_step],
-                                 "x": [None], "y": [None], "p": [1.0], "degenerate": [False]})
-        dist = np.abs(xs - int(row.sensor_x)) + np.abs(ys - int(row.sensor_y))
-        lik = _likelihood_by_distance(int(row.reading), int(dist.max()) if len(dist) else 0)
-        p = p * lik[dist]
-        total = p.sum()
-        if total > 0:
-            p = p / total
-        else:
-            p = np.zeros_like(p)
-            degenerate = True
-    keep = np.ones(len(p), dtype=bool) if degenerate else p > 0
-    return pd.DataFrame({
-        "entity_id": entity, "graph_id": graph, "step": last_step,
-        "x": xs[keep].astype("int32"), "y": ys[keep].astype("int32"), "p": p[keep], "degenerate": degenerate,
-    })
+        return EMPTY_BELIEF
+    rows = readings.sort_values("step").to_dict("records")
+    p, degenerate, _, last_step, finished = apply_readings(p, False, False, xs, ys, src, dst, degree, rows)
+    return belief_frame(entity, graph, last_step, xs, ys, p, degenerate, finished)
 
 
 def forward_filter(readings: DataFrame, cells: DataFrame) -> DataFrame:
