@@ -8,6 +8,7 @@ import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
+from pyspark.sql.types import StringType
 
 NON_ASCII = "[^\\x00-\\x7F]"
 
@@ -25,7 +26,7 @@ def _nfkd_ascii(value):
     return unicodedata.normalize("NFKD", value).encode("ascii", "ignore").decode("ascii")
 
 
-@pandas_udf("string")
+@pandas_udf(StringType())
 def nfkd_ascii(texts: pd.Series) -> pd.Series:
     """NFKD-decompose, then drop non-ASCII: 'é' -> 'e', 'ﬁ' -> 'fi', full-width -> ASCII.
 
