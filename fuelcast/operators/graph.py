@@ -128,9 +128,9 @@ def fewest_hop_routes(edges: DataFrame, sources: DataFrame, targets: DataFrame,
     )
 
 
-def hop_distances(edges: DataFrame, sources: DataFrame, undirected: bool = True,
+def hop_distances(edges: DataFrame, sources: DataFrame, undirected: bool = True, max_hops: int | None = None,
                   max_rounds: int = DEFAULT_MAX_ROUNDS) -> DataFrame:
-    """Fewest hops from every source to every node it reaches.
+    """Fewest hops from every source to every node it reaches (within ``max_hops`` if given).
 
     sources: graph_id, source, node (the source's own node). Returns graph_id,
     source, node, hops; unreachable pairs have no row and a source reaches
@@ -138,16 +138,16 @@ def hop_distances(edges: DataFrame, sources: DataFrame, undirected: bool = True,
     """
     spark = sources.sparkSession
     store = RoundStore(spark, "distances")
+    keys = ["graph_id", "source", "node"]
     e = sized(edges.select("graph_id", F.col("src").alias("node"), F.col("dst").alias("_dst")))
-    level, _ = store.save_counted(sources.select("graph_id", "source", "node").distinct().withColumn("hops", F.lit(0)))
+    level, _ = store.save_counted(sources.select(*keys).distinct().withColumn("hops", F.lit(0)))
     levels = [level]
-    visited = level.select("graph_id", "source", "node")
+    visited = level.select(*keys)
     hops = 0
-    while True:
+    while max_hops is None or hops < max_hops:
         hops += 1
         _check_rounds(hops, max_rounds)
         cand = level.join(e, ["graph_id", "node"]).select("graph_id", "source", F.col("_dst").alias("node")).distinct()
-        keys = ["graph_id", "source", "node"]
         if undirected:
             recent = levels[-2:]
             seen = recent[0].select(*keys) if len(recent) == 1 else recent[0].select(*keys).unionByName(recent[1].select(*keys))
@@ -163,6 +163,78 @@ def hop_distances(edges: DataFrame, sources: DataFrame, undirected: bool = True,
     return _union_all(levels)
 
 
+def neighbourhoods(edges: DataFrame, radius: int, undirected: bool = True) -> DataFrame:
+    """Every node's nodes within ``radius`` hops: graph_id, center, node, hops (center itself at 0).
+
+    Computed by one multi-source search from all nodes, ``radius`` rounds deep.
+    """
+    nodes = edges.select("graph_id", F.col("src").alias("node")).unionByName(
+        edges.select("graph_id", F.col("dst").alias("node"))).distinct()
+    balls = hop_distances(edges, nodes.withColumn("source", F.col("node")), undirected=undirected, max_hops=radius)
+    return balls.select("graph_id", F.col("source").alias("center"), "node", "hops")
+
+
+def strided_hop_distances(balls: DataFrame, sources: DataFrame, stride: int,
+                          max_rounds: int = DEFAULT_MAX_ROUNDS) -> DataFrame:
+    """Fewest hops from every source to every reachable node, ``stride`` levels per round.
+
+    ``balls`` come from ``neighbourhoods(edges, stride)``. With D the frontier
+    distance, every node at distance in (D, D + stride] lies within ``stride``
+    hops of a node at exactly D, so one join of the frontier with the balls and
+    a grouped minimum settle all of them; nodes at exactly D + stride form the
+    next frontier. Candidates closer than D can only be nodes settled in the
+    previous round or the previous frontier, which are excluded. Undirected
+    graphs only. Same output as ``hop_distances``.
+    """
+    spark = sources.sparkSession
+    store = RoundStore(spark, "strided")
+    keys = ["graph_id", "source", "node"]
+    b = sized(balls.select("graph_id", F.col("center").alias("node"), F.col("node").alias("_to"),
+                           F.col("hops").alias("_d")))
+    frontier, n = store.save_counted(sources.select(*keys).distinct().withColumn("hops", F.lit(0)))
+    settled = [frontier]
+    previous = frontier.select(*keys)
+    depth = 0
+    rounds = 0
+    while n:
+        rounds += 1
+        _check_rounds(rounds, max_rounds)
+        cand = frontier.join(b, ["graph_id", "node"]).groupBy("graph_id", "source", F.col("_to").alias("node")).agg(
+            (F.min("_d") + F.lit(depth)).alias("hops")
+        )
+        fresh = store.save(cand.join(previous, keys, "left_anti"))
+        if fresh.isEmpty():
+            break
+        settled.append(fresh)
+        depth += stride
+        previous = fresh.select(*keys).unionByName(frontier.select(*keys))
+        frontier, n = store.save_counted(fresh.filter(F.col("hops") == depth))
+    return _union_all(settled).select(*keys, F.col("hops").cast("int").alias("hops"))
+
+
+def weighted_neighbourhoods(edges: DataFrame, radius: int) -> DataFrame:
+    """Least cost from every node to each node reachable in at most ``radius`` hops.
+
+    Usable as shortcut edges (graph_id, src, dst, ord, action, cost): least-cost
+    labels over them equal those over the original edges, in fewer rounds.
+    """
+    spark = edges.sparkSession
+    store = RoundStore(spark, "wballs")
+    e = sized(edges.select("graph_id", F.col("src").alias("node"), F.col("dst").alias("_dst"), F.col("cost").alias("_c")))
+    nodes = edges.select("graph_id", F.col("src").alias("node")).unionByName(
+        edges.select("graph_id", F.col("dst").alias("node"))).distinct()
+    keys = ["graph_id", "center", "node"]
+    best, _ = store.save_counted(nodes.select("graph_id", F.col("node").alias("center"), "node", F.lit(0.0).alias("cost")))
+    for _ in range(radius):
+        step = best.join(e, ["graph_id", "node"]).select("graph_id", "center", F.col("_dst").alias("node"),
+                                                         (F.col("cost") + F.col("_c")).alias("cost"))
+        best, _ = store.save_counted(best.unionByName(step).groupBy(*keys).agg(F.min("cost").alias("cost")))
+    return best.filter(F.col("center") != F.col("node")).select(
+        "graph_id", F.col("center").alias("src"), F.col("node").alias("dst"), F.lit(0).cast("bigint").alias("ord"),
+        F.lit("").alias("action"), "cost",
+    )
+
+
 def least_cost_routes(edges: DataFrame, sources: DataFrame, with_routes: bool = True,
                       bound: callable = None, max_rounds: int = DEFAULT_MAX_ROUNDS) -> DataFrame:
     """Least-cost labels from each source to every node it reaches (label-correcting rounds).

@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fuelcast.operators.graph import (
-    RoundStore, fewest_hop_routes, hop_distances, least_cost_routes,
+    RoundStore, fewest_hop_routes, least_cost_routes, neighbourhoods, strided_hop_distances,
+    weighted_neighbourhoods,
 )
 from fuelcast.session import stage_path
 from fuelcast.sources import grid_maps as grids
@@ -21,6 +22,9 @@ from fuelcast.sources.tables import read_table
 
 WAYPOINT_STOP_CAP = 13
 
+# Grid searches advance this many levels per round over saved R-hop neighbourhoods.
+GRID_STRIDE = 4
+
 
 # ------------------------------------------------------------- edge lists
 
@@ -181,23 +185,38 @@ def nearest_targets(spark: SparkSession, data_dir: str) -> DataFrame:
 DISTANCE_SOURCE_KINDS = ["start", "target", "entity", "bonus"]
 
 
+def grid_neighbourhoods(spark: SparkSession, data_dir: str, stride: int = GRID_STRIDE) -> DataFrame:
+    """Each open cell's cells within ``stride`` moves, saved once per input folder and reused."""
+    path = stage_path(spark, f"grid_neighbourhoods_{stride}", data_dir)
+    schema = "graph_id bigint, center struct<x:int,y:int>, node struct<x:int,y:int>, hops int"
+    if is_complete(spark, path):
+        return spark.read.schema(schema).parquet(path)
+    edges = node_edges(grids.grid_edges(_cells(spark, data_dir)))
+    return write_stage(neighbourhoods(edges, stride).select("graph_id", "center", "node",
+                                                            F.col("hops").cast("int").alias("hops")), path)
+
+
+def grid_hops(spark: SparkSession, data_dir: str, sources: DataFrame) -> DataFrame:
+    """Fewest moves from each source (graph_id, source, node) to every open cell it reaches."""
+    return strided_hop_distances(grid_neighbourhoods(spark, data_dir), sources, GRID_STRIDE)
+
+
 def distance_stage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fewest moves from every start, target, entity and bonus cell to every open cell it reaches.
 
-    Computed once per input folder by one multi-source breadth-first search
-    over all grids and saved; later jobs (landmark distances, tours, chase
-    moves) read the saved table instead of searching again.
+    Computed once per input folder by one multi-source search over all grids
+    (several levels per round) and saved; later jobs (landmark distances,
+    tours) read the saved table instead of searching again.
     """
     path = stage_path(spark, "grid_stop_distances", data_dir)
     schema = "graph_id bigint, sx int, sy int, skind string, x int, y int, hops int"
     if is_complete(spark, path):
         return spark.read.schema(schema).parquet(path)
     cells = _cells(spark, data_dir)
-    edges = node_edges(grids.grid_edges(cells))
     sources = cells.filter(F.col("kind").isin(*DISTANCE_SOURCE_KINDS) & ~F.col("blocked")).select(
         "graph_id", _node().alias("source"), _node().alias("node"), F.col("kind").alias("skind")
     )
-    d = hop_distances(edges, sources.drop("skind"))
+    d = grid_hops(spark, data_dir, sources.drop("skind"))
     table = d.join(sources.select("graph_id", "source", "skind"), ["graph_id", "source"]).select(
         "graph_id", F.col("source.x").alias("sx"), F.col("source.y").alias("sy"), "skind",
         F.col("node.x").alias("x"), F.col("node.y").alias("y"), F.col("hops").cast("int").alias("hops"),
@@ -235,7 +254,7 @@ def guided_routes(spark: SparkSession, data_dir: str) -> DataFrame:
     target's cost are dropped. The result equals the unguided search.
     """
     cells = _cells(spark, data_dir)
-    edges = node_edges(grids.grid_edges(cells), "cost_east")
+    edges = weighted_neighbourhoods(node_edges(grids.grid_edges(cells), "cost_east"), GRID_STRIDE)
     starts = grids.start_cells(cells)
     targets = _target_cells(cells).select("graph_id", _node().alias("node"))
     n_targets = targets.groupBy("graph_id").agg(F.count(F.lit(1)).alias("_k"))
@@ -369,14 +388,15 @@ def greedy_tours(spark: SparkSession, data_dir: str) -> DataFrame:
         choice = cand.groupBy("graph_id").agg(
             F.min(F.struct("hops", F.col("next.y").alias("y"), F.col("next.x").alias("x"))).alias("_c")
         )
-        moved = state.join(choice, "graph_id", "left")
-        finished.append(store.save(moved.filter(F.col("_c").isNull()).select("graph_id", "cost", "visits")))
+        moved = store.save(state.join(choice, "graph_id", "left"))
+        finished.append(moved.filter(F.col("_c").isNull()).select("graph_id", "cost", "visits"))
         nxt = F.struct(F.col("_c.x").alias("x"), F.col("_c.y").alias("y"))
-        state, n = store.save_counted(moved.filter(F.col("_c").isNotNull()).select(
+        state = moved.filter(F.col("_c").isNotNull()).select(
             "graph_id", nxt.alias("node"), (F.col("cost") + F.col("_c.hops")).alias("cost"),
             F.array_append("visits", F.format_string("%d,%d", F.col("_c.x"), F.col("_c.y"))).alias("visits"),
             F.array_append("seen", nxt).alias("seen"),
-        ))
+        )
+        n = state.count()
     done = finished[0]
     for f in finished[1:]:
         done = done.unionByName(f)

@@ -12,8 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fuelcast.operators import tracking as trk
-from fuelcast.operators.graph import hop_distances
-from fuelcast.plans.routing import _cells, _node, node_edges
+from fuelcast.plans.routing import _cells, _node, grid_hops
 from fuelcast.session import stage_path
 from fuelcast.sources import grid_maps as grids
 from fuelcast.sources.sinks import write_stage
@@ -271,7 +270,7 @@ def chase_moves(spark: SparkSession, data_dir: str) -> DataFrame:
     sources = pursuer.select("graph_id", _node("px", "py").alias("source"), _node("px", "py").alias("node")).unionByName(
         first_moves.select("graph_id", _node("dst_x", "dst_y").alias("source"), _node("dst_x", "dst_y").alias("node"))
     ).distinct()
-    d = hop_distances(node_edges(edges), sources).select(
+    d = grid_hops(spark, data_dir, sources).select(
         "graph_id", F.col("source.x").alias("sx"), F.col("source.y").alias("sy"),
         F.col("node.x").alias("x"), F.col("node.y").alias("y"), "hops",
     )

@@ -130,3 +130,38 @@ def test_route_replay_small(spark, tmp_path):
                    4: (True, 0, 1, 2, False), 5: (None, None, None, None, None), 6: (True, 3, 2, 1, False)}
     outcomes = {r.agent: (r.n_runs, r.n_wins, r.win_rate) for r in routing.run_outcomes(spark, str(tmp_path)).collect()}
     assert outcomes == {"a": (2, 1, 1.0), "b": (4, 2, 2 / 3)}
+
+
+def _dijkstra(open_cells, start):
+    import heapq
+    best = {start: 0.0}
+    heap = [(0.0, start)]
+    while heap:
+        c, (x, y) = heapq.heappop(heap)
+        if c > best[(x, y)]:
+            continue
+        for dx, dy in ((0, 1), (0, -1), (1, 0), (-1, 0)):
+            n = (x + dx, y + dy)
+            if n in open_cells:
+                nc = c + 2.0 ** n[0]
+                if nc < best.get(n, float("inf")):
+                    best[n] = nc
+                    heapq.heappush(heap, (nc, n))
+    return best
+
+
+def test_guided_routes_equal_dijkstra(spark):
+    folder = f"{data_root()}/sf0.01"
+    cells = routing.grid_cells(spark, folder).collect()
+    got = {(r.graph_id, r.x, r.y): r.cost for r in routing.guided_routes(spark, folder).collect()}
+    by_grid = {}
+    for c in cells:
+        by_grid.setdefault(c.graph_id, []).append(c)
+    for g, cs in by_grid.items():
+        starts = sorted((c.y, c.x) for c in cs if c.kind == "start")
+        targets = [(c.x, c.y) for c in cs if c.kind == "target"]
+        if not starts:
+            continue
+        best = _dijkstra({(c.x, c.y) for c in cs if not c.blocked}, (starts[0][1], starts[0][0]))
+        for t in targets:
+            assert got[(g, t[0], t[1])] == best.get(t)
