@@ -332,3 +332,41 @@ SELECT b.graph_id, b.n_rows, coalesce(cc.n_copies, 0) AS n_copies, coalesce(rs.n
        b.n_late, b.n_null, b.n_negative, b.n_entities
 FROM b LEFT JOIN cc USING (graph_id) LEFT JOIN rs USING (graph_id)
 """
+
+
+def offgrid_distances(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distance from each live entity's expected position to each landmark cell of its grid.
+
+    The expected position (the belief-weighted mean of x and y) is fractional.
+    Its distance to a landmark (start, entity or bonus cell) is the minimum,
+    over the open cells at the floor and ceiling of both coordinates, of the
+    saved landmark distance to that cell plus the Manhattan offset from the
+    point to it. Blocked or unreachable neighbouring cells are skipped; a point
+    with none left gets a null distance.
+    """
+    from fuelcast.plans.routing import distance_stage
+
+    b = _final_beliefs(spark, data_dir).filter(F.col("p") > 0)
+    means = b.groupBy(*BELIEF_KEYS).agg(
+        (F.sum(F.col("p") * F.col("x")) / F.sum("p")).alias("px"),
+        (F.sum(F.col("p") * F.col("y")) / F.sum("p")).alias("py"),
+    )
+    near = means.select(
+        *BELIEF_KEYS, "px", "py",
+        F.explode(F.array_distinct(F.array(
+            F.struct(F.floor("px").cast("int").alias("cx"), F.floor("py").cast("int").alias("cy")),
+            F.struct(F.floor("px").cast("int").alias("cx"), F.ceil("py").cast("int").alias("cy")),
+            F.struct(F.ceil("px").cast("int").alias("cx"), F.floor("py").cast("int").alias("cy")),
+            F.struct(F.ceil("px").cast("int").alias("cx"), F.ceil("py").cast("int").alias("cy")),
+        ))).alias("_c"),
+    ).select(*BELIEF_KEYS, "px", "py", "_c.cx", "_c.cy")
+    landmarks = distance_stage(spark, data_dir).filter(F.col("skind").isin("start", "entity", "bonus"))
+    table = landmarks.select("graph_id", "sx", "sy", F.col("x").alias("cx"), F.col("y").alias("cy"), "hops")
+    sources = landmarks.select("graph_id", "sx", "sy").distinct()
+    offset = F.abs(F.col("px") - F.col("cx")) + F.abs(F.col("py") - F.col("cy"))
+    best = near.join(table, ["graph_id", "cx", "cy"]).groupBy(*BELIEF_KEYS, "sx", "sy").agg(
+        F.min(F.col("hops") + offset).alias("distance")
+    )
+    return means.join(sources, "graph_id").join(best, [*BELIEF_KEYS, "sx", "sy"], "left").select(
+        *BELIEF_KEYS, "px", "py", "sx", "sy", "distance"
+    )

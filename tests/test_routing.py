@@ -165,3 +165,25 @@ def test_guided_routes_equal_dijkstra(spark):
         best = _dijkstra({(c.x, c.y) for c in cs if not c.blocked}, (starts[0][1], starts[0][0]))
         for t in targets:
             assert got[(g, t[0], t[1])] == best.get(t)
+
+
+def test_offgrid_distances_match_brute_force(spark):
+    import math
+
+    from fuelcast.plans import tracking
+    folder = f"{data_root()}/sf0.001"
+    cells = routing.grid_cells(spark, folder).collect()
+    open_by_grid, marks = {}, {}
+    for c in cells:
+        if not c.blocked:
+            open_by_grid.setdefault(c.graph_id, set()).add((c.x, c.y))
+        if c.kind in ("start", "entity", "bonus"):
+            marks.setdefault(c.graph_id, []).append((c.x, c.y))
+    rows = tracking.offgrid_distances(spark, folder).collect()
+    assert rows
+    for r in rows:
+        d = _grid_bfs(open_by_grid[r.graph_id], (r.sx, r.sy))
+        cands = {(fx, fy) for fx in (math.floor(r.px), math.ceil(r.px)) for fy in (math.floor(r.py), math.ceil(r.py))}
+        vals = [d[c] + abs(r.px - c[0]) + abs(r.py - c[1]) for c in cands if c in d]
+        want = min(vals) if vals else None
+        assert (r.distance is None and want is None) or abs(r.distance - want) < 1e-9
