@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import unicodedata
 
 import pandas as pd
@@ -57,9 +58,8 @@ def any_token_in(text: Column, words: list[str]) -> Column:
 
 
 def count_occurrences(text: Column, stem: str) -> Column:
-    """Non-overlapping left-to-right occurrences of ``stem`` in ``text``."""
-    removed = F.length(text) - F.length(F.replace(text, F.lit(stem), F.lit("")))
-    return (removed / F.lit(len(stem))).cast("bigint")
+    """Non-overlapping left-to-right occurrences of the literal ``stem`` in ``text``."""
+    return F.regexp_count(text, F.lit(re.escape(stem))).cast("bigint")
 
 
 def ascii_lower_bytes(content: Column) -> Column:

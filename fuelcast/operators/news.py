@@ -40,9 +40,13 @@ def latest_fetch(fetches: DataFrame) -> DataFrame:
 
 
 def lexicon_scores(df: DataFrame, content_col: str = "content") -> DataFrame:
-    """Add ``score``: positive minus negative stem counts of the page text (null content -> null)."""
-    text = ascii_lower_bytes(F.col(content_col))
-    return df.withColumn("score", stem_score(text, POSITIVE_STEMS, NEGATIVE_STEMS))
+    """Add ``score``: positive minus negative stem counts of the page text (null content -> null).
+
+    The cleaned text is projected once and every stem is counted from it, so
+    the byte filtering and lower-casing run once per page, not once per stem.
+    """
+    with_text = df.withColumn("_text", ascii_lower_bytes(F.col(content_col)))
+    return with_text.withColumn("score", stem_score(F.col("_text"), POSITIVE_STEMS, NEGATIVE_STEMS)).drop("_text")
 
 
 def with_clean_url(df: DataFrame, url_col: str = "url", out: str = "clean_url") -> DataFrame:

@@ -15,7 +15,7 @@ from fuelcast.functions.text import clean_url, nfkd_ascii, strip_non_ascii
 from fuelcast.operators.news import keyword_filter, latest_by, lexicon_scores
 from fuelcast.session import stage_path
 from fuelcast.sources.sinks import (
-    append_stage, is_complete, latest_version, version_path, write_stage,
+    append_stage, is_complete, latest_version, saved_or_built, version_path, write_stage,
 )
 from fuelcast.sources.tables import SCHEMAS, read_table
 
@@ -38,9 +38,11 @@ def fuel_index_stage(spark: SparkSession, data_dir: str) -> DataFrame:
     arrival of that exact version, so later stages can pick the newest version
     without rereading the feed.
     """
-    kept = keyword_filter(_headlines(spark, data_dir))
-    versions = kept.groupBy(*INDEX_COLUMNS).agg(F.max("received_at").alias("last_received_at"))
-    return write_stage(versions, stage_path(spark, "fuel_headline_index", data_dir))
+    def build():
+        kept = keyword_filter(_headlines(spark, data_dir))
+        return kept.groupBy(*INDEX_COLUMNS).agg(F.max("received_at").alias("last_received_at"))
+
+    return saved_or_built(spark, stage_path(spark, "fuel_headline_index", data_dir), build)
 
 
 def fuel_headline_index(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -98,7 +100,7 @@ def page_fetch_stage(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     index = fuel_index_stage(spark, data_dir)
     kept = latest_by(index, ["id"], ["last_received_at", "title"], ["title", "url", "ts_ms"])
-    path = stage_path(spark, "page_fetch_stage", data_dir)
+    path = stage_path(spark, "page_fetch_stage", data_dir, follow_input=False)
     if is_complete(spark, path):
         done = spark.read.schema(FETCH_STAGE_SCHEMA).parquet(path).select("id")
         kept = kept.join(done, "id", "left_anti")
@@ -114,12 +116,15 @@ def page_fetch_stage(spark: SparkSession, data_dir: str) -> DataFrame:
 def monthly_sentiment_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly mean lexicon score of fuel-news pages, each headline id counted once."""
     staged = page_fetch_stage(spark, data_dir)
-    scored = lexicon_scores(staged).filter(F.col("content").isNotNull() & F.col("ts_ms").isNotNull())
-    day = utc_date_of_millis(F.col("ts_ms"))
-    index = scored.groupBy(F.year(day).alias("year"), F.month(day).alias("month")).agg(
-        F.avg(F.col("score").cast("double")).alias("avg_score"), F.count(F.lit(1)).alias("n_articles")
-    )
-    return write_stage(index, stage_path(spark, "monthly_sentiment_index", data_dir))
+
+    def build():
+        scored = lexicon_scores(staged).filter(F.col("content").isNotNull() & F.col("ts_ms").isNotNull())
+        day = utc_date_of_millis(F.col("ts_ms"))
+        return scored.groupBy(F.year(day).alias("year"), F.month(day).alias("month")).agg(
+            F.avg(F.col("score").cast("double")).alias("avg_score"), F.count(F.lit(1)).alias("n_articles")
+        )
+
+    return saved_or_built(spark, stage_path(spark, "monthly_sentiment_index", data_dir), build)
 
 
 def headline_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -129,7 +134,7 @@ def headline_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     version, merges the new records and writes the next one. Merging the same
     records again yields the same rows.
     """
-    root = stage_path(spark, "headline_upsert", data_dir)
+    root = stage_path(spark, "headline_upsert", data_dir, follow_input=False)
     updates = _headlines(spark, data_dir)
     return merge_latest(spark, root, updates)
 

@@ -18,7 +18,7 @@ from fuelcast.streaming.feeds import table_stream
 
 def fuel_headline_counts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fuel and all distinct headline ids per UTC publication day and host, from the streamed feed."""
-    root = stage_path(spark, "fuel_headline_counts_stream", data_dir)
+    root = stage_path(spark, "fuel_headline_counts_stream", data_dir, follow_input=False)
     headline_counts.run(table_stream(spark, data_dir, "headlines"), f"{root}/sink", f"{root}/checkpoint")
     return headline_counts.counts(spark, f"{root}/sink")
 
@@ -26,14 +26,14 @@ def fuel_headline_counts_stream(spark: SparkSession, data_dir: str) -> DataFrame
 def sentiment_index_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The monthly sentiment index revised as page fetches stream in."""
     kept = news.page_fetch_stage(spark, data_dir).select("id", "ts_ms")
-    root = stage_path(spark, "sentiment_index_stream", data_dir)
+    root = stage_path(spark, "sentiment_index_stream", data_dir, follow_input=False)
     sentiment_index.run(table_stream(spark, data_dir, "page_fetches"), kept, f"{root}/sink", f"{root}/checkpoint")
     return sentiment_index.index(spark, f"{root}/sink")
 
 
 def forward_beliefs_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every entity's tracked belief maintained from the streamed readings."""
-    root = stage_path(spark, "forward_beliefs_stream", data_dir)
+    root = stage_path(spark, "forward_beliefs_stream", data_dir, follow_input=False)
     beliefs.run(table_stream(spark, data_dir, "readings"), _cells(spark, data_dir), f"{root}/sink",
                 f"{root}/checkpoint")
     return beliefs.final_beliefs(spark, f"{root}/sink")

@@ -15,7 +15,7 @@ from fuelcast.operators import tracking as trk
 from fuelcast.plans.routing import _cells, _node, grid_hops
 from fuelcast.session import stage_path
 from fuelcast.sources import grid_maps as grids
-from fuelcast.sources.sinks import write_stage
+from fuelcast.sources.sinks import saved_or_built
 from fuelcast.sources.tables import read_table
 
 BELIEF_KEYS = ["entity_id", "graph_id"]
@@ -160,7 +160,7 @@ def _forward(spark, data_dir):
 
 def forward_beliefs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every entity's final belief after predicting and observing over its whole history (saved)."""
-    return write_stage(_forward(spark, data_dir), stage_path(spark, "forward_beliefs", data_dir))
+    return saved_or_built(spark, stage_path(spark, "forward_beliefs", data_dir), lambda: _forward(spark, data_dir))
 
 
 def _final_beliefs(spark, data_dir):

@@ -26,13 +26,31 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
-def stage_path(spark: SparkSession, name: str, source: str) -> str:
-    """A stable folder for one named stage of one input folder.
+def input_fingerprint(spark: SparkSession, source: str) -> str:
+    """Total size and file count under ``source`` and the folder's modification time.
 
-    The same input gives the same folder, so a stopped job can resume from the
-    stages it already wrote; another input never sees them.
+    Two metadata calls, without listing every file of a large input.
     """
-    digest = hashlib.sha1(source.rstrip("/").encode("utf-8")).hexdigest()[:16]
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(source)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    summary = fs.getContentSummary(hpath)
+    modified = fs.getFileStatus(hpath).getModificationTime()
+    return f"{summary.getLength()}:{summary.getFileCount()}:{modified}"
+
+
+def stage_path(spark: SparkSession, name: str, source: str, follow_input: bool = True) -> str:
+    """The folder of one named stage derived from the input folder ``source``.
+
+    With ``follow_input`` the folder also depends on the input's fingerprint,
+    so a saved stage is reused only while the input is unchanged. Without it
+    the folder depends on the input path alone: an append-only stage (such as
+    fetched pages) then keeps growing as the input grows and is never redone.
+    """
+    key = source.rstrip("/")
+    if follow_input:
+        key = f"{key}|{input_fingerprint(spark, source)}"
+    digest = hashlib.sha1(key.encode("utf-8")).hexdigest()[:16]
     return f"{checkpoint_root(spark)}/fuelcast-stages/{digest}/{name}"
 
 

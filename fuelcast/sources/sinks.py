@@ -75,3 +75,10 @@ def version_path(root: str, version: int) -> str:
 def append_stage(df: DataFrame, path: str) -> None:
     """Append ``df`` to the Parquet stage at ``path``."""
     df.write.mode("append").parquet(path)
+
+
+def saved_or_built(spark: SparkSession, path: str, build) -> DataFrame:
+    """The stage at ``path`` if a previous write completed, else ``build()`` written there."""
+    if is_complete(spark, path):
+        return spark.read.parquet(path)
+    return write_stage(build(), path)
