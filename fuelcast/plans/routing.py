@@ -143,6 +143,40 @@ def grid_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     return _cells(spark, data_dir)
 
 
+# DuckDB text of the cell and edge tables, shared by the grid and tracking SQL below.
+GRID_SQL = r"""
+glines AS (
+  SELECT graph_id, string_split(regexp_replace(replace(layout, chr(13), ''), '\n$', ''), chr(10)) AS ls FROM grid_maps
+),
+grows AS (SELECT graph_id, len(ls) - i AS y, ls[i] AS line FROM glines, range(1, len(ls) + 1) t(i)),
+gchars AS (
+  SELECT graph_id, CAST(j - 1 AS INT) AS x, CAST(y AS INT) AS y, substr(line, j, 1) AS c
+  FROM grows, range(1, length(line) + 1) t(j)
+),
+cells AS (
+  SELECT graph_id, x, y,
+         CASE c WHEN '%' THEN 'wall' WHEN '.' THEN 'target' WHEN 'o' THEN 'bonus' WHEN 'P' THEN 'start'
+                WHEN 'G' THEN 'entity' WHEN '1' THEN 'entity' WHEN '2' THEN 'entity' WHEN '3' THEN 'entity'
+                WHEN '4' THEN 'entity' ELSE 'open' END AS kind,
+         c = '%' AS blocked
+  FROM gchars
+),
+moves AS (
+  SELECT * FROM (VALUES ('North', 1, 0, 1), ('South', 2, 0, -1), ('East', 3, 1, 0), ('West', 4, -1, 0))
+    t(action, ord, dx, dy)
+),
+gedges AS (
+  SELECT s.graph_id, s.x AS src_x, s.y AS src_y, m.action, m.ord, d.x AS dst_x, d.y AS dst_y,
+         1.0::DOUBLE AS cost_unit, pow(0.5, d.x) AS cost_west, pow(2.0, d.x) AS cost_east
+  FROM cells s, moves m, cells d
+  WHERE NOT s.blocked AND NOT d.blocked AND d.graph_id = s.graph_id AND d.x = s.x + m.dx AND d.y = s.y + m.dy
+)
+"""
+
+GRID_CELLS_SQL = f"WITH {GRID_SQL} SELECT * FROM cells"
+GRID_EDGES_SQL = f"WITH {GRID_SQL} SELECT * FROM gedges"
+
+
 def grid_edges(spark: SparkSession, data_dir: str) -> DataFrame:
     """Moves between neighbouring open cells with unit, west-cheap and east-expensive costs."""
     return grids.grid_edges(_cells(spark, data_dir))

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fuelcast.operators import tracking as trk
+from fuelcast.plans import routing as routing_sql
 from fuelcast.plans.routing import _cells, _node, grid_hops
 from fuelcast.session import stage_path
 from fuelcast.sources import grid_maps as grids
@@ -78,6 +79,40 @@ def transition_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     return _transitions(spark, data_dir)
 
 
+TRACKING_SQL = routing_sql.GRID_SQL + r""",
+legal AS (
+  SELECT graph_id, src_x AS x, src_y AS y, action, dst_x AS nx, dst_y AS ny FROM gedges
+  UNION ALL SELECT graph_id, x, y, 'Stop', x, y FROM cells WHERE NOT blocked
+),
+trans AS (
+  SELECT graph_id, 'uniform' AS policy, x, y, nx, ny, 1.0 / count(*) OVER (PARTITION BY graph_id, x, y) AS p FROM legal
+  UNION ALL SELECT graph_id, 'stationary', x, y, x, y, 1.0 FROM cells WHERE NOT blocked
+  UNION ALL SELECT graph_id, 'biased', x, y, nx, ny,
+    (CASE WHEN action = 'South' THEN 2.0 ELSE 1.0 END)
+      / sum(CASE WHEN action = 'South' THEN 2.0 ELSE 1.0 END) OVER (PARTITION BY graph_id, x, y) FROM legal
+),
+allowed AS (SELECT graph_id, x, y FROM cells WHERE NOT blocked AND y > 1),
+ents AS (SELECT DISTINCT entity_id, graph_id FROM readings),
+priors AS (
+  SELECT e.entity_id, e.graph_id, a.x, a.y, 1.0 / count(*) OVER (PARTITION BY e.entity_id, e.graph_id) AS p
+  FROM ents e JOIN allowed a USING (graph_id)
+),
+clean AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY entity_id, step
+              ORDER BY received_at, graph_id, sensor_x, sensor_y, reading NULLS FIRST) AS rn
+    FROM readings) WHERE rn = 1
+),
+lik AS (
+  SELECT reading, greatest(1, reading - e) AS distance, sum(pow(2, 7 - abs(e)) / 382.0) AS likelihood
+  FROM (SELECT DISTINCT reading FROM readings WHERE reading IS NOT NULL), range(-7, 8) t(e) GROUP BY ALL
+)
+"""
+
+
+TRANSITION_TABLES_SQL = f"WITH {TRACKING_SQL} SELECT * FROM trans"
+
+
 def pursuit_transitions(spark: SparkSession, data_dir: str, toward_share: float = 0.8,
                         disperse_share: float = 0.5) -> DataFrame:
     """Movement probabilities of entities that chase or flee an anchor, or spread out.
@@ -130,12 +165,37 @@ def observe_step(spark: SparkSession, data_dir: str) -> DataFrame:
     return trk.observe(prior, first, _likelihoods(spark, data_dir))
 
 
+OBSERVE_STEP_SQL = f"""WITH {TRACKING_SQL},
+first AS (SELECT * FROM clean WHERE step = 0),
+w AS (
+  SELECT p.entity_id, p.graph_id, p.x, p.y, p.p * coalesce(l.likelihood, 0) AS w
+  FROM priors p JOIN first f ON p.entity_id = f.entity_id AND p.graph_id = f.graph_id AND f.reading IS NOT NULL
+  LEFT JOIN lik l ON l.reading = f.reading AND l.distance = abs(p.x - f.sensor_x) + abs(p.y - f.sensor_y)
+),
+t AS (SELECT *, sum(w) OVER (PARTITION BY entity_id, graph_id) AS total FROM w)
+SELECT entity_id, graph_id, x, y, CASE WHEN total > 0 THEN w / total ELSE 0.0 END AS p, total <= 0 AS degenerate FROM t
+UNION ALL
+SELECT f.entity_id, f.graph_id, NULL, NULL, 1.0, false FROM first f
+WHERE f.reading IS NULL AND EXISTS (SELECT 1 FROM priors p WHERE p.entity_id = f.entity_id AND p.graph_id = f.graph_id)
+"""
+
+
 def predict_step(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each entity's uniform prior advanced by one step of the uniform movement policy."""
     moves = _transitions(spark, data_dir).filter(F.col("policy") == "uniform")
     return trk.predict(uniform_priors(spark, data_dir), moves)
 
 
+PREDICT_STEP_SQL = f"""WITH {TRACKING_SQL},
+stepped AS (
+  SELECT p.entity_id, p.graph_id, t.nx AS x, t.ny AS y, sum(p.p * t.p) AS p
+  FROM priors p JOIN trans t ON t.policy = 'uniform' AND t.graph_id = p.graph_id AND t.x = p.x AND t.y = p.y
+  GROUP BY ALL
+)
+SELECT entity_id, graph_id, x, y, p / sum(p) OVER (PARTITION BY entity_id, graph_id) AS p FROM stepped WHERE p > 0
+"""
+
+
 def _feasible(spark, data_dir):
     clean = _clean(spark, data_dir).filter(F.col("reading").isNotNull())
     latest = clean.groupBy(*BELIEF_KEYS).agg(F.max_by(F.struct("step", "sensor_x", "sensor_y", "reading"),
@@ -154,6 +214,19 @@ def feasible_states(spark: SparkSession, data_dir: str) -> DataFrame:
     return _feasible(spark, data_dir)
 
 
+FEASIBLE_STATES_SQL = f"""WITH {TRACKING_SQL},
+latest AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY entity_id, graph_id ORDER BY step DESC) AS k
+                 FROM clean WHERE reading IS NOT NULL) WHERE k = 1
+),
+ok AS (
+  SELECT l.entity_id, l.graph_id, l.step, a.x, a.y FROM latest l JOIN allowed a USING (graph_id)
+  WHERE abs(a.x - l.sensor_x) + abs(a.y - l.sensor_y) BETWEEN greatest(1, l.reading - 7) AND l.reading + 7
+)
+SELECT *, 1.0 / count(*) OVER (PARTITION BY entity_id, graph_id) AS p FROM ok
+"""
+
+
 def _forward(spark, data_dir):
     return trk.forward_filter(_clean(spark, data_dir), _cells(spark, data_dir))
 
