@@ -184,7 +184,7 @@ def _best(prev_entry, current):
 
 def forest_cv(df: DataFrame, group_cols: list[str], features: list[str], label: str = "label",
               fold_col: str = "fold", k: int = 5, num_trees: int = 10, max_depth: int = 10,
-              seed: int = 7, parallelism: int = 8) -> DataFrame:
+              seed: int = 7, parallelism: int = 16) -> DataFrame:
     """Held-out class-1 probability of an MLlib random forest per (group, fold).
 
     Trees are fitted on bootstrap samples with a fixed seed, so the same seed

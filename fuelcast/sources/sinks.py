@@ -21,10 +21,6 @@ def write_stage(df: DataFrame, path: str, partition_by: list[str] | None = None)
     )
 
 
-def read_stage(spark: SparkSession, path: str, schema) -> DataFrame:
-    return spark.read.schema(schema).parquet(path)
-
-
 def write_keyed_text(df: DataFrame, path: str, file_key: str, key: str, value: str) -> None:
     """Write ``key<TAB>value`` lines in key order, one output folder per ``file_key``.
 
