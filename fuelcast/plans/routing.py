@@ -366,6 +366,46 @@ def route_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+ROUTE_REPLAY_SQL = f"""WITH {GRID_SQL},
+starts AS (
+  SELECT graph_id, x AS x0, y AS y0 FROM (
+    SELECT *, row_number() OVER (PARTITION BY graph_id ORDER BY y, x) AS k FROM cells WHERE kind = 'start'
+  ) WHERE k = 1
+),
+steps AS (
+  SELECT route_id, graph_id, unnest(actions) AS a, generate_subscripts(actions, 1) AS i FROM route_logs
+),
+offs AS (
+  SELECT s.*, st.x0, st.y0,
+    CASE a WHEN 'North' THEN 0 WHEN 'South' THEN 0 WHEN 'East' THEN 1 WHEN 'West' THEN -1 WHEN 'Stop' THEN 0 END AS dx,
+    CASE a WHEN 'North' THEN 1 WHEN 'South' THEN -1 WHEN 'East' THEN 0 WHEN 'West' THEN 0 WHEN 'Stop' THEN 0 END AS dy
+  FROM steps s LEFT JOIN starts st USING (graph_id)
+),
+walk AS (
+  SELECT route_id, graph_id, i, dx IS NULL AS unknown,
+         x0 + sum(dx) OVER w AS x, y0 + sum(dy) OVER w AS y
+  FROM offs WINDOW w AS (PARTITION BY route_id ORDER BY i ROWS UNBOUNDED PRECEDING)
+),
+checked AS (
+  SELECT w.route_id, bool_or(w.unknown OR c.graph_id IS NULL) AS bad, arg_max(w.x, w.i) AS ex, arg_max(w.y, w.i) AS ey
+  FROM walk w LEFT JOIN cells c ON c.graph_id = w.graph_id AND c.x = w.x AND c.y = w.y AND NOT c.blocked
+  GROUP BY w.route_id
+),
+res AS (
+  SELECT r.route_id, r.graph_id,
+    CASE WHEN r.actions IS NULL THEN NULL WHEN st.x0 IS NULL THEN false WHEN len(r.actions) = 0 THEN true
+         ELSE NOT ch.bad END AS legal,
+    coalesce(ch.ex, st.x0) AS ex, coalesce(ch.ey, st.y0) AS ey, len(r.actions) AS n
+  FROM route_logs r LEFT JOIN starts st USING (graph_id) LEFT JOIN checked ch USING (route_id)
+)
+SELECT route_id, graph_id, legal, CASE WHEN legal THEN CAST(n AS INT) END AS cost,
+       CASE WHEN legal THEN ex END AS end_x, CASE WHEN legal THEN ey END AS end_y,
+       CASE WHEN legal THEN EXISTS (SELECT 1 FROM cells c WHERE c.graph_id = res.graph_id AND c.x = res.ex
+                                    AND c.y = res.ey AND c.kind = 'target') END AS on_target
+FROM res
+"""
+
+
 def run_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Runs, mean score, wins and win rate per agent over the route log."""
     logs = read_table(spark, data_dir, "route_logs")
