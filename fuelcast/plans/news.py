@@ -7,6 +7,8 @@ is never fetched twice.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -14,9 +16,7 @@ from fuelcast.functions.dates import month_start, utc_date_of_millis
 from fuelcast.functions.text import clean_url, nfkd_ascii, strip_non_ascii
 from fuelcast.operators.news import keyword_filter, latest_by, lexicon_scores
 from fuelcast.session import stage_path
-from fuelcast.sources.sinks import (
-    append_stage, is_complete, latest_version, saved_or_built, version_path, write_stage,
-)
+from fuelcast.sources.sinks import append_stage, is_complete, saved_or_built
 from fuelcast.sources.tables import SCHEMAS, read_table
 
 INDEX_COLUMNS = ["id", "title", "url", "category", "ts_ms"]
@@ -127,28 +127,55 @@ def monthly_sentiment_index(spark: SparkSession, data_dir: str) -> DataFrame:
     return saved_or_built(spark, stage_path(spark, "monthly_sentiment_index", data_dir), build)
 
 
+ID_BUCKET_SIZE = 1_000_000
+
+
 def headline_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the feed into the current headline table: the last received version per id wins.
 
-    The table is stored as numbered versions; each merge reads the latest
-    version, merges the new records and writes the next one. Merging the same
-    records again yields the same rows.
+    The table lives under the checkpoint folder, partitioned by id range.
+    Each merge touches only the partitions its records fall in (see
+    ``merge_latest``); merging the same records again leaves the table unchanged.
     """
-    root = stage_path(spark, "headline_upsert", data_dir, follow_input=False)
-    updates = _headlines(spark, data_dir)
-    return merge_latest(spark, root, updates)
+    table = stage_path(spark, "headline_upsert", data_dir, follow_input=False)
+    return merge_latest(spark, table, _headlines(spark, data_dir))
 
 
-def merge_latest(spark: SparkSession, root: str, updates: DataFrame) -> DataFrame:
+def merge_latest(spark: SparkSession, table: str, updates: DataFrame,
+                 bucket_size: int = ID_BUCKET_SIZE) -> DataFrame:
+    """Upsert ``updates`` into the keyed headline table at ``table``.
+
+    1. The id-range partitions the updates fall in are found (a small set).
+    2. Only those partitions of the current table are read (partition pruning),
+       unioned with the updates and reduced to the latest version per id
+       (largest received_at, then largest title).
+    3. The merged rows are staged under the checkpoint folder, then replace just
+       those partitions (dynamic partition overwrite); other partitions are untouched.
+    A crash before step 3 leaves the table as it was; re-running a batch is a no-op.
+    """
     columns = [c.split()[0] for c in SCHEMAS["headlines"].split(", ")]
-    current_version = latest_version(spark, root)
-    merged_input = updates.select(*columns)
-    if current_version:
-        current = spark.read.schema(SCHEMAS["headlines"]).parquet(version_path(root, current_version))
-        merged_input = current.unionByName(merged_input)
+    bucket = F.floor(F.col("id") / F.lit(bucket_size)).cast("bigint").alias("id_bucket")
+    fresh = updates.select(*columns, bucket)
+    merged_input = fresh
+    if is_complete(spark, table):
+        touched = [r[0] for r in fresh.select("id_bucket").distinct().collect()]
+        current = spark.read.schema(SCHEMAS["headlines"] + ", id_bucket bigint").parquet(table).filter(
+            F.col("id_bucket").isin(touched)
+        )
+        merged_input = current.select(*columns, "id_bucket").unionByName(fresh)
     others = [c for c in columns if c not in ("id", "received_at", "title")]
-    merged = latest_by(merged_input, ["id"], ["received_at", "title", *others], [c for c in columns if c != "id"])
-    return write_stage(merged.select(*columns), version_path(root, current_version + 1))
+    merged = latest_by(merged_input, ["id_bucket", "id"], ["received_at", "title", *others],
+                       [c for c in columns if c != "id"])
+    staging = f"{table}-staging/{uuid.uuid4().hex}"
+    merged.select(*columns, "id_bucket").write.mode("overwrite").parquet(staging)
+    staged = spark.read.schema(SCHEMAS["headlines"] + ", id_bucket bigint").parquet(staging)
+    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
+    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+    try:
+        staged.repartition("id_bucket").write.mode("overwrite").partitionBy("id_bucket").parquet(table)
+    finally:
+        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+    return spark.read.schema(SCHEMAS["headlines"] + ", id_bucket bigint").parquet(table).select(*columns)
 
 
 HEADLINE_UPSERT_SQL = """

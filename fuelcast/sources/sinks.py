@@ -51,23 +51,6 @@ def is_complete(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
-def latest_version(spark: SparkSession, root: str) -> int:
-    """Highest completed ``version=N`` folder under ``root`` (0 if none)."""
-    hpath, fs = _fs(spark, root)
-    if not fs.exists(hpath):
-        return 0
-    best = 0
-    for status in fs.listStatus(hpath):
-        name = status.getPath().getName()
-        if name.startswith("version=") and is_complete(spark, f"{root}/{name}"):
-            best = max(best, int(name.split("=", 1)[1]))
-    return best
-
-
-def version_path(root: str, version: int) -> str:
-    return f"{root.rstrip('/')}/version={version:06d}"
-
-
 def append_stage(df: DataFrame, path: str) -> None:
     """Append ``df`` to the Parquet stage at ``path``."""
     df.write.mode("append").parquet(path)

@@ -48,3 +48,18 @@ def test_sentiment_table_fails_on_empty_overlap(spark):
     folder = f"{data_root()}/sf0.01"
     with pytest.raises(ValueError, match="do not overlap"):
         studies.sentiment_training_table(spark, folder, dt.date(1980, 1, 1), dt.date(1980, 12, 1))
+
+
+def test_upsert_merges_only_touched_partitions(spark):
+    import os
+    folder = _copy_input(["headlines"])
+    from fuelcast.session import stage_path
+    heads = spark.read.parquet(f"{folder}/headlines.parquet")
+    table = stage_path(spark, "upsert_parts", folder, follow_input=False)
+    news.merge_latest(spark, table, heads.filter(F.col("id") < 300), bucket_size=100)
+    untouched = sorted(os.listdir(f"{table}/id_bucket=0"))
+    merged = news.merge_latest(spark, table, heads.filter(F.col("id") >= 200), bucket_size=100)
+    assert sorted(os.listdir(f"{table}/id_bucket=0")) == untouched
+    whole = {tuple(r) for r in news.merge_latest(spark, stage_path(spark, "upsert_whole", folder, follow_input=False),
+                                                 heads, bucket_size=100).collect()}
+    assert {tuple(r) for r in merged.collect()} == whole
