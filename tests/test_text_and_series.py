@@ -15,6 +15,7 @@ from tests.conftest import data_root
 
 
 def test_ascii_folding(spark):
+    # Made-up titles for the test.
     df = spark.createDataFrame([("café",), ("ﬁne",), ("ｇas",), ("“quoted”",), ("plain",)], "t string")
     got = {r.t: (r.a, r.b) for r in df.select("t", nfkd_ascii(F.col("t")).alias("a"),
                                                strip_non_ascii(F.col("t")).alias("b")).collect()}
@@ -26,6 +27,7 @@ def test_ascii_folding(spark):
 
 
 def test_clean_url_examples_and_idempotence(spark):
+    # Made-up feed URLs for the test, with junk before the scheme on purpose.
     df = spark.createDataFrame([("→ http://a.example/é1",), ("url: https://b.example/x",), ("www.c.example/y",),
                                 (None,)], "u string")
     rows = df.select("u", clean_url(F.col("u")).alias("c")).select("u", "c", clean_url(F.col("c")).alias("cc")).collect()
@@ -37,6 +39,7 @@ def test_clean_url_examples_and_idempotence(spark):
 
 
 def test_keyword_filter_is_exact_and_case_sensitive(spark):
+    # Made-up headlines for the test.
     titles = ["cheap gas now", "gás leak", "Gas up", "gas, again", "at the pump", None]
     df = spark.createDataFrame([(t,) for t in titles], "title string")
     kept = [r.title for r in keyword_filter(df, "title", ["gas", "the pump"]).collect()]
@@ -44,6 +47,7 @@ def test_keyword_filter_is_exact_and_case_sensitive(spark):
 
 
 def test_stem_scores_count_each_stem(spark):
+    # Made-up page texts for the test.
     df = spark.createDataFrame([("Risen",), ("GOOD below",), ("",), (None,)], "t string")
     s = stem_score(F.lower(F.col("t")), ["good", "low"], ["rise", "risen"])
     got = {r.t: r.s for r in df.select("t", s.alias("s")).collect()}
@@ -70,7 +74,9 @@ def test_fuel_index_matches_python_brute_force(spark):
             continue
         if set(_fold(r.title).split(" ")) & set(FUEL_WORDS):
             want.add((r.id, r.title, r.url, r.category, None if r.ts_ms != r.ts_ms else int(r.ts_ms)))
-    norm = lambda s: {tuple(None if (isinstance(v, float) and v != v) else v for v in t) for t in s}
+    def norm(rows):
+        return {tuple(None if (isinstance(v, float) and v != v) else v for v in t) for t in rows}
+
     assert norm(got) == norm(want)
 
 
@@ -94,6 +100,7 @@ def _price_lines(spark, lines, layout="weekly"):
 
 
 def test_weekly_prices_and_yearly_mean(spark):
+    # Made-up price-file lines for the test, including a header and a broken line.
     lines = _price_lines(spark, ["Week of,Series", "1/3/2011,3.0", "01/10/2011,4.0 ", "1/17/2011,", "1/2/2012,5.0"])
     yearly = series.yearly_mean(weekly_prices(lines), ["station_id"], "obs_date", "price")
     assert {r.year: r.avg_price for r in yearly.collect()} == {2011: 3.5, 2012: 5.0}
