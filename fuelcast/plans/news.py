@@ -267,3 +267,25 @@ def approx_monthly_stories(spark: SparkSession, data_dir: str) -> DataFrame:
     return rows.groupBy(
         F.year(day).alias("year"), F.month(day).alias("month"), F.lower("category").alias("category")
     ).agg(F.approx_count_distinct("story", 0.01).cast("double").alias("n_stories"))
+
+
+def story_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per news story: first and last publication, distinct headlines and distinct hosts.
+
+    Distinct counts are two-level aggregates (deduplicate, then count), so a
+    story carried by a hot host is combined map-side before its shuffle.
+    """
+    rows = _headlines(spark, data_dir)
+    return rows.groupBy("story").agg(
+        F.min("ts_ms").alias("first_ts_ms"),
+        F.max("ts_ms").alias("last_ts_ms"),
+        F.count_distinct("id").alias("n_headlines"),
+        F.count_distinct("hostname").alias("n_hosts"),
+    )
+
+
+STORY_TIMELINE_SQL = """
+SELECT story, min(ts_ms) AS first_ts_ms, max(ts_ms) AS last_ts_ms,
+       count(DISTINCT id) AS n_headlines, count(DISTINCT hostname) AS n_hosts
+FROM headlines GROUP BY story
+"""

@@ -213,3 +213,56 @@ SELECT region,
        avg(price) FILTER (WHERE year(obs_date) = 2003) - avg(price) FILTER (WHERE year(obs_date) = 2001) AS change
 FROM weekly GROUP BY region
 """
+
+
+def price_file_coverage(spark: SparkSession, data_dir: str, gap_days: int = 7) -> DataFrame:
+    """Per price file: its span, accepted and rejected lines, week gaps and repeated dates.
+
+    A gap is a pair of consecutive accepted dates (in date order) more than
+    ``gap_days`` apart; a repeated date is a date with more than one accepted
+    line. The window runs per station, whose lines are bounded by its time span.
+    """
+    from pyspark.sql import Window
+
+    from fuelcast.sources.price_files import parse_price_lines
+
+    parsed = parse_price_lines(_lines(spark, data_dir))
+    per = parsed.groupBy("station_id", "region", "layout").agg(
+        F.count(F.lit(1)).alias("n_lines"),
+        F.count_if(F.col("reason").isNull()).alias("n_accepted"),
+        F.min(F.when(F.col("reason").isNull(), F.col("obs_date"))).alias("first_date"),
+        F.max(F.when(F.col("reason").isNull(), F.col("obs_date"))).alias("last_date"),
+    )
+    dates = parsed.filter(F.col("reason").isNull()).groupBy("station_id", "obs_date").agg(
+        F.count(F.lit(1)).alias("_k")
+    )
+    w = Window.partitionBy("station_id").orderBy("obs_date")
+    gaps = dates.withColumn("_gap", F.datediff("obs_date", F.lag("obs_date").over(w)) > gap_days).groupBy(
+        "station_id"
+    ).agg(F.count_if(F.col("_gap")).alias("n_gaps"), F.count_if(F.col("_k") > 1).alias("n_repeated_dates"))
+    return per.join(gaps, "station_id", "left").select(
+        "station_id", "region", "layout", "first_date", "last_date", "n_lines", "n_accepted",
+        (F.col("n_lines") - F.col("n_accepted")).alias("n_rejected"),
+        F.coalesce("n_gaps", F.lit(0)).cast("bigint").alias("n_gaps"),
+        F.coalesce("n_repeated_dates", F.lit(0)).cast("bigint").alias("n_repeated_dates"),
+    )
+
+
+PRICE_FILE_COVERAGE_SQL = f"""
+WITH {PRICE_LINES_SQL},
+per AS (
+  SELECT station_id, region, layout, count(*) AS n_lines, count(*) FILTER (WHERE reason IS NULL) AS n_accepted,
+         min(obs_date) FILTER (WHERE reason IS NULL) AS first_date, max(obs_date) FILTER (WHERE reason IS NULL) AS last_date
+  FROM checked GROUP BY ALL
+),
+dates AS (SELECT station_id, obs_date, count(*) AS k FROM checked WHERE reason IS NULL GROUP BY ALL),
+gaps AS (
+  SELECT station_id, count(*) FILTER (WHERE gap) AS n_gaps, count(*) FILTER (WHERE k > 1) AS n_repeated_dates
+  FROM (SELECT *, obs_date - lag(obs_date) OVER (PARTITION BY station_id ORDER BY obs_date) > 7 AS gap FROM dates)
+  GROUP BY station_id
+)
+SELECT p.station_id, p.region, p.layout, p.first_date, p.last_date, p.n_lines, p.n_accepted,
+       p.n_lines - p.n_accepted AS n_rejected, coalesce(g.n_gaps, 0) AS n_gaps,
+       coalesce(g.n_repeated_dates, 0) AS n_repeated_dates
+FROM per p LEFT JOIN gaps g USING (station_id)
+"""
