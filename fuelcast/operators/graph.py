@@ -52,9 +52,17 @@ class RoundStore:
         return saved
 
     def save_counted(self, df: DataFrame) -> tuple[DataFrame, int]:
-        """Save ``df``; return the saved rows (broadcast-marked when small) and their count."""
-        saved = self.save(df)
+        """Save ``df``; return the saved rows (broadcast-marked when small) and their count.
+
+        The count is the action that materialises the round: the table is
+        persisted and marked for a lazy checkpoint, so one job computes and
+        counts it and a second writes the checkpoint from the cached blocks.
+        """
+        self.count += 1
+        cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+        saved = cached.checkpoint(eager=False)
         n = saved.count()
+        cached.unpersist()
         return sized(saved, n), n
 
 
