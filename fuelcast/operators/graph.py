@@ -100,7 +100,7 @@ def fewest_hop_routes(edges: DataFrame, sources: DataFrame, targets: DataFrame,
         "graph_id", "node", F.array().cast("array<bigint>").alias("ords"), F.array().cast("array<string>").alias("actions")
     ))
     levels = [level.select("graph_id", "node")]
-    visited = levels[0]
+    sizes = [level.count()]
     found_parts = []
     hops = 0
     while True:
@@ -116,10 +116,10 @@ def fewest_hop_routes(edges: DataFrame, sources: DataFrame, targets: DataFrame,
             F.array_append("ords", F.col("_ord")).alias("ords"),
             F.array_append("actions", F.col("_action")).alias("actions"),
         )
-        if undirected:
-            seen = levels[-1] if len(levels) == 1 else levels[-2].unionByName(levels[-1])
-        else:
-            seen = visited
+        recent = levels[-2:] if undirected else levels
+        seen = _union_all(recent)
+        if sum(sizes[-len(recent):]) <= BROADCAST_ROWS:
+            seen = F.broadcast(seen)
         cand = cand.join(seen, ["graph_id", "node"], "left_anti")
         level, n = store.save_counted(cand.groupBy("graph_id", "node").agg(
             F.min(F.struct("ords", "actions")).alias("_b")
@@ -127,8 +127,7 @@ def fewest_hop_routes(edges: DataFrame, sources: DataFrame, targets: DataFrame,
         if n == 0:
             break
         levels.append(level.select("graph_id", "node"))
-        if not undirected:
-            visited, _ = store.save_counted(visited.unionByName(level.select("graph_id", "node")))
+        sizes.append(n)
     found = _union_all(found_parts)
     return sources.select("graph_id").distinct().join(found, "graph_id", "left").select(
         "graph_id", F.col("node").isNotNull().alias("reachable"), F.col("node").alias("target"),
@@ -150,24 +149,22 @@ def hop_distances(edges: DataFrame, sources: DataFrame, undirected: bool = True,
     e = sized(edges.select("graph_id", F.col("src").alias("node"), F.col("dst").alias("_dst")))
     level, _ = store.save_counted(sources.select(*keys).distinct().withColumn("hops", F.lit(0)))
     levels = [level]
-    visited = level.select(*keys)
+    sizes = [level.count()]
     hops = 0
     while max_hops is None or hops < max_hops:
         hops += 1
         _check_rounds(hops, max_rounds)
         cand = level.join(e, ["graph_id", "node"]).select("graph_id", "source", F.col("_dst").alias("node")).distinct()
-        if undirected:
-            recent = levels[-2:]
-            seen = recent[0].select(*keys) if len(recent) == 1 else recent[0].select(*keys).unionByName(recent[1].select(*keys))
-        else:
-            seen = visited
+        recent = levels[-2:] if undirected else levels
+        seen = _union_all([v.select(*keys) for v in recent])
+        if sum(sizes[-len(recent):]) <= BROADCAST_ROWS:
+            seen = F.broadcast(seen)
         cand = cand.join(seen, keys, "left_anti")
         level, n = store.save_counted(cand.withColumn("hops", F.lit(hops)))
         if n == 0:
             break
         levels.append(level)
-        if not undirected:
-            visited, _ = store.save_counted(visited.unionByName(level.select(*keys)))
+        sizes.append(n)
     return _union_all(levels)
 
 
