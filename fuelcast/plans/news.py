@@ -137,7 +137,7 @@ def headline_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     Each merge touches only the partitions its records fall in (see
     ``merge_latest``); merging the same records again leaves the table unchanged.
     """
-    table = stage_path(spark, "headline_upsert", data_dir, follow_input=False)
+    table = stage_path(spark, "headline_table", data_dir, follow_input=False)
     return merge_latest(spark, table, _headlines(spark, data_dir))
 
 

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import functools
 import hashlib
+import os
 
 from pyspark.sql import SparkSession
 
@@ -39,16 +41,39 @@ def input_fingerprint(spark: SparkSession, source: str) -> str:
     return f"{summary.getLength()}:{summary.getFileCount()}:{modified}"
 
 
+# Layout version of append-only stages (fetched pages, the headline table, stream
+# sinks); bump it when their files change shape.
+APPEND_STAGE_LAYOUT = "2"
+
+
+@functools.lru_cache(maxsize=1)
+def code_digest() -> str:
+    """Digest of this package's source, so derived stages of older code are never reused."""
+    h = hashlib.sha1()
+    root = os.path.dirname(os.path.abspath(__file__))
+    for folder, dirs, files in sorted(os.walk(root)):
+        dirs.sort()
+        for name in sorted(files):
+            if name.endswith(".py"):
+                with open(os.path.join(folder, name), "rb") as f:
+                    h.update(name.encode("utf-8"))
+                    h.update(f.read())
+    return h.hexdigest()
+
+
 def stage_path(spark: SparkSession, name: str, source: str, follow_input: bool = True) -> str:
     """The folder of one named stage derived from the input folder ``source``.
 
-    With ``follow_input`` the folder also depends on the input's fingerprint,
-    so a saved stage is reused only while the input is unchanged. Without it
-    the folder depends on the input path alone: an append-only stage (such as
-    fetched pages) then keeps growing as the input grows and is never redone.
+    With ``follow_input`` the folder also depends on the input's fingerprint
+    and on this package's code, so a saved stage is reused only while both are
+    unchanged. Without it the folder depends on the input path and the stage
+    layout version alone: an append-only stage (such as fetched pages) then
+    keeps growing as the input grows and is never redone.
     """
     key = source.rstrip("/")
     if follow_input:
-        key = f"{key}|{input_fingerprint(spark, source)}"
+        key = f"{key}|{input_fingerprint(spark, source)}|{code_digest()}"
+    else:
+        key = f"{key}|layout-{APPEND_STAGE_LAYOUT}"
     digest = hashlib.sha1(key.encode("utf-8")).hexdigest()[:16]
     return f"{checkpoint_root(spark)}/fuelcast-stages/{digest}/{name}"
