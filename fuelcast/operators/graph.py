@@ -207,13 +207,14 @@ def strided_hop_distances(balls: DataFrame, sources: DataFrame, stride: int,
         cand = frontier.join(b, ["graph_id", "node"]).groupBy("graph_id", "source", F.col("_to").alias("node")).agg(
             (F.min("_d") + F.lit(depth)).alias("hops")
         )
-        fresh = store.save(cand.join(previous, keys, "left_anti"))
-        if fresh.isEmpty():
+        fresh, n = store.save_counted(cand.join(previous, keys, "left_anti"))
+        if n == 0:
             break
         settled.append(fresh)
         depth += stride
         previous = fresh.select(*keys).unionByName(frontier.select(*keys))
-        frontier, n = store.save_counted(fresh.filter(F.col("hops") == depth))
+        # An empty frontier yields no candidates, so the next round ends the loop.
+        frontier = fresh.filter(F.col("hops") == depth)
     return _union_all(settled).select(*keys, F.col("hops").cast("int").alias("hops"))
 
 
