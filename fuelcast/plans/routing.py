@@ -24,6 +24,8 @@ WAYPOINT_STOP_CAP = 13
 
 # Grid searches advance this many levels per round over saved R-hop neighbourhoods.
 GRID_STRIDE = 4
+# The guided search prunes with its lower bound on every this-many rounds.
+BOUND_EVERY = 4
 
 
 # ------------------------------------------------------------- edge lists
@@ -293,8 +295,14 @@ def guided_routes(spark: SparkSession, data_dir: str) -> DataFrame:
     targets = _target_cells(cells).select("graph_id", _node().alias("node"))
     n_targets = targets.groupBy("graph_id").agg(F.count(F.lit(1)).alias("_k"))
     h = _manhattan_to_targets(cells)
+    calls = [0]
 
     def bound(cand, best):
+        # Pruning never changes the answer, only the work; its joins are paid
+        # every BOUND_EVERY rounds, which is where it earns more than it costs.
+        calls[0] += 1
+        if calls[0] % BOUND_EVERY:
+            return cand
         reached = best.join(targets, ["graph_id", "node"]).groupBy("graph_id").agg(
             F.count(F.lit(1)).alias("_r"), F.max("cost").alias("_u")
         ).join(n_targets, "graph_id").filter(F.col("_r") == F.col("_k")).select("graph_id", "_u")
