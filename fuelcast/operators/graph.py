@@ -51,6 +51,16 @@ class RoundStore:
         cached.unpersist()
         return saved
 
+    def save_lazy(self, df: DataFrame) -> DataFrame:
+        """Persist ``df`` and mark it for a checkpoint taken by the caller's next action.
+
+        The caller's first action on the result (typically a count of some of
+        its rows) computes the round once and writes the checkpoint from the
+        cached blocks.
+        """
+        self.count += 1
+        return df.persist(StorageLevel.MEMORY_AND_DISK).checkpoint(eager=False)
+
     def save_counted(self, df: DataFrame) -> tuple[DataFrame, int]:
         """Save ``df``; return the saved rows (broadcast-marked when small) and their count.
 
@@ -289,7 +299,7 @@ def least_cost_routes(edges: DataFrame, sources: DataFrame, with_routes: bool =
             (F.col("_new").isNotNull() & (F.col("_old").isNull() | (F.col("_new") < F.col("_old")))).alias("_better"),
             F.least("_old", "_new").alias("_l"),
         ).select(*keys, "_better", *[F.col(f"_l.{c}").alias(c) for c in label_fields])
-        merged = store.save(merged)
+        merged = store.save_lazy(merged)
         improved = merged.filter("_better").drop("_better")
         n = improved.count()
         best = merged.drop("_better")

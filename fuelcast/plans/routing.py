@@ -470,7 +470,8 @@ def greedy_tours(spark: SparkSession, data_dir: str) -> DataFrame:
         choice = cand.groupBy("graph_id").agg(
             F.min(F.struct("hops", F.col("next.y").alias("y"), F.col("next.x").alias("x"))).alias("_c")
         )
-        moved = store.save(state.join(choice, "graph_id", "left"))
+        moved = store.save_lazy(state.join(choice, "graph_id", "left"))
+        n = moved.filter(F.col("_c").isNotNull()).count()
         finished.append(moved.filter(F.col("_c").isNull()).select("graph_id", "cost", "visits"))
         nxt = F.struct(F.col("_c.x").alias("x"), F.col("_c.y").alias("y"))
         state = moved.filter(F.col("_c").isNotNull()).select(
@@ -478,7 +479,6 @@ def greedy_tours(spark: SparkSession, data_dir: str) -> DataFrame:
             F.array_append("visits", F.format_string("%d,%d", F.col("_c.x"), F.col("_c.y"))).alias("visits"),
             F.array_append("seen", nxt).alias("seen"),
         )
-        n = state.count()
     done = finished[0]
     for f in finished[1:]:
         done = done.unionByName(f)
