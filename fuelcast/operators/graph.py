@@ -106,11 +106,11 @@ def fewest_hop_routes(edges: DataFrame, sources: DataFrame, targets: DataFrame,
     store = RoundStore(spark, "hops")
     e = sized(edges.select("graph_id", F.col("src").alias("node"), F.col("dst").alias("_dst"),
                            F.col("ord").cast("bigint").alias("_ord"), F.col("action").alias("_action")))
-    level, _ = store.save_counted(sources.select(
+    level, n0 = store.save_counted(sources.select(
         "graph_id", "node", F.array().cast("array<bigint>").alias("ords"), F.array().cast("array<string>").alias("actions")
     ))
     levels = [level.select("graph_id", "node")]
-    sizes = [level.count()]
+    sizes = [n0]
     found_parts = []
     hops = 0
     while True:
@@ -157,9 +157,9 @@ def hop_distances(edges: DataFrame, sources: DataFrame, undirected: bool = True,
     store = RoundStore(spark, "distances")
     keys = ["graph_id", "source", "node"]
     e = sized(edges.select("graph_id", F.col("src").alias("node"), F.col("dst").alias("_dst")))
-    level, _ = store.save_counted(sources.select(*keys).distinct().withColumn("hops", F.lit(0)))
+    level, n0 = store.save_counted(sources.select(*keys).distinct().withColumn("hops", F.lit(0)))
     levels = [level]
-    sizes = [level.count()]
+    sizes = [n0]
     hops = 0
     while max_hops is None or hops < max_hops:
         hops += 1
