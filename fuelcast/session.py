@@ -5,6 +5,8 @@ from __future__ import annotations
 import functools
 import hashlib
 import os
+import re
+import tempfile
 
 from pyspark.sql import SparkSession
 
@@ -13,11 +15,15 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
     Iterative jobs cut lineage there and stages are written beneath it, so on a
-    cluster it must be a shared file system. The job refuses to guess one.
+    cluster it must be a shared file system, and the job refuses to guess one.
+    In local mode, where one process does all the work, a temporary folder serves.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
+    if not root and re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
+        root = tempfile.mkdtemp(prefix="fuelcast-")
+        spark.conf.set("spark.checkpoint.dir", root)
     if not root:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a shared folder "
