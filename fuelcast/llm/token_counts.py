@@ -6,7 +6,7 @@ pieces on that path. Between equal scores, the path whose last piece starts earl
 wins, as in the tokenizer itself. Characters outside the vocabulary count one piece
 per UTF-8 byte if the vocabulary has byte pieces, else one piece per run.
 
-Pieces never cross white space, so each distinct word of a task is counted once.
+Line ends and other white space count as the tokenizer counts them.
 """
 
 from __future__ import annotations
@@ -25,7 +25,7 @@ from fuelcast.llm.tables import read_table
 
 SPACE = "▁"
 UNKNOWN_PENALTY = 10.0
-KNOWN_WORDS = 2_000_000  # distinct words whose counts a task keeps before it starts anew
+KNOWN_SECTIONS = 2_000_000  # distinct ones whose counts a task keeps before it starts anew
 
 
 class Vocabulary(NamedTuple):
@@ -37,36 +37,44 @@ class Vocabulary(NamedTuple):
 
 
 def read_vocabulary(path: str) -> Vocabulary:
-    """The ordinary pieces of a SentencePiece model file on the driver's disk."""
-    model = sentencepiece.SentencePieceProcessor(model_file=path)
+    """The ordinary pieces of a SentencePiece model file on the driver's disk.
+
+    The model has to keep texts as they are (no normalisation, spaces kept, one put
+    in front), and no piece may hold a space after another character.
+    """
+    return vocabulary_of(sentencepiece.SentencePieceProcessor(model_file=path))
+
+
+def vocabulary_of(model: sentencepiece.SentencePieceProcessor) -> Vocabulary:
     ids = range(model.get_piece_size())
     plain = [i for i in ids if not (model.is_control(i) or model.is_unknown(i) or model.is_byte(i) or model.is_unused(i))]
+    if joined := [p for p in map(model.id_to_piece, plain) if SPACE in p.lstrip(SPACE)]:
+        raise ValueError(f"pieces that join words are not supported: {joined[:3]}")
     return Vocabulary({model.id_to_piece(i): model.get_score(i) for i in plain},
                       min(model.get_score(i) for i in ids) - UNKNOWN_PENALTY, any(model.is_byte(i) for i in ids))
 
 
 class PieceCounter:
-    """Counts the pieces of words, each taken with the sign for a space in front."""
+    """Counts the pieces of texts, section by section.
+
+    A section is a run of spaces with all that follows up to the next space. No
+    piece reaches from one section into the next, so each distinct one of a task is
+    counted once.
+    """
 
     def __init__(self, vocabulary: Vocabulary):
         self.vocabulary = vocabulary
         self.pieces = ahocorasick.Automaton()
-        self.single = set()
+        self.single = {p for p in vocabulary.scores if len(p) == 1}
         for piece, score in vocabulary.scores.items():
-            if SPACE not in piece[1:]:
-                self.pieces.add_word(piece, (len(piece), score))
-                if len(piece) == 1:
-                    self.single.add(piece)
+            self.pieces.add_word(piece, (len(piece), score))
         if len(self.pieces):
             self.pieces.make_automaton()
         self.known = np.zeros(0, np.uint64)
         self.counts = np.zeros(0, np.int64)
 
-    def count(self, word: str) -> int:
-        word = word if word.startswith(SPACE) else SPACE + word
-        return sum(self.count_part(SPACE + part) for part in word.split(SPACE)[1:])
-
-    def count_part(self, text: str) -> int:
+    def count(self, text: str) -> int:
+        """Pieces on the best path through ``text``, whose spaces are written as the sign for a space."""
         unknown, has_bytes = self.vocabulary.unknown, self.vocabulary.has_bytes
         ends: list[list[tuple[int, float]]] = [[] for _ in text]
         for end, piece in self.pieces.iter(text) if len(self.pieces) else ():
@@ -89,20 +97,33 @@ class PieceCounter:
         return count[-1]
 
     def count_block(self, block: w.Block) -> np.ndarray:
-        found = w.split_words(block)
-        hashes, first, back = np.unique(
-            w.hash_spans(block.data, found.start, found.end), return_index=True, return_inverse=True)
+        space = block.data == 32
+        # A written sign for a space stands for one.
+        before = np.zeros(len(space), bool)
+        before[1:] = space[:-1]
+        before[3:] |= (block.data[:-3] == 0xE2) & (block.data[1:-2] == 0x96) & (block.data[2:-1] == 0x81)
+        heads = np.unique(block.offsets[:-1][np.diff(block.offsets) > 0])
+        cuts = space & ~before
+        cuts[heads] = True
+        start = np.flatnonzero(cuts)
+        if not len(start):
+            return np.zeros(block.rows, np.int64)
+        end, is_head = np.append(start[1:], len(space)), np.isin(start, heads)
+        hashes, first, back = np.unique(w.hash_spans(block.data, start, end) + is_head.astype(np.uint64),
+                                        return_index=True, return_inverse=True)
         at = np.minimum(np.searchsorted(self.known, hashes), max(0, len(self.known) - 1))
         new = self.known[at] != hashes if len(self.known) else np.ones(len(hashes), bool)
         counts = np.zeros(len(hashes), np.int64)
         counts[~new] = self.counts[at[~new]]
-        counts[new] = [self.count(block.data[found.start[i]:found.end[i]].tobytes().decode()) for i in first[new]]
-        if len(self.known) > KNOWN_WORDS:
+        # The tokenizer puts a space before each text.
+        counts[new] = [self.count((" " * int(is_head[i]) + block.data[start[i]:end[i]].tobytes().decode()).replace(" ", SPACE))
+                       for i in first[new]]
+        if len(self.known) > KNOWN_SECTIONS:
             self.known, self.counts = hashes, counts
         elif new.any():
             order = np.argsort(known := np.concatenate([self.known, hashes[new]]), kind="stable")
             self.known, self.counts = known[order], np.concatenate([self.counts, counts[new]])[order]
-        return w.per_row(found.row, block.rows, counts[back])
+        return w.per_row(np.searchsorted(block.offsets, start, "right") - 1, block.rows, counts[back])
 
 
 def token_count(vocabulary: Vocabulary, text: str | Column) -> Column:
