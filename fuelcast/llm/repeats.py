@@ -154,13 +154,15 @@ def matched(found: DataFrame) -> DataFrame:
 
 
 def repeated_windows(docs: DataFrame) -> DataFrame:
-    """(row_id, at, windows): runs of 20-word windows of ``docs`` (row_id, doc_order, text) that start earlier too.
+    """(row_id, at, windows): runs of 20-word windows of ``docs`` (doc_id, text, row_id) that start earlier too.
 
-    Earlier means in a row of smaller doc_order, or before in the same text.
+    Earlier means in a row of smaller doc_id (null last), or before in the same text.
     """
-    found = matched(docs.mapInArrow(passages(False), SCHEMA)).checkpoint()
+    order = F.coalesce("doc_id", F.lit(2**63 - 1)).alias("doc_order")
+    found = matched(docs.select("row_id", order, "text").mapInArrow(passages(False), SCHEMA)).checkpoint()
     split = found.where(F.col("state") == SPLIT).groupBy("row_id").agg(F.collect_list(F.struct("at", "windows")).alias("places"))
-    singles = matched(docs.join(split, "row_id").mapInArrow(passages(True), SCHEMA))
+    # The texts are dealt out by row_id as in ``without_repeats``, so that Spark shuffles them once for both.
+    singles = matched(docs.join(split, "row_id").select("row_id", order, "text", "places").mapInArrow(passages(True), SCHEMA))
     return found.where(F.col("state") == REPEATED).union(singles.where(F.col("state") == REPEATED)).drop("state")
 
 
@@ -203,8 +205,7 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     windows at one place in them, each stays.
     """
     checkpoint_root(docs.sparkSession)
-    rows = docs.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("row_id"),
-                       F.coalesce("doc_id", F.lit(2**63 - 1)).alias("doc_order"))
+    rows = docs.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("row_id"))
     places = (repeated_windows(rows).groupBy("row_id")
               .agg(F.collect_set(F.struct("at", "windows")).alias("places")))
     return rows.join(places, "row_id", "left").select("doc_id", "text", "places").mapInArrow(
