@@ -20,15 +20,17 @@ from fuelcast.session import checkpoint_root
 
 DEFAULT_MAX_ROUNDS = 100_000
 
-# Tables up to this many rows are broadcast to every task of a round; larger
-# ones are joined with a shuffle. The count is taken, never assumed.
-BROADCAST_ROWS = 2_000_000
+# Tables up to this size are broadcast to every task of a round; larger ones are
+# joined with a shuffle. Rows are counted, never assumed.
+BROADCAST_BYTES = 128 << 20
+ROW_BYTES = 100  # of a row with its graph, nodes and one move
+STEP_BYTES = 40  # of each further move that a row carries
 
 
-def sized(df: DataFrame, rows: int | None = None) -> DataFrame:
-    """``df`` marked for broadcast when its counted size is at most ``BROADCAST_ROWS``."""
+def sized(df: DataFrame, rows: int | None = None, row_bytes: int = ROW_BYTES) -> DataFrame:
+    """``df`` marked for broadcast when its rows take at most ``BROADCAST_BYTES``."""
     n = df.count() if rows is None else rows
-    return F.broadcast(df) if n <= BROADCAST_ROWS else df
+    return F.broadcast(df) if n * row_bytes <= BROADCAST_BYTES else df
 
 
 class RoundStore:
@@ -61,7 +63,7 @@ class RoundStore:
         self.count += 1
         return df.persist(StorageLevel.MEMORY_AND_DISK).checkpoint(eager=False)
 
-    def save_counted(self, df: DataFrame) -> tuple[DataFrame, int]:
+    def save_counted(self, df: DataFrame, row_bytes: int = ROW_BYTES) -> tuple[DataFrame, int]:
         """Save ``df``; return the saved rows (broadcast-marked when small) and their count.
 
         The count is the action that materialises the round: the table is
@@ -73,7 +75,7 @@ class RoundStore:
         saved = cached.checkpoint(eager=False)
         n = saved.count()
         cached.unpersist()
-        return sized(saved, n), n
+        return sized(saved, n, row_bytes), n
 
 
 def _check_rounds(rounds: int, max_rounds: int) -> None:
@@ -128,12 +130,10 @@ def fewest_hop_routes(edges: DataFrame, sources: DataFrame, targets: DataFrame,
         )
         recent = levels[-2:] if undirected else levels
         seen = _union_all(recent)
-        if sum(sizes[-len(recent):]) <= BROADCAST_ROWS:
-            seen = F.broadcast(seen)
-        cand = cand.join(seen, ["graph_id", "node"], "left_anti")
+        cand = cand.join(sized(seen, sum(sizes[-len(recent):])), ["graph_id", "node"], "left_anti")
         level, n = store.save_counted(cand.groupBy("graph_id", "node").agg(
             F.min(F.struct("ords", "actions")).alias("_b")
-        ).select("graph_id", "node", "_b.ords", "_b.actions"))
+        ).select("graph_id", "node", "_b.ords", "_b.actions"), ROW_BYTES + hops * STEP_BYTES)
         if n == 0:
             break
         levels.append(level.select("graph_id", "node"))
@@ -167,9 +167,7 @@ def hop_distances(edges: DataFrame, sources: DataFrame, undirected: bool = True,
         cand = level.join(e, ["graph_id", "node"]).select("graph_id", "source", F.col("_dst").alias("node")).distinct()
         recent = levels[-2:] if undirected else levels
         seen = _union_all([v.select(*keys) for v in recent])
-        if sum(sizes[-len(recent):]) <= BROADCAST_ROWS:
-            seen = F.broadcast(seen)
-        cand = cand.join(seen, keys, "left_anti")
+        cand = cand.join(sized(seen, sum(sizes[-len(recent):])), keys, "left_anti")
         level, n = store.save_counted(cand.withColumn("hops", F.lit(hops)))
         if n == 0:
             break

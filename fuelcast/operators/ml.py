@@ -92,7 +92,7 @@ def naive_bayes_cv(df: DataFrame, group_cols: list[str], features: list[str], la
 
 def logistic_cv(df: DataFrame, group_cols: list[str], features: list[str], label: str = "label",
                 fold_col: str = "fold", k: int = 5, l2: float = 1e-4, max_iter: int = 60,
-                tol: float = 1e-10) -> DataFrame:
+                tol: float = 1e-16) -> DataFrame:
     """Held-out P(label = 1) of logistic models fitted by Newton's method.
 
     Each (group, fold) minimises mean log loss + ``l2`` * |w|^2 (intercept not
@@ -100,7 +100,9 @@ def logistic_cv(df: DataFrame, group_cols: list[str], features: list[str], label
     copies per iteration computes every model's loss, gradient and Hessian as
     grouped sums; the (d+1)^2 sums per model are solved on the driver, which
     only ever holds one small row per model. A step that raises a model's
-    objective is halved. Adds column ``score``.
+    objective is halved. A model is done when another step would lower its
+    objective by less than ``tol``; one that isn't within ``max_iter`` passes raises
+    an error. Adds column ``score``.
     """
     spark = df.sparkSession
     d = len(features) + 1
@@ -145,7 +147,7 @@ def logistic_cv(df: DataFrame, group_cols: list[str], features: list[str], label
                 half = last_step / 2
                 weights[m] = best_w + half
                 prev[m] = (best_obj, best_w, half)
-                if np.max(np.abs(half)) > tol:
+                if np.max(np.abs(half)) > 1e-10:
                     next_active.add(m)
                 else:
                     weights[m] = best_w
@@ -159,10 +161,12 @@ def logistic_cv(df: DataFrame, group_cols: list[str], features: list[str], label
             step = -np.linalg.solve(hess, grad)
             prev[m] = (obj, w.copy(), step)
             weights[m] = w + step
-            if np.max(np.abs(step)) > tol and abs(best_obj - obj) > 1e-14 * max(1.0, abs(obj)):
+            if -grad @ step > tol:
                 next_active.add(m)
         active = next_active
     train.unpersist()
+    if active:
+        raise RuntimeError(f"logistic models did not converge in {max_iter} passes: {sorted(active, key=str)[:3]}")
     # The best evaluated weights of each model (its last step may not have been evaluated).
     final = spark.createDataFrame(
         [(*m, *[float(v) for v in _best(prev[m], weights[m])]) for m in model_keys], schema

@@ -20,7 +20,9 @@ from fuelcast.sources.sinks import append_stage, is_complete, saved_or_built
 from fuelcast.sources.tables import SCHEMAS, read_table
 
 INDEX_COLUMNS = ["id", "title", "url", "category", "ts_ms"]
-FETCH_STAGE_SCHEMA = "id bigint, title string, clean_url string, ts_ms bigint, status int, content binary"
+FETCH_COLUMNS = ["id", "title", "clean_url", "ts_ms", "status", "content"]
+FETCH_STAGE_SCHEMA = ("id bigint, title string, clean_url string, ts_ms bigint, status int, content binary, "
+                      "fetch_id bigint, fetched_at timestamp")
 
 
 def _headlines(spark, data_dir):
@@ -95,22 +97,39 @@ SELECT id, ts_ms, CAST(year(day) AS INT) AS year, CAST(month(day) AS INT) AS mon
 def page_fetch_stage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each kept headline id with its cleaned URL and its latest fetched page.
 
-    The stage is append-only: ids already saved by an earlier (possibly
-    interrupted) run are skipped, so pages are never fetched twice.
+    The stage is append-only: a fetch saved by an earlier (possibly interrupted)
+    run is never taken in again. If an id has a newer fetch since, that one is
+    added and stands for the id from then on. Which fetch is the newest is decided
+    without the page bodies; only the bodies to add are read and shuffled.
     """
     index = fuel_index_stage(spark, data_dir)
     kept = latest_by(index, ["id"], ["last_received_at", "title"], ["title", "url", "ts_ms"])
     path = stage_path(spark, "page_fetch_stage", data_dir, follow_input=False)
+    fetches = _fetches(spark, data_dir).withColumnRenamed("headline_id", "id")
+    newest = latest_by(fetches, ["id"], ["fetched_at", "fetch_id"], ["fetched_at", "fetch_id"])
+    wanted = kept.join(newest, "id", "left")
     if is_complete(spark, path):
-        done = spark.read.schema(FETCH_STAGE_SCHEMA).parquet(path).select("id")
-        kept = kept.join(done, "id", "left_anti")
-    fetches = _fetches(spark, data_dir).join(kept.select(F.col("id").alias("headline_id")), "headline_id", "left_semi")
-    latest = latest_by(fetches, ["headline_id"], ["fetched_at", "fetch_id"], ["status", "content"])
-    staged = kept.join(latest.withColumnRenamed("headline_id", "id"), "id", "left").select(
-        "id", "title", clean_url(F.col("url")).alias("clean_url"), "ts_ms", "status", "content"
-    )
-    append_stage(staged, path)
-    return spark.read.schema(FETCH_STAGE_SCHEMA).parquet(path)
+        saved = spark.read.schema(FETCH_STAGE_SCHEMA).parquet(path).select("id", "fetched_at", "fetch_id")
+        wanted = wanted.join(saved, _same_fetch(wanted, saved), "left_anti")
+    bodies = fetches.join(wanted.select("id", "fetch_id"), ["id", "fetch_id"], "left_semi")
+    bodies = latest_by(bodies, ["id"], ["fetched_at", "fetch_id"], ["status", "content"])
+    append_stage(wanted.join(bodies, "id", "left").select(
+        "id", "title", clean_url(F.col("url")).alias("clean_url"), "ts_ms", "status", "content", "fetch_id", "fetched_at"
+    ), path)
+    return _current_fetches(spark.read.schema(FETCH_STAGE_SCHEMA).parquet(path)).select(*FETCH_COLUMNS)
+
+
+def _same_fetch(a: DataFrame, b: DataFrame):
+    return (a["id"] == b["id"]) & a["fetch_id"].eqNullSafe(b["fetch_id"]) & a["fetched_at"].eqNullSafe(b["fetched_at"])
+
+
+def _current_fetches(stage: DataFrame) -> DataFrame:
+    """The stage without rows that a newer fetch of the same id replaces."""
+    saved = stage.select("id", "fetched_at", "fetch_id")
+    newest = latest_by(saved, ["id"], ["fetched_at", "fetch_id"], ["fetched_at", "fetch_id"])
+    replaced = saved.join(newest, _same_fetch(saved, newest), "left_anti")
+    # Mostly there are none, and the page bodies needn't be joined with anything.
+    return stage if replaced.isEmpty() else stage.join(replaced, _same_fetch(stage, replaced), "left_anti")
 
 
 def monthly_sentiment_index(spark: SparkSession, data_dir: str) -> DataFrame:

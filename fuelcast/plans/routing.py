@@ -356,21 +356,21 @@ def route_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     out = logs.join(starts, "graph_id", "left").join(checked, "route_id", "left")
     legal = (
-        F.when(F.col("actions").isNull(), F.lit(None).cast("boolean"))
-        .when(F.col("x0").isNull(), F.lit(False))
+        F.when(F.col("actions").isNull() | F.col("x0").isNull(), F.lit(False))
         .when(F.size("actions") == 0, F.lit(True))
         .otherwise(~F.col("_bad"))
     )
     out = out.select(
         "route_id", "graph_id", legal.alias("legal"),
         F.when(legal, F.size("actions")).alias("cost"),
-        F.when(legal, F.coalesce(F.col("_end.x"), F.col("x0"))).alias("end_x"),
-        F.when(legal, F.coalesce(F.col("_end.y"), F.col("y0"))).alias("end_y"),
+        F.when(legal, F.coalesce(F.col("_end.x"), F.col("x0"))).cast("int").alias("end_x"),
+        F.when(legal, F.coalesce(F.col("_end.y"), F.col("y0"))).cast("int").alias("end_y"),
+        (F.col("actions").isNotNull() & F.col("x0").isNotNull()).alias("_walked"),
     )
     return out.join(targets, (out["graph_id"] == targets["graph_id"]) & (out["end_x"] == targets["_ex"])
                     & (out["end_y"] == targets["_ey"]), "left").select(
         "route_id", out["graph_id"], "legal", "cost", "end_x", "end_y",
-        F.when(F.col("legal"), F.coalesce(F.col("_hit"), F.lit(False))).alias("on_target"),
+        F.when(F.col("_walked"), F.coalesce(F.col("_hit"), F.lit(False))).alias("on_target"),
     )
 
 
@@ -401,14 +401,14 @@ checked AS (
 ),
 res AS (
   SELECT r.route_id, r.graph_id,
-    CASE WHEN r.actions IS NULL THEN NULL WHEN st.x0 IS NULL THEN false WHEN len(r.actions) = 0 THEN true
+    CASE WHEN r.actions IS NULL OR st.x0 IS NULL THEN false WHEN len(r.actions) = 0 THEN true
          ELSE NOT ch.bad END AS legal,
-    coalesce(ch.ex, st.x0) AS ex, coalesce(ch.ey, st.y0) AS ey, len(r.actions) AS n
+    r.actions IS NOT NULL AND st.x0 IS NOT NULL AS walked, coalesce(ch.ex, st.x0) AS ex, coalesce(ch.ey, st.y0) AS ey, len(r.actions) AS n
   FROM route_logs r LEFT JOIN starts st USING (graph_id) LEFT JOIN checked ch USING (route_id)
 )
 SELECT route_id, graph_id, legal, CASE WHEN legal THEN CAST(n AS INT) END AS cost,
-       CASE WHEN legal THEN ex END AS end_x, CASE WHEN legal THEN ey END AS end_y,
-       CASE WHEN legal THEN EXISTS (SELECT 1 FROM cells c WHERE c.graph_id = res.graph_id AND c.x = res.ex
+       CAST(CASE WHEN legal THEN ex END AS INT) AS end_x, CAST(CASE WHEN legal THEN ey END AS INT) AS end_y,
+       CASE WHEN walked THEN legal AND EXISTS (SELECT 1 FROM cells c WHERE c.graph_id = res.graph_id AND c.x = res.ex
                                     AND c.y = res.ey AND c.kind = 'target') END AS on_target
 FROM res
 """
@@ -479,8 +479,8 @@ def greedy_tours(spark: SparkSession, data_dir: str) -> DataFrame:
             F.array_append("visits", F.format_string("%d,%d", F.col("_c.x"), F.col("_c.y"))).alias("visits"),
             F.array_append("seen", nxt).alias("seen"),
         )
-    done = finished[0]
-    for f in finished[1:]:
+    done = state.select("graph_id", "cost", "visits")  # empty: every grid has finished
+    for f in finished:
         done = done.unionByName(f)
     n_targets = targets.groupBy("graph_id").agg(F.count(F.lit(1)).alias("_k"))
     return done.join(n_targets, "graph_id", "left").select(

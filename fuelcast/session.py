@@ -9,6 +9,7 @@ import re
 import tempfile
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -35,21 +36,20 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def input_fingerprint(spark: SparkSession, source: str) -> str:
-    """Total size and file count under ``source`` and the folder's modification time.
+    """Digest of the path, size and time of every file under ``source``.
 
-    Two metadata calls, without listing every file of a large input.
+    Spark lists the files without reading them. A table rewritten in place at the
+    same size counts as new.
     """
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(source)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    summary = fs.getContentSummary(hpath)
-    modified = fs.getFileStatus(hpath).getModificationTime()
-    return f"{summary.getLength()}:{summary.getFileCount()}:{modified}"
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(source)
+    of_file = F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)")
+    count, total = files.agg(F.count("*"), F.sum(of_file)).first()
+    return f"{count}:{total}"
 
 
 # Layout version of append-only stages (fetched pages, the headline table, stream
 # sinks); bump it when their files change shape.
-APPEND_STAGE_LAYOUT = "2"
+APPEND_STAGE_LAYOUT = "3"
 
 
 @functools.lru_cache(maxsize=1)

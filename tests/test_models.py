@@ -132,3 +132,26 @@ def test_forest_is_seeded_and_separates(spark):
     assert [r.score for r in a] == [r.score for r in b]
     aucs = ml.auc_by_group(ml.forest_cv(df, ["g"], ["x1", "x2"]), ["fold"]).collect()
     assert all(r.auc >= 0.99 for r in aucs)
+
+
+def test_running_sums_are_exact_on_many_rows(spark):
+    """More rows than a range partitioning samples, with a column that only one side of a plan needs."""
+    n = 100_000
+    df = spark.range(0, n, 1, 16).select(
+        (F.col("id") * 7919 % n).alias("k"), (F.col("id") % 5 == 0).cast("int").alias("label"),
+        F.sha2(F.col("id").cast("string"), 256).alias("extra"))
+    got = positions(df, ["k"], "pos").select("k", "pos").toPandas()
+    assert (got["pos"] == got["k"] + 1).all() and len(got) == n
+    folds = stratified_folds(df, "label", ["k"]).select("k", "label", "fold").toPandas().sort_values("k")
+    for _, own in folds.groupby("label"):
+        assert (own["fold"].to_numpy() == np.repeat(range(1, 6), len(own) // 5)).all()
+
+
+def test_auc_is_exact_on_many_rows(spark):
+    scores = spark.range(0, 200_000, 1, 16).select(
+        F.lit("a").alias("g"), (F.col("id") * 7919 % 200_003 / 7).alias("score"),
+        (F.hash("id") % 1000 + F.col("id") * 7919 % 200_003 / 200 > 500).cast("int").alias("label"))
+    rows = scores.toPandas().sort_values("score")
+    negatives = (rows["label"] == 0).cumsum()[rows["label"] == 1].sum()
+    want = negatives / ((rows["label"] == 1).sum() * (rows["label"] == 0).sum())
+    assert math.isclose(ml.auc_by_group(scores, ["g"]).first()["auc"], want, rel_tol=1e-12)

@@ -9,9 +9,11 @@ from fuelcast.plans import routing
 from fuelcast.sources.graph_files import edge_table, route_requests
 from tests.conftest import data_root
 
-# p->s 9, p->q 2, q->r 2, r->s 2, r->p 1, and an isolated node z.
-EDGES = [("p", "a", "s", 1, 9.0), ("p", "b", "q", 2, 2.0), ("q", "c", "r", 3, 2.0), ("r", "d", "s", 4, 2.0),
-         ("r", "e", "p", 5, 1.0)]
+# Five places joined by roads; nothing leads to the isle. From the dock, the keep is two
+# roads away over the mill (4 + 7), but cheapest by ford, mill and barn (1 + 2 + 5 + 1).
+EDGES = [("dock", "upstream", "mill", 1, 4.0), ("dock", "wade", "ford", 2, 1.0), ("ford", "back", "dock", 3, 1.0),
+         ("ford", "climb", "mill", 4, 2.0), ("ford", "trail", "barn", 5, 8.0), ("mill", "cart", "barn", 6, 5.0),
+         ("mill", "stairs", "keep", 7, 7.0), ("barn", "gate", "keep", 8, 1.0)]
 
 
 def _graph(spark):
@@ -22,14 +24,14 @@ def _graph(spark):
 
 def test_hops_and_costs_on_small_graph(spark):
     edges = _graph(spark)
-    src = spark.createDataFrame([(1, "p")], "graph_id long, node string")
-    hop = fewest_hop_routes(edges, src, spark.createDataFrame([(1, "s")], "graph_id long, node string")).first()
-    assert (hop.reachable, hop.hops, hop.actions) == (True, 1, ["a"])
-    none = fewest_hop_routes(edges, src, spark.createDataFrame([(1, "z")], "graph_id long, node string")).first()
+    src = spark.createDataFrame([(1, "dock")], "graph_id long, node string")
+    hop = fewest_hop_routes(edges, src, spark.createDataFrame([(1, "keep")], "graph_id long, node string")).first()
+    assert (hop.reachable, hop.hops, hop.actions) == (True, 2, ["upstream", "stairs"])
+    none = fewest_hop_routes(edges, src, spark.createDataFrame([(1, "isle")], "graph_id long, node string")).first()
     assert none.reachable is False and none.hops is None
     best = {r.node: r for r in least_cost_routes(edges, src.withColumn("source", F.col("node"))).collect()}
-    assert best["s"].cost == 6.0 and best["s"].actions == ["b", "c", "d"]
-    assert best["p"].cost == 0.0 and "z" not in best
+    assert best["keep"].cost == 9.0 and best["keep"].actions == ["wade", "climb", "cart", "gate"]
+    assert best["dock"].cost == 0.0 and "isle" not in best
 
 
 def test_edge_line_parsing(spark):
@@ -126,8 +128,8 @@ def test_route_replay_small(spark, tmp_path):
     logs.write.parquet(str(tmp_path / "route_logs.parquet"))
     got = {r.route_id: (r.legal, r.cost, r.end_x, r.end_y, r.on_target)
            for r in routing.route_replay(spark, str(tmp_path)).collect()}
-    assert got == {1: (True, 2, 3, 2, True), 2: (False, None, None, None, None), 3: (False, None, None, None, None),
-                   4: (True, 0, 1, 2, False), 5: (None, None, None, None, None), 6: (True, 3, 2, 1, False)}
+    assert got == {1: (True, 2, 3, 2, True), 2: (False, None, None, None, False), 3: (False, None, None, None, False),
+                   4: (True, 0, 1, 2, False), 5: (False, None, None, None, None), 6: (True, 3, 2, 1, False)}
     outcomes = {r.agent: (r.n_runs, r.n_wins, r.win_rate) for r in routing.run_outcomes(spark, str(tmp_path)).collect()}
     assert outcomes == {"a": (2, 1, 1.0), "b": (4, 2, 2 / 3)}
 

@@ -1,6 +1,7 @@
 """Saved stages: resumable fetch stage, idempotent upsert, clear errors on empty input."""
 
 import datetime as dt
+import os
 import shutil
 import tempfile
 
@@ -8,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from fuelcast.plans import news, studies
+from fuelcast.session import input_fingerprint
 from tests.conftest import data_root
 
 
@@ -63,3 +65,38 @@ def test_upsert_merges_only_touched_partitions(spark):
     whole = {tuple(r) for r in news.merge_latest(spark, stage_path(spark, "upsert_whole", folder, follow_input=False),
                                                  heads, bucket_size=100).collect()}
     assert {tuple(r) for r in merged.collect()} == whole
+
+
+def test_fetch_stage_takes_in_later_fetches(spark):
+    """Invented pages: a failed fetch, then a page, then a newer one; an id fetched once stays as it is."""
+    folder = tempfile.mkdtemp(prefix="input-")
+    early, later, last = (dt.datetime(2014, 3, day) for day in (1, 2, 3))
+    heads = [(i, f"price of oil {i}", f"http://a.example/{i}", None, "b", None, None, 1394481300752, early) for i in (1, 2)]
+    spark.createDataFrame(heads, news.SCHEMAS["headlines"]).write.parquet(f"{folder}/headlines.parquet")
+
+    def fetched(*rows):
+        spark.createDataFrame(rows, news.SCHEMAS["page_fetches"]).write.mode("append").parquet(f"{folder}/page_fetches.parquet")
+        staged = {r["id"]: (r["status"], r["content"]) for r in news.page_fetch_stage(spark, folder).collect()}
+        months = [tuple(r) for r in news.monthly_sentiment_index(spark, folder).collect()]
+        return staged, months
+
+    url = "http://a.example/1"
+    assert fetched((10, 1, url, early, None, None)) == ({1: (None, None), 2: (None, None)}, [])
+    page = {1: (200, b"prices rise"), 2: (None, None)}
+    assert fetched((11, 1, url, later, 200, b"prices rise")) == (page, [(2014, 3, -1.0, 1)])
+    assert fetched((12, 2, url, early, 200, b"good")) == (page | {2: (200, b"good")}, [(2014, 3, 0.0, 2)])
+    assert fetched((13, 1, url, last, 404, b"good")) == ({1: (404, b"good"), 2: (200, b"good")}, [(2014, 3, 1.0, 2)])
+    assert fetched((9, 1, url, later, 500, b"older")) == ({1: (404, b"good"), 2: (200, b"good")}, [(2014, 3, 1.0, 2)])
+
+
+def test_table_rewritten_at_the_same_size_counts_as_new(spark):
+    folder = tempfile.mkdtemp(prefix="input-")
+    os.mkdir(f"{folder}/t.parquet")
+    with open(f"{folder}/t.parquet/part", "w") as f:
+        f.write("one")
+    before = input_fingerprint(spark, folder)
+    assert input_fingerprint(spark, folder) == before
+    with open(f"{folder}/t.parquet/part", "w") as f:
+        f.write("two")
+    os.utime(f"{folder}/t.parquet/part", (1, 1))
+    assert input_fingerprint(spark, folder) != before
