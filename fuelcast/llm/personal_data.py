@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from fuelcast.llm import words as w
 from fuelcast.llm.crf import Crf, train_crf, viterbi
 from fuelcast.llm.spans import Span, span_columns, span_fields, without_overlaps
-from fuelcast.llm.tables import read_table
+from fuelcast.llm.tables import read_table, sample_texts
 
 KINDS = ("email", "ip", "card", "phone")
 DOMAIN = re.compile(rb"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
@@ -143,14 +143,14 @@ def personal_spans(model: Crf, text: str | Column) -> Column:
         block, *find_personal(model, block), KINDS, lambda s: (KINDS.index(s[0]), s[1])))(text)
 
 
-def sample_texts(docs: DataFrame, rows: int = SAMPLE_ROWS) -> list[str]:
+def training_texts(docs: DataFrame, rows: int = SAMPLE_ROWS) -> list[str]:
     """The starts of at most ``rows`` texts that hold an @ or a long number, chosen by a hash; only the fit uses them."""
-    texts = docs.select(F.substring("text", 1, SAMPLE_CHARS).alias("text")).where(F.col("text").rlike(r"@|[0-9][0-9 .()-]{6}"))
-    return [r["text"] for r in texts.orderBy(F.xxhash64("text"), "text").limit(rows).collect()]
+    return sample_texts(docs.select(F.substring("text", 1, SAMPLE_CHARS).alias("text")),
+                        F.col("text").rlike(r"@|[0-9][0-9 .()-]{6}"), rows)
 
 
 def document_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """Personal data in every whole text of ``documents``; one row per row of the table."""
     docs = read_table(spark, data_dir, "documents")
-    model = train_shapes(sample_texts(docs))
+    model = train_shapes(training_texts(docs))
     return docs.select("doc_id", personal_spans(model, "text").alias("found")).select("doc_id", "found.*")

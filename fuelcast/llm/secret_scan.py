@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from fuelcast.llm import words as w
 from fuelcast.llm.spans import Span, replaced, span_columns, span_fields, without_overlaps
-from fuelcast.llm.tables import read_table
+from fuelcast.llm.tables import read_table, sample_texts
 
 KINDS = ("assign", "access", "hex")
 ASSIGN = rb"""(?:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([a-z0-9+/_.=-]+)"""
@@ -119,11 +119,10 @@ def labelled_strings(docs: DataFrame, rows: int = SAMPLE_ROWS) -> tuple[list[str
     What the rules find is random; the other words of the same texts are ordinary.
     Only the first ``SAMPLE_CHARS`` characters of each serve as sample.
     """
-    texts = (docs.select(F.substring("text", 1, SAMPLE_CHARS).alias("text"))
-             .where(F.col("text").rlike(r"(?i)(password|passwd|secret|token|api_?key)[\"']?\x20*[:=]|AKIA[A-Z0-9]{16}"))
-             .orderBy(F.xxhash64("text"), "text").limit(rows).collect())
+    assigned = F.col("text").rlike(r"(?i)(password|passwd|secret|token|api_?key)[\"']?\x20*[:=]|AKIA[A-Z0-9]{16}")
+    texts = sample_texts(docs.select(F.substring("text", 1, SAMPLE_CHARS).alias("text")), assigned, rows)
     samples, is_random = [], []
-    for text in (r["text"].encode() for r in texts):
+    for text in (t.encode() for t in texts):
         low = text.lower()
         values = [text[m.start(1):m.end()] for m in re.finditer(ASSIGN, low) if m.end() - m.start(1) >= LEAST_RANDOM]
         values += [m[0] for m in re.finditer(ACCESS, text) if len(m[0]) >= LEAST_ACCESS]

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 SCHEMAS = {
     "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
@@ -22,3 +23,18 @@ def spare_name(df: DataFrame, wanted: str) -> str:
     while wanted.lower() in taken:
         wanted += "_"
     return wanted
+
+
+def sample_texts(texts: DataFrame, wanted: Column, rows: int) -> list[str]:
+    """At most ``rows`` different texts (column text) for which ``wanted`` holds, those of the smallest hashes.
+
+    Tasks first send hashes alone, so what reaches the driver doesn't grow with the
+    number of tasks.
+    """
+    key = F.xxhash64("text")
+    last = (texts.where(wanted).select(key.alias("key")).distinct().orderBy("key").limit(rows)
+            .agg(F.max("key")).first()[0])
+    if last is None:
+        return []
+    found = texts.where(key <= last).where(wanted).groupBy(key.alias("key")).agg(F.min("text").alias("text"))
+    return [r["text"] for r in found.orderBy("key").collect()]
