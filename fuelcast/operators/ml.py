@@ -17,6 +17,7 @@ fitted on the other folds of its group.
 from __future__ import annotations
 
 import math
+import warnings
 from concurrent.futures import ThreadPoolExecutor
 
 import numpy as np
@@ -101,8 +102,8 @@ def logistic_cv(df: DataFrame, group_cols: list[str], features: list[str], label
     grouped sums; the (d+1)^2 sums per model are solved on the driver, which
     only ever holds one small row per model. A step that raises a model's
     objective is halved. A model is done when another step would lower its
-    objective by less than ``tol``; one that isn't within ``max_iter`` passes raises
-    an error. Adds column ``score``.
+    objective by less than ``tol`` or the last one no longer changed it. If some
+    aren't within ``max_iter`` passes, a warning names them. Adds column ``score``.
     """
     spark = df.sparkSession
     d = len(features) + 1
@@ -161,12 +162,12 @@ def logistic_cv(df: DataFrame, group_cols: list[str], features: list[str], label
             step = -np.linalg.solve(hess, grad)
             prev[m] = (obj, w.copy(), step)
             weights[m] = w + step
-            if -grad @ step > tol:
+            if -grad @ step > tol and abs(best_obj - obj) > 1e-14 * max(1.0, abs(obj)):
                 next_active.add(m)
         active = next_active
     train.unpersist()
     if active:
-        raise RuntimeError(f"logistic models did not converge in {max_iter} passes: {sorted(active, key=str)[:3]}")
+        warnings.warn(f"logistic models did not converge in {max_iter} passes: {sorted(active, key=str)}", stacklevel=2)
     # The best evaluated weights of each model (its last step may not have been evaluated).
     final = spark.createDataFrame(
         [(*m, *[float(v) for v in _best(prev[m], weights[m])]) for m in model_keys], schema
