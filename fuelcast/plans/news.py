@@ -16,7 +16,7 @@ from fuelcast.functions.dates import month_start, utc_date_of_millis
 from fuelcast.functions.text import clean_url, nfkd_ascii, strip_non_ascii
 from fuelcast.operators.news import keyword_filter, latest_by, lexicon_scores
 from fuelcast.session import stage_path
-from fuelcast.sources.sinks import append_stage, is_complete, saved_or_built
+from fuelcast.sources.sinks import append_stage, exists, is_complete, remove_own_folder, saved_or_built
 from fuelcast.sources.tables import SCHEMAS, read_table
 
 INDEX_COLUMNS = ["id", "title", "url", "category", "ts_ms"]
@@ -146,55 +146,48 @@ def monthly_sentiment_index(spark: SparkSession, data_dir: str) -> DataFrame:
     return saved_or_built(spark, stage_path(spark, "monthly_sentiment_index", data_dir), build)
 
 
-ID_BUCKET_SIZE = 1_000_000
+ID_BUCKETS = 64  # partitions of the headline table
 
 
 def headline_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the feed into the current headline table: the last received version per id wins.
 
-    The table lives under the checkpoint folder, partitioned by id range.
-    Each merge touches only the partitions its records fall in (see
-    ``merge_latest``); merging the same records again leaves the table unchanged.
+    The table lives under the checkpoint folder, partitioned by a hash of the id.
+    Merging the same records again leaves it unchanged (see ``merge_latest``).
     """
     table = stage_path(spark, "headline_table", data_dir, follow_input=False)
     return merge_latest(spark, table, _headlines(spark, data_dir))
 
 
-def merge_latest(spark: SparkSession, table: str, updates: DataFrame,
-                 bucket_size: int = ID_BUCKET_SIZE) -> DataFrame:
+def merge_latest(spark: SparkSession, table: str, updates: DataFrame) -> DataFrame:
     """Upsert ``updates`` into the keyed headline table at ``table``.
 
-    1. The id-range partitions the updates fall in are found (a small set).
-    2. Only those partitions of the current table are read (partition pruning),
-       unioned with the updates and reduced to the latest version per id
-       (largest received_at, then largest title).
-    3. The merged rows are staged under the checkpoint folder, then replace just
-       those partitions (dynamic partition overwrite); other partitions are untouched.
-    A crash before step 3 leaves the table as it was; re-running a batch is a no-op.
+    1. The table's rows in partitions that the updates fall in are united with the
+       updates and reduced to the latest version per id (largest received_at, then
+       largest title).
+    2. The merged rows are staged beside the table, then replace just those
+       partitions (dynamic partition overwrite), and the staged copy is removed.
+    A crash before step 2 leaves the table as it was; re-running a batch is a no-op.
     """
     columns = [c.split()[0] for c in SCHEMAS["headlines"].split(", ")]
-    bucket = F.floor(F.col("id") / F.lit(bucket_size)).cast("bigint").alias("id_bucket")
-    fresh = updates.select(*columns, bucket)
+    with_bucket = SCHEMAS["headlines"] + ", id_bucket bigint"
+    fresh = updates.select(*columns, F.pmod(F.xxhash64("id"), F.lit(ID_BUCKETS)).alias("id_bucket"))
     merged_input = fresh
-    if is_complete(spark, table):
-        touched = [r[0] for r in fresh.select("id_bucket").distinct().collect()]
-        current = spark.read.schema(SCHEMAS["headlines"] + ", id_bucket bigint").parquet(table).filter(
-            F.col("id_bucket").isin(touched)
-        )
+    if exists(spark, table):
+        # At most one row per partition.
+        touched = F.broadcast(fresh.select("id_bucket").distinct())
+        current = spark.read.schema(with_bucket).parquet(table).join(touched, "id_bucket", "left_semi")
         merged_input = current.select(*columns, "id_bucket").unionByName(fresh)
     others = [c for c in columns if c not in ("id", "received_at", "title")]
     merged = latest_by(merged_input, ["id_bucket", "id"], ["received_at", "title", *others],
                        [c for c in columns if c != "id"])
     staging = f"{table}-staging/{uuid.uuid4().hex}"
-    merged.select(*columns, "id_bucket").write.mode("overwrite").parquet(staging)
-    staged = spark.read.schema(SCHEMAS["headlines"] + ", id_bucket bigint").parquet(staging)
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        staged.repartition("id_bucket").write.mode("overwrite").partitionBy("id_bucket").parquet(table)
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
-    return spark.read.schema(SCHEMAS["headlines"] + ", id_bucket bigint").parquet(table).select(*columns)
+    merged.select(*columns, "id_bucket").write.parquet(staging)
+    staged = spark.read.schema(with_bucket).parquet(staging)
+    (staged.repartition(ID_BUCKETS, "id_bucket").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("id_bucket").parquet(table))
+    remove_own_folder(spark, staging)
+    return spark.read.schema(with_bucket).parquet(table).select(*columns)
 
 
 HEADLINE_UPSERT_SQL = """

@@ -45,12 +45,25 @@ def _fs(spark: SparkSession, path: str):
     return hpath, hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
-def is_complete(spark: SparkSession, path: str) -> bool:
-    """True if a write to ``path`` finished (its ``_SUCCESS`` marker exists)."""
-    hpath, fs = _fs(spark, f"{path.rstrip('/')}/_SUCCESS")
+def exists(spark: SparkSession, path: str) -> bool:
+    hpath, fs = _fs(spark, path)
     return bool(fs.exists(hpath))
 
 
+def is_complete(spark: SparkSession, path: str) -> bool:
+    """True if a write to ``path`` finished (its ``_SUCCESS`` marker exists).
+
+    A dynamic partition overwrite leaves no marker.
+    """
+    return exists(spark, f"{path.rstrip('/')}/_SUCCESS")
+
+
+def remove_own_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the calling job itself made in this run."""
+    hpath, fs = _fs(spark, path)
+    fs.delete(hpath, True)
+
+
 def append_stage(df: DataFrame, path: str) -> None:
     """Append ``df`` to the Parquet stage at ``path``."""
     df.write.mode("append").parquet(path)

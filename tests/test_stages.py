@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from fuelcast.plans import news, studies
-from fuelcast.session import input_fingerprint
+from fuelcast.session import input_fingerprint, stage_path
 from tests.conftest import data_root
 
 
@@ -37,7 +37,6 @@ def test_fetch_stage_resumes_without_refetching(spark):
     assert again.count() == len(full)
     # Simulate a run stopped half way: a new input folder whose stage holds only some ids.
     partial = _copy_input(["headlines", "page_fetches"])
-    from fuelcast.session import stage_path
     path = stage_path(spark, "page_fetch_stage", partial, follow_input=False)
     ids = sorted(full)[: len(full) // 2]
     news.page_fetch_stage(spark, folder).filter(F.col("id").isin(ids)).write.parquet(path)
@@ -53,18 +52,22 @@ def test_sentiment_table_fails_on_empty_overlap(spark):
 
 
 def test_upsert_merges_only_touched_partitions(spark):
-    import os
     folder = _copy_input(["headlines"])
-    from fuelcast.session import stage_path
     heads = spark.read.parquet(f"{folder}/headlines.parquet")
     table = stage_path(spark, "upsert_parts", folder, follow_input=False)
-    news.merge_latest(spark, table, heads.filter(F.col("id") < 300), bucket_size=100)
-    untouched = sorted(os.listdir(f"{table}/id_bucket=0"))
-    merged = news.merge_latest(spark, table, heads.filter(F.col("id") >= 200), bucket_size=100)
-    assert sorted(os.listdir(f"{table}/id_bucket=0")) == untouched
-    whole = {tuple(r) for r in news.merge_latest(spark, stage_path(spark, "upsert_whole", folder, follow_input=False),
-                                                 heads, bucket_size=100).collect()}
-    assert {tuple(r) for r in merged.collect()} == whole
+
+    def files():
+        return {d: sorted(os.listdir(f"{table}/{d}")) for d in os.listdir(table) if d.startswith("id_bucket=")}
+
+    one = heads.filter("id is not null").first().id
+    news.merge_latest(spark, table, heads.filter(F.col("id") != one))
+    before = files()
+    merged = news.merge_latest(spark, table, heads.filter(F.col("id") == one))
+    after = files()
+    assert len(before) > 8 and sum(before.get(d) != names for d, names in after.items()) == 1
+    assert not os.listdir(f"{table}-staging")
+    whole = news.merge_latest(spark, stage_path(spark, "upsert_whole", folder, follow_input=False), heads)
+    assert {tuple(r) for r in merged.collect()} == {tuple(r) for r in whole.collect()}
 
 
 def test_fetch_stage_takes_in_later_fetches(spark):
