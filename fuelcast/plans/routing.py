@@ -10,23 +10,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fuelcast.operators.graph import (
-    RoundStore, fewest_hop_routes, least_cost_routes, neighbourhoods, strided_hop_distances,
-    weighted_neighbourhoods,
-)
+from fuelcast.operators.graph import RoundStore, fewest_hop_routes, least_cost_routes
+from fuelcast.operators.grid_search import greedy_walk, grid_costs
 from fuelcast.session import stage_path
 from fuelcast.sources import grid_maps as grids
 from fuelcast.sources.graph_files import edge_table, rejected_edge_lines, route_requests
-from fuelcast.sources.sinks import is_complete, write_stage
+from fuelcast.sources.sinks import saved_or_built, write_stage
 from fuelcast.sources.tables import read_table
 
 WAYPOINT_STOP_CAP = 13
 
-# Grid searches advance this many levels per round over saved R-hop neighbourhoods.
-GRID_STRIDE = 4
-# The guided search prunes with its lower bound on every this-many rounds.
-BOUND_EVERY = 4
-
 
 # ------------------------------------------------------------- edge lists
 
@@ -217,109 +210,41 @@ def nearest_targets(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-# Cells whose distances to every open cell are kept in the shared distance stage.
-DISTANCE_SOURCE_KINDS = ["start", "target", "entity", "bonus"]
-
-
-def grid_neighbourhoods(spark: SparkSession, data_dir: str, stride: int = GRID_STRIDE) -> DataFrame:
-    """Each open cell's cells within ``stride`` moves, saved once per input folder and reused."""
-    path = stage_path(spark, f"grid_neighbourhoods_{stride}", data_dir)
-    schema = "graph_id bigint, center struct<x:int,y:int>, node struct<x:int,y:int>, hops int"
-    if is_complete(spark, path):
-        return spark.read.schema(schema).parquet(path)
-    edges = node_edges(grids.grid_edges(_cells(spark, data_dir)))
-    return write_stage(neighbourhoods(edges, stride).select("graph_id", "center", "node",
-                                                            F.col("hops").cast("int").alias("hops")), path)
+def landmark_distances(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fewest moves from every start, entity and bonus cell to every open cell it reaches, saved for reuse."""
+    def build():
+        found = grid_costs(_cells(spark, data_dir), F.col("kind").isin("start", "entity", "bonus"), F.lit(True))
+        return found.select("graph_id", "sx", "sy", "x", "y", F.col("cost").cast("int").alias("hops"))
 
-
-def grid_hops(spark: SparkSession, data_dir: str, sources: DataFrame) -> DataFrame:
-    """Fewest moves from each source (graph_id, source, node) to every open cell it reaches."""
-    return strided_hop_distances(grid_neighbourhoods(spark, data_dir), sources, GRID_STRIDE)
-
-
-def distance_stage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fewest moves from every start, target, entity and bonus cell to every open cell it reaches.
-
-    Computed once per input folder by one multi-source search over all grids
-    (several levels per round) and saved; later jobs (landmark distances,
-    tours) read the saved table instead of searching again.
-    """
-    path = stage_path(spark, "grid_stop_distances", data_dir)
-    schema = "graph_id bigint, sx int, sy int, skind string, x int, y int, hops int"
-    if is_complete(spark, path):
-        return spark.read.schema(schema).parquet(path)
-    cells = _cells(spark, data_dir)
-    sources = cells.filter(F.col("kind").isin(*DISTANCE_SOURCE_KINDS) & ~F.col("blocked")).select(
-        "graph_id", _node().alias("source"), _node().alias("node"), F.col("kind").alias("skind")
-    )
-    d = grid_hops(spark, data_dir, sources.drop("skind"))
-    table = d.join(sources.select("graph_id", "source", "skind"), ["graph_id", "source"]).select(
-        "graph_id", F.col("source.x").alias("sx"), F.col("source.y").alias("sy"), "skind",
-        F.col("node.x").alias("x"), F.col("node.y").alias("y"), F.col("hops").cast("int").alias("hops"),
-    )
-    return write_stage(table, path)
+    return saved_or_built(spark, stage_path(spark, "grid_landmark_distances", data_dir), build)
 
 
 def grid_distances(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fewest moves from each grid's start, entity and bonus cells to every reachable open cell.
 
-    Read from the saved distance stage, which other routing and tracking jobs reuse.
+    Read from the saved distance table, which tracking jobs reuse.
     """
-    return distance_stage(spark, data_dir).filter(F.col("skind").isin("start", "entity", "bonus")).select(
-        "graph_id", "sx", "sy", "x", "y", "hops"
-    )
-
-
-def _manhattan_to_targets(cells: DataFrame) -> DataFrame:
-    """Per open cell, the smallest Manhattan distance to any target of its grid."""
-    targets = _target_cells(cells).groupBy("graph_id").agg(F.collect_list(F.struct("x", "y")).alias("_t"))
-    open_cells = cells.filter(~F.col("blocked")).select("graph_id", "x", "y")
-    h = F.aggregate(
-        "_t", F.lit(None).cast("int"),
-        lambda acc, t: F.least(acc, F.abs(F.col("x") - t["x"]) + F.abs(F.col("y") - t["y"])),
-    )
-    return open_cells.join(targets, "graph_id").select("graph_id", _node().alias("node"), h.cast("double").alias("h"))
+    return landmark_distances(spark, data_dir)
 
 
 def guided_routes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Least east-expensive cost from each grid's start to every target cell.
+    """Least east-expensive cost from each grid's start to every target cell; null where none leads.
 
-    Costs are 2^x of the destination (at least 1 per move), so the Manhattan
-    distance to the nearest target is a lower bound: once every target of a
-    grid has a route, labels whose cost plus that bound exceeds the dearest
-    target's cost are dropped. The result equals the unguided search.
+    A move costs 2^x of the cell it enters, so sums are exact.
     """
     cells = _cells(spark, data_dir)
-    edges = weighted_neighbourhoods(node_edges(grids.grid_edges(cells), "cost_east"), GRID_STRIDE)
-    starts = grids.start_cells(cells)
-    targets = _target_cells(cells).select("graph_id", _node().alias("node"))
-    n_targets = targets.groupBy("graph_id").agg(F.count(F.lit(1)).alias("_k"))
-    h = _manhattan_to_targets(cells)
-    calls = [0]
-
-    def bound(cand, best):
-        # Pruning never changes the answer, only the work; its joins are paid
-        # every BOUND_EVERY rounds, which is where it earns more than it costs.
-        calls[0] += 1
-        if calls[0] % BOUND_EVERY:
-            return cand
-        reached = best.join(targets, ["graph_id", "node"]).groupBy("graph_id").agg(
-            F.count(F.lit(1)).alias("_r"), F.max("cost").alias("_u")
-        ).join(n_targets, "graph_id").filter(F.col("_r") == F.col("_k")).select("graph_id", "_u")
-        return cand.join(h, ["graph_id", "node"], "left").join(reached, "graph_id", "left").filter(
-            F.col("_u").isNull() | (F.col("cost") + F.coalesce(F.col("h"), F.lit(0.0)) <= F.col("_u"))
-        ).drop("h", "_u")
-
-    best = least_cost_routes(
-        edges, starts.select("graph_id", _node().alias("source"), _node().alias("node")), with_routes=False,
-        bound=bound,
-    )
-    return targets.join(best.select("graph_id", "node", "cost"), ["graph_id", "node"], "left").select(
-        "graph_id", F.col("node.x").alias("x"), F.col("node.y").alias("y"),
-        F.col("cost").isNotNull().alias("reachable"), "cost",
+    found = grid_costs(_with_start(cells), F.col("is_start"), F.col("kind") == "target", F.pow(F.lit(2.0), F.col("x")))
+    return _target_cells(cells).join(found.select("graph_id", "x", "y", "cost"), ["graph_id", "x", "y"], "left").select(
+        "graph_id", "x", "y", F.col("cost").isNotNull().alias("reachable"), "cost",
     )
 
 
+def _with_start(cells: DataFrame) -> DataFrame:
+    """``cells`` with ``is_start``, true for the start cell of each grid."""
+    starts = grids.start_cells(cells).withColumn("is_start", F.lit(True))
+    return cells.join(starts, ["graph_id", "x", "y"], "left").withColumn("is_start", F.coalesce("is_start", F.lit(False)))
+
+
 _MOVE_OFFSETS = {"North": (0, 1), "South": (0, -1), "East": (1, 0), "West": (-1, 0), "Stop": (0, 0)}
 
 
@@ -432,60 +357,34 @@ FROM route_logs GROUP BY agent
 """
 
 
-def _stop_distances(spark, data_dir):
-    """Start and target cells of each grid, and fewest moves from each of them to each target."""
-    cells = _cells(spark, data_dir)
-    starts = grids.start_cells(cells)
-    targets = _target_cells(cells)
-    stage = distance_stage(spark, data_dir)
-    to_targets = stage.join(targets, ["graph_id", "x", "y"], "left_semi")
-    from_starts = to_targets.join(starts.select("graph_id", F.col("x").alias("sx"), F.col("y").alias("sy")),
-                                  ["graph_id", "sx", "sy"], "left_semi")
-    d = to_targets.filter(F.col("skind") == "target").unionByName(from_starts).select(
-        "graph_id", _node("sx", "sy").alias("source"), _node().alias("node"), "hops"
-    ).distinct()
-    return cells, starts, targets, d
+def stop_distances(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fewest moves from each grid's start cell and targets to its targets, saved for the tours."""
+    def build():
+        cells = _with_start(_cells(spark, data_dir))
+        is_target = F.col("kind") == "target"
+        found = grid_costs(cells, F.col("is_start") | is_target, is_target)
+        starts = cells.filter("is_start").select("graph_id", F.col("x").alias("sx"), F.col("y").alias("sy"),
+                                                 F.lit(True).alias("from_start"))
+        return found.join(starts, ["graph_id", "sx", "sy"], "left").select(
+            "graph_id", "sx", "sy", "x", "y", F.col("cost").cast("int").alias("hops"),
+            F.coalesce("from_start", F.lit(False)).alias("from_start"))
+
+    return saved_or_built(spark, stage_path(spark, "grid_stop_distances", data_dir), build)
 
 
 def greedy_tours(spark: SparkSession, data_dir: str) -> DataFrame:
     """From each grid's start, keep walking to the nearest unvisited target (ties: smallest (y, x)).
 
-    One round per visited target, for all grids at once; each grid's state row
-    carries the targets it has visited, so a round is a single join with the
-    stop-distance table. No cap on targets.
+    Each grid's walk is one grouped step over the saved distances between its targets. No cap on targets.
     """
-    cells, starts, targets, d = _stop_distances(spark, data_dir)
-    store = RoundStore(spark, "greedy")
-    d, _ = store.save_counted(d.select("graph_id", F.col("source").alias("node"), F.col("node").alias("_next"),
-                                       F.col("hops").alias("_hops")))
-    state, n = store.save_counted(starts.select(
-        "graph_id", _node().alias("node"), F.lit(0).alias("cost"), F.array().cast("array<string>").alias("visits"),
-        F.array().cast("array<struct<x:int,y:int>>").alias("seen"),
-    ))
-    finished = []
-    while n:
-        cand = state.join(d, ["graph_id", "node"]).filter(~F.array_contains("seen", F.col("_next"))).select(
-            "graph_id", F.col("_next").alias("next"), F.col("_hops").alias("hops")
-        )
-        choice = cand.groupBy("graph_id").agg(
-            F.min(F.struct("hops", F.col("next.y").alias("y"), F.col("next.x").alias("x"))).alias("_c")
-        )
-        moved = store.save_lazy(state.join(choice, "graph_id", "left"))
-        n = moved.filter(F.col("_c").isNotNull()).count()
-        finished.append(moved.filter(F.col("_c").isNull()).select("graph_id", "cost", "visits"))
-        nxt = F.struct(F.col("_c.x").alias("x"), F.col("_c.y").alias("y"))
-        state = moved.filter(F.col("_c").isNotNull()).select(
-            "graph_id", nxt.alias("node"), (F.col("cost") + F.col("_c.hops")).alias("cost"),
-            F.array_append("visits", F.format_string("%d,%d", F.col("_c.x"), F.col("_c.y"))).alias("visits"),
-            F.array_append("seen", nxt).alias("seen"),
-        )
-    done = state.select("graph_id", "cost", "visits")  # empty: every grid has finished
-    for f in finished:
-        done = done.unionByName(f)
-    n_targets = targets.groupBy("graph_id").agg(F.count(F.lit(1)).alias("_k"))
-    return done.join(n_targets, "graph_id", "left").select(
-        "graph_id", F.col("cost").cast("int").alias("cost"), "visits",
-        (F.coalesce(F.col("_k"), F.lit(0)) - F.size("visits")).cast("int").alias("n_unreached"),
+    cells = _cells(spark, data_dir)
+    walks = stop_distances(spark, data_dir).groupBy("graph_id").applyInPandas(
+        greedy_walk, "graph_id bigint, cost int, visits array<string>")
+    n_targets = _target_cells(cells).groupBy("graph_id").agg(F.count(F.lit(1)).alias("_k"))
+    visits = F.coalesce("visits", F.array().cast("array<string>"))
+    return grids.start_cells(cells).join(walks, "graph_id", "left").join(n_targets, "graph_id", "left").select(
+        "graph_id", F.coalesce("cost", F.lit(0)).alias("cost"), visits.alias("visits"),
+        (F.coalesce(F.col("_k"), F.lit(0)) - F.size(visits)).cast("int").alias("n_unreached"),
     )
 
 
@@ -497,7 +396,9 @@ def waypoint_tours(spark: SparkSession, data_dir: str, cap: int = WAYPOINT_STOP_
     null cost (the state space doubles per stop); a grid with an unreachable
     stop has a null cost.
     """
-    cells, starts, targets, d = _stop_distances(spark, data_dir)
+    cells = _cells(spark, data_dir)
+    starts, targets = grids.start_cells(cells), _target_cells(cells)
+    d = stop_distances(spark, data_dir).select("graph_id", _node("sx", "sy").alias("source"), _node().alias("node"), "hops")
     store = RoundStore(spark, "waypoints")
     w = Window.partitionBy("graph_id").orderBy("y", "x")
     stops = targets.withColumn("idx", (F.row_number().over(w) - 1).cast("int"))

@@ -12,8 +12,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fuelcast.operators import tracking as trk
+from fuelcast.operators.grid_search import grid_costs
 from fuelcast.plans import routing as routing_sql
-from fuelcast.plans.routing import _cells, _node, grid_hops
+from fuelcast.plans.routing import _cells, landmark_distances
 from fuelcast.session import stage_path
 from fuelcast.sources import grid_maps as grids
 from fuelcast.sources.sinks import saved_or_built
@@ -328,7 +329,7 @@ def chase_moves(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per grid: the likely entity position nearest the pursuer and the pursuer's best first move.
 
     The pursuer stands at the sensor cell of the grid's latest reading. One
-    breadth-first search from the pursuer and its neighbours gives both the
+    search from the pursuer and its neighbours gives both the
     distance to each candidate cell and each move's distance to the target.
     """
     cells = _cells(spark, data_dir)
@@ -340,13 +341,11 @@ def chase_moves(spark: SparkSession, data_dir: str) -> DataFrame:
     first_moves = edges.join(pursuer, (edges["graph_id"] == pursuer["graph_id"]) & (edges["src_x"] == pursuer["px"])
                              & (edges["src_y"] == pursuer["py"])).select(
         edges["graph_id"], "action", "ord", "dst_x", "dst_y")
-    sources = pursuer.select("graph_id", _node("px", "py").alias("source"), _node("px", "py").alias("node")).unionByName(
-        first_moves.select("graph_id", _node("dst_x", "dst_y").alias("source"), _node("dst_x", "dst_y").alias("node"))
-    ).distinct()
-    d = grid_hops(spark, data_dir, sources).select(
-        "graph_id", F.col("source.x").alias("sx"), F.col("source.y").alias("sy"),
-        F.col("node.x").alias("x"), F.col("node.y").alias("y"), "hops",
-    )
+    sources = pursuer.select("graph_id", F.col("px").alias("x"), F.col("py").alias("y")).unionByName(
+        first_moves.select("graph_id", F.col("dst_x").alias("x"), F.col("dst_y").alias("y"))
+    ).distinct().withColumn("is_source", F.lit(True))
+    d = grid_costs(cells.join(sources, ["graph_id", "x", "y"], "left"), F.col("is_source"), F.lit(True)).select(
+        "graph_id", "sx", "sy", "x", "y", F.col("cost").cast("int").alias("hops"))
     tops = top_states(spark, data_dir, 1).select("entity_id", "graph_id", "x", "y")
     from_pursuer = d.join(pursuer, (d["graph_id"] == pursuer["graph_id"]) & (d["sx"] == pursuer["px"])
                           & (d["sy"] == pursuer["py"])).select(d["graph_id"], "x", "y", "hops")
@@ -417,8 +416,6 @@ def offgrid_distances(spark: SparkSession, data_dir: str) -> DataFrame:
     point to it. Blocked or unreachable neighbouring cells are skipped; a point
     with none left gets a null distance.
     """
-    from fuelcast.plans.routing import distance_stage
-
     b = _final_beliefs(spark, data_dir).filter(F.col("p") > 0)
     means = b.groupBy(*BELIEF_KEYS).agg(
         (F.sum(F.col("p") * F.col("x")) / F.sum("p")).alias("px"),
@@ -433,7 +430,7 @@ def offgrid_distances(spark: SparkSession, data_dir: str) -> DataFrame:
             F.struct(F.ceil("px").cast("int").alias("cx"), F.ceil("py").cast("int").alias("cy")),
         ))).alias("_c"),
     ).select(*BELIEF_KEYS, "px", "py", "_c.cx", "_c.cy")
-    landmarks = distance_stage(spark, data_dir).filter(F.col("skind").isin("start", "entity", "bonus"))
+    landmarks = landmark_distances(spark, data_dir)
     table = landmarks.select("graph_id", "sx", "sy", F.col("x").alias("cx"), F.col("y").alias("cy"), "hops")
     sources = landmarks.select("graph_id", "sx", "sy").distinct()
     offset = F.abs(F.col("px") - F.col("cx")) + F.abs(F.col("py") - F.col("cy"))

@@ -134,6 +134,19 @@ def test_route_replay_small(spark, tmp_path):
     assert outcomes == {"a": (2, 1, 1.0), "b": (4, 2, 2 / 3)}
 
 
+def test_greedy_tours_small(spark, tmp_path):
+    # Made-up maps: a tie between two targets with one walled in, a map without targets, one without a start.
+    maps = [(1, "%%%%%%%%\n%  .%.%%\n%.P  %%%\n%%%%%%%%"), (2, "%%%%\n%P %\n%%%%"), (3, "%%%%\n%. %\n%%%%")]
+    spark.createDataFrame(maps, "graph_id long, layout string").write.parquet(str(tmp_path / "grid_maps.parquet"))
+    got = {r.graph_id: (r.cost, r.visits, r.n_unreached) for r in routing.greedy_tours(spark, str(tmp_path)).collect()}
+    assert got == {1: (4, ["1,1", "3,2"], 1), 2: (0, [], 0)}
+    routes = {(r.graph_id, r.x, r.y): r.cost for r in routing.guided_routes(spark, str(tmp_path)).collect()}
+    assert routes == {(1, 1, 1): 2.0, (1, 3, 2): 12.0, (1, 5, 2): None, (3, 1, 1): None}
+    other = str(tmp_path / "no_start")
+    spark.createDataFrame(maps[2:], "graph_id long, layout string").write.parquet(f"{other}/grid_maps.parquet")
+    assert routing.greedy_tours(spark, other).count() == 0
+
+
 def _dijkstra(open_cells, start):
     import heapq
     best = {start: 0.0}
