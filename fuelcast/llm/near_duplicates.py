@@ -9,10 +9,14 @@
    which link members whose nearest relative is not the first hub.
 3. A pair is linked only if the full shingle sets are similar enough.
 4. Linked classes are joined by union-find.
+5. Classes that still share a band with another component may be similar to a member
+   that was no hub, as pages of one template are. They are joined on their rarest
+   shingles: two sets can only be similar enough if the first shingle they share, rarest
+   first, comes early in both. Pairs that pass this bound are compared in full, a few hubs
+   of each shingle first, then ever more, without pairs that have been linked meanwhile.
 
-Work per group grows with its size, not with the size's square. A link is missed
-if no band is shared (4 in 10 million at a similarity of 0.85, 5 in 100,000 at
-0.8), or if a text is similar to members of its family but to none of the hubs.
+So two similar texts that share a band always end in one group. A link is missed only if
+no band is shared (4 in 10 million at a similarity of 0.85, 5 in 100,000 at 0.8).
 """
 
 from __future__ import annotations
@@ -32,6 +36,9 @@ from fuelcast.session import checkpoint_root
 
 BAND_WIDTH = 5
 HUB_SHARE = 2000  # members of one hub that a task compares
+COUNTERS = 1 << 18  # shingles are counted by hash in so many counters, to order them by rarity
+FIRST_HUBS = 16  # hubs of a shared rare shingle in the first pass; each pass has so many times more
+BROADCAST_CLASSES = 200_000
 
 
 def sketch_block(block: w.Block, length: int) -> dict:
@@ -110,6 +117,109 @@ def compare_with_hubs(length: int, percent: int):
     return compare
 
 
+def similar_pairs(pairs: DataFrame, texts: DataFrame, classes: DataFrame, length: int, percent: int) -> DataFrame:
+    """The rows of ``pairs`` (set_id, hub) whose full sets are similar enough, as links (a, b)."""
+    parts = F.ceil(F.col("members") / HUB_SHARE).cast("int")
+    hubs = pairs.groupBy("hub").agg(F.count("*").alias("members")).select("hub", parts.alias("parts"))
+    tasks = pairs.join(hubs, "hub").select(
+        "set_id", "hub", F.pmod(F.xxhash64("set_id"), "parts").cast("int").alias("part"), F.lit(1).alias("place"))
+    tasks = tasks.union(hubs.select(
+        F.col("hub").alias("set_id"), "hub", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)), F.lit(0)))
+    found = texts.join(
+        tasks.join(classes.select("set_id", "row_id"), "set_id"), "row_id").dropDuplicates(["row_id", "set_id", "hub", "part"])
+    return (found.repartition("hub", "part").sortWithinPartitions("hub", "part", "place")
+            .select("hub", "part", "set_id", "text")
+            .mapInArrow(compare_with_hubs(length, percent), "a binary, b binary"))
+
+
+def with_roots(classes: DataFrame, roots: DataFrame) -> DataFrame:
+    """``classes`` with the root of each one's component, which is itself if it has no link."""
+    return (classes.join(roots.withColumnRenamed("node", "set_id"), "set_id", "left")
+            .withColumn("root", F.coalesce("root", "set_id")))
+
+
+def count_shingles(length: int):
+    """Count the shingles of all texts in ``COUNTERS`` counters."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(COUNTERS, np.int64)
+        for batch in batches:
+            for block in w.blocks(batch["text"]):
+                total += np.bincount((shingles(block, length).hashes % np.uint64(COUNTERS)).astype(np.int64), minlength=COUNTERS)
+        used = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], ["counter", "n"])
+
+    return count
+
+
+def rare_shingles(length: int, percent: int, counts: np.ndarray):
+    """The rarest shingles of each set, with their places in its order from rare to common.
+
+    A similar set shares ``percent`` of this one at least, so the first shared shingle is among them.
+    """
+
+    def rarest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            at = 0
+            for block in w.blocks(batch["text"]):
+                sets = shingles(block, length)
+                order = np.lexsort((sets.hashes, counts[(sets.hashes % np.uint64(COUNTERS)).astype(np.int64)], sets.row))
+                size = np.bincount(sets.row, minlength=block.rows)
+                place = np.arange(len(order)) - (np.cumsum(size) - size)[sets.row]
+                early = 100 * (size[sets.row] - place) >= percent * size[sets.row]
+                yield pa.RecordBatch.from_arrays(
+                    [batch["set_id"].take(pa.array(at + sets.row[early])), pa.array(size[sets.row[early]]),
+                     pa.array(place[early]), pa.array(sets.hashes[order][early].view(np.int64))],
+                    ["set_id", "size", "place", "shingle"])
+                at += block.rows
+
+    return rarest
+
+
+def join_components(roots: DataFrame, rows: DataFrame, classes: DataFrame, length: int, percent: int) -> DataFrame:
+    """``roots`` after linking all similar classes that share a band but are in different components."""
+    banded = with_roots(classes.select("set_id", "row_id", "bands"), roots).select("set_id", "row_id", "root", F.explode("bands").alias("band"))
+    mixed = banded.groupBy("band").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low != high")
+    apart = banded.join(mixed, "band").select("set_id", "row_id").distinct().checkpoint()
+    count = apart.count()
+    if not count:
+        return roots
+    side = F.broadcast(apart) if count <= BROADCAST_CLASSES else apart
+    texts = rows.join(side, "row_id").select("set_id", "row_id", "text").dropDuplicates(["set_id"]).checkpoint()
+    counts = np.zeros(COUNTERS, np.int64)
+    for counter, n in texts.select("text").mapInArrow(count_shingles(length), "counter bigint, n bigint").groupBy("counter").agg(
+            F.sum("n")).toPandas().to_numpy():
+        counts[counter] = n
+    rare = texts.select("set_id", "text").mapInArrow(
+        rare_shingles(length, percent, counts), "set_id binary, size bigint, place bigint, shingle bigint")
+    # Only shingles of two sets or more can link anything.
+    members = rare.groupBy("shingle").agg(F.count("*").alias("members"), F.min("size").alias("least")).where("members > 1")
+    # The first shared shingle bounds what two sets share: no more than what follows it in either.
+    def enough(common: Column, sizes: Column) -> Column:
+        return common * (100 + percent) >= percent * sizes
+
+    draw = F.pmod(F.xxhash64("set_id"), F.lit(1 << 30))
+    rare = (rare.join(members, "shingle").where(enough(F.col("size") - F.col("place"), F.col("size") + F.col("least")))
+            .select("shingle", "set_id", "size", (F.col("size") - F.col("place")).alias("rest"), "members",
+                    draw.alias("draw"), F.floor(draw * F.col("members") / (1 << 30)).alias("turn")).checkpoint())
+    done, limit = 0, FIRST_HUBS
+    while True:
+        now = with_roots(rare.where(F.col("members") > done), roots)
+        mixed = now.groupBy("shingle").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low != high")
+        now = now.where(F.col("turn") >= done).join(mixed.select("shingle"), "shingle").checkpoint()
+        if now.isEmpty():
+            return roots
+        a, b = now.where(F.col("turn") < limit).alias("a"), now.alias("b")
+        pairs = a.join(b, (F.col("a.shingle") == F.col("b.shingle")) & (F.col("a.root") != F.col("b.root"))
+                       & (F.struct("a.draw", "a.set_id") < F.struct("b.draw", "b.set_id"))
+                       & enough(F.least("a.rest", "b.rest"), F.col("a.size") + F.col("b.size")))
+        pairs = pairs.select(F.col("b.set_id").alias("set_id"), F.col("a.set_id").alias("hub")).distinct().checkpoint()
+        links = similar_pairs(pairs, texts.select("row_id", "text"), classes, length, percent).checkpoint()
+        if not links.isEmpty():
+            roots = components(links.union(roots.select("node", "root")))
+        done, limit = limit, limit * FIRST_HUBS
+
+
 def near_duplicates(docs: DataFrame, length: int = 5, percent: int = 80) -> DataFrame:
     """Group rows of ``docs`` (doc_id, text) whose shingle sets have a Jaccard similarity of ``percent``.
 
@@ -130,21 +240,10 @@ def near_duplicates(docs: DataFrame, length: int = 5, percent: int = 80) -> Data
 
     pairs = hub_pairs(classes).where(100 * F.least("n_shingles", "hub_size") >= percent * F.greatest("n_shingles", "hub_size"))
     pairs = pairs.select("set_id", "hub").checkpoint()
-    parts = F.ceil(F.col("members") / HUB_SHARE).cast("int")
-    hubs = pairs.groupBy("hub").agg(F.count("*").alias("members")).select("hub", parts.alias("parts"))
-    tasks = pairs.join(hubs, "hub").select(
-        "set_id", "hub", F.pmod(F.xxhash64("set_id"), "parts").cast("int").alias("part"), F.lit(1).alias("place"))
-    tasks = tasks.union(hubs.select(
-        F.col("hub").alias("set_id"), "hub", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)), F.lit(0)))
-    texts = rows.select("row_id", "text").join(
-        tasks.join(classes.select("set_id", "row_id"), "set_id"), "row_id").dropDuplicates(["row_id", "set_id", "hub", "part"])
-    links = (texts.repartition("hub", "part").sortWithinPartitions("hub", "part", "place")
-             .select("hub", "part", "set_id", "text")
-             .mapInArrow(compare_with_hubs(length, percent), "a binary, b binary"))
-    roots = components(links)
+    roots = components(similar_pairs(pairs, rows.select("row_id", "text"), classes, length, percent))
+    roots = join_components(roots, rows, classes, length, percent)
 
-    named = (classes.select("set_id", "least_id", "row_id").join(roots.withColumnRenamed("node", "set_id"), "set_id", "left")
-             .withColumn("root", F.coalesce("root", "set_id")))
+    named = with_roots(classes.select("set_id", "least_id", "row_id"), roots)
     groups = named.groupBy("root").agg(F.min("least_id").alias("component_id"), F.min("row_id").alias("least_row"))
     named = named.select("set_id", "root").join(groups, "root").drop("root")
     out = sketches.drop("bands").join(named, "set_id", "left")
