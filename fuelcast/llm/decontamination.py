@@ -3,8 +3,8 @@
 A seed mask picks some of the words in a short window and skips the others, so a
 changed word at a skipped place doesn't hide a match. Documents and benchmark
 items are hashed under the same masks at every position and joined on the hash.
-Around each hit, a window of 20 words is then compared word by word: it counts as
-an overlap if at least four fifths of the words agree.
+Around each hit, every window of 20 words that holds the seed is then compared word by
+word: the best counts as an overlap if at least four fifths of its words agree.
 
 Benchmarks are small beside a corpus. They are sent to the executors in parts of
 at most ``PART_WORDS`` words; a larger benchmark takes more passes, never a larger
@@ -68,23 +68,30 @@ def overlaps(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     hits = functools.reduce(DataFrame.union, found)
 
     length = F.least(F.size("item"), F.lit(WINDOW))
-    first = F.greatest(F.lit(0), F.least(F.col("item_at") - (WINDOW - SPAN) // 2, F.size("item") - length))
-    shift = F.col("at") - F.col("item_at")
-    hits = hits.select("doc_id", "row_id", "item_id", "doc", "item", length.alias("length"),
-                       first.alias("first"), shift.alias("shift"))
-    matched = F.aggregate(
-        F.sequence(F.col("first"), F.col("first") + F.col("length") - 1), F.lit(0),
-        lambda total, k: total + F.coalesce((F.get("item", k) == F.get("doc", k + F.col("shift"))).cast("int"), F.lit(0)))
-    return (hits.select("doc_id", "row_id", "item_id", "length", F.greatest(F.lit(0), F.col("first") + F.col("shift")).alias("start"),
-                        matched.alias("matched"))
-            .where(F.col("matched") >= AGREE * F.col("length"))
-            .groupBy("doc_id", "row_id", "item_id").agg(F.max("matched").alias("matched"), F.min("start").alias("start")))
+    lowest = F.greatest(F.lit(0), F.col("item_at") + SPAN - length)
+    highest = F.least(F.col("item_at"), F.size("item") - length)
+    hits = hits.select("doc_id", "row_id", "item_id", "doc", "item", length.alias("length"), lowest.alias("lowest"),
+                       highest.alias("highest"), (F.col("at") - F.col("item_at")).alias("shift"))
+
+    def matched(first: Column) -> Column:
+        return F.aggregate(
+            F.sequence(first, first + F.col("length") - 1), F.lit(0),
+            lambda total, k: total + F.coalesce((F.get("item", k) == F.get("doc", k + F.col("shift"))).cast("int"), F.lit(0)))
+
+    best = F.array_max(F.transform(F.sequence("lowest", "highest"), lambda first: F.struct(
+        matched(first).alias("matched"), (-F.greatest(F.lit(0), first + F.col("shift"))).alias("before"))))
+    return (hits.select("doc_id", "row_id", "item_id", "length", best.alias("best"))
+            .where(F.col("best.matched") >= AGREE * F.col("length"))
+            .groupBy("doc_id", "row_id", "item_id").agg(F.max("best").alias("best"))
+            .select("doc_id", "row_id", "item_id", "best.matched", (-F.col("best.before")).alias("start")))
 
 
 def benchmark_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every passage of ``benchmark`` found in ``documents``, as (doc_id, item_id) pairs with the match's size and place."""
     found = overlaps(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
-    return found.groupBy("doc_id", "item_id").agg(F.max("matched").alias("matched"), F.min("start").alias("start"))
+    best = F.max(F.struct("matched", (-F.col("start")).alias("before"))).alias("best")
+    return found.groupBy("doc_id", "item_id").agg(best).select(
+        "doc_id", "item_id", "best.matched", (-F.col("best.before")).alias("start"))
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
