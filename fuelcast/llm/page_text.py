@@ -35,10 +35,20 @@ CONTAINERS = frozenset("body div main article section aside nav header footer fo
 INLINE = frozenset("a abbr b bdi bdo cite code data dfn em font i img ins kbd label mark q s samp small span strong "
                    "sub sup time tt u var wbr br del".split())
 LEFT_OUT = frozenset("nav footer aside form".split())
-# Words in class names and ids that mark menus, adverts, notices and reader comments.
-SIDE_NAMES = re.compile(
-    r"(?:^|[-_\s])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|notice|popup|modal|newsletter|subscribe|"
-    r"comments?|disqus|sidebar|menu|nav|navbar|navigation|breadcrumbs?|footer|share|social|related)(?:$|[-_\s])", re.I)
+# Class names and ids made of these words name menus, adverts, notices and reader comments.
+SIDE_WORD = re.compile(
+    r"ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|notice|popup|modal|newsletter|subscribe|"
+    r"comments?|disqus|sidebar|menu|nav|navbar|navigation|breadcrumbs?|footer|share|social|related", re.I)
+# Words that may stand beside them: "site-footer" is a footer, but "has-sidebar" is no sidebar.
+PLACE_WORD = re.compile(
+    r"left|right|top|bottom|site|page|main|primary|secondary|list|box|wrap|wrapper|container|widget|area|section|bar|"
+    r"body|links?|posts|articles|stories|buttons?|icons?|slot|unit|text|\d*", re.I)
+
+
+def names_side_matter(names: str) -> bool:
+    """Whether one of the class names and ids names side matter as a whole."""
+    return any(any(SIDE_WORD.fullmatch(x) for x in parts) and all(SIDE_WORD.fullmatch(x) or PLACE_WORD.fullmatch(x) for x in parts)
+               for parts in (re.split("[-_]", name) for name in names.split()))
 
 
 class Block(NamedTuple):
@@ -59,7 +69,7 @@ class Page(NamedTuple):
 
 def read_page(source: str) -> Page:
     """Split a page into blocks, without menus, footers, side matter, forms, scripts and comments."""
-    parents, paths, tags, hidden = [-1], [""], [""], [False]
+    parents, paths, tags, hidden, side = [-1], [""], [""], [False], [False]
     blocks: list[Block] = []
     parts: list[str] = []
     current, at, title = 0, 0, False
@@ -90,25 +100,41 @@ def read_page(source: str) -> Page:
             continue
         names = " ".join(x.strip("\"'") for x in NAMED.findall(m[4]))
         inside = any(f"/{t}" in paths[current] for t in ("article", "main"))
-        drop = hidden[current] or tag in LEFT_OUT or tag == "header" and not inside or bool(
-            tag != "body" and SIDE_NAMES.search(names))
+        drop = hidden[current] or tag in LEFT_OUT or tag == "header" and not inside
         parents.append(current)
         paths.append(f"{paths[current]}/{tag}" + "".join(f".{x}" for x in sorted(set(re.sub(r"\d+", "#", names.lower()).split()))))
         tags.append(tag)
         hidden.append(drop)
+        side.append(tag != "body" and names_side_matter(names))
         current = len(parents) - 1
     parts.append(source[at:])
     close_block()
-    return Page(parents, paths, blocks)
-
-
-def own_container(page: Page) -> tuple[int, int]:
-    """The smallest container of most of the page's text and its headline, with its characters."""
+    page = Page(parents, paths, blocks)
+    if any(side):
+        # A container that holds the article is no side matter, whatever its name.
+        held = characters(page)
+        articles = [int(t in ("article", "main") and n > 0 and not s) for t, n, s in zip(tags, held, side, strict=True)]
+        for i in range(len(tags) - 1, 0, -1):
+            articles[parents[i]] += articles[i]
+        for i in range(1, len(tags)):
+            whole = articles[i] == articles[0] if articles[0] else held[i] >= MOST_TEXT * held[0]
+            hidden[i] = hidden[i] or hidden[parents[i]] or side[i] and not whole
+    return page._replace(blocks=[b for b in blocks if not hidden[b.container]])
+
+
+def characters(page: Page) -> list[int]:
+    """The characters of text in each container, with all that it holds."""
     held = [0] * len(page.parents)
     for block in page.blocks:
         held[block.container] += len(block.text)
     for i in range(len(held) - 1, 0, -1):
         held[page.parents[i]] += held[i]
+    return held
+
+
+def own_container(page: Page) -> tuple[int, int]:
+    """The smallest container of most of the page's text and its headline, with its characters."""
+    held = characters(page)
     best = max(i for i, n in enumerate(held) if n >= MOST_TEXT * held[0])
     for block in page.blocks:
         if block.is_title:
