@@ -25,10 +25,16 @@ from fuelcast.session import checkpoint_root
 MOST_TEXT = 0.7  # share of a page's text that its container holds at least
 BROADCAST_HOSTS = 200_000
 
+ATTRIBUTES = r"""(?:[^<>"']|"[^"]*"|'[^']*')*"""
+# Self-closing elements are empty. A button or select that is never closed ends at the next block.
 MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)"
-    r"|<(script|style|title|textarea|noscript|template|iframe|svg|select|button)\b.*?(?:</\1\s*>|\Z)"
-    r"|<(/?)([a-z][a-z0-9:-]*)((?:[^<>\"']|\"[^\"]*\"|'[^']*')*)>"
+    rf"|<(?:script|style|title|textarea|noscript|template|iframe|svg|select|button)\b{ATTRIBUTES}(?<=/)>"
+    r"|<(?P<raw>script|style|title|textarea|noscript|template|iframe|svg)\b.*?(?:</(?P=raw)\s*>|\Z)"
+    r"|<(?P<control>select|button)\b(?:(?!<(?P=control)\b).)*?</(?P=control)\s*>"
+    r"|<(?:select|button)\b.*?(?=</?(?:p|div|h[1-6]|article|main|section|aside|nav|header|footer|form|figure|ul|ol|li|dl|table|"
+    r"blockquote|pre|details|body|html)\b|\Z)"
+    rf"|<(?P<end>/?)(?P<tag>[a-z][a-z0-9:-]*)(?P<attributes>{ATTRIBUTES})>"
     r"|<[!?/][^>]*>", re.I | re.S)
 NAMED = re.compile(r"""\b(?:class|id)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.I)
 CONTAINERS = frozenset("body div main article section aside nav header footer form figure ul ol dl table details".split())
@@ -83,22 +89,22 @@ def read_page(source: str) -> Page:
     for m in MARKUP.finditer(source):
         parts.append(source[at:m.start()])
         at = m.end()
-        tag = (m[3] or "").lower()
+        tag = (m["tag"] or "").lower()
         if not tag or tag in INLINE:
             if tag == "br":
                 parts.append(" ")
             continue
         close_block()
-        title = tag == "h1" and not m[2]
+        title = tag == "h1" and not m["end"]
         if tag not in CONTAINERS:
             continue
-        if m[2]:
+        if m["end"]:
             place = current
             while place > 0 and tags[place] != tag:
                 place = parents[place]
             current = parents[place] if place > 0 else current
             continue
-        names = " ".join(x.strip("\"'") for x in NAMED.findall(m[4]))
+        names = " ".join(x.strip("\"'") for x in NAMED.findall(m["attributes"]))
         inside = any(f"/{t}" in paths[current] for t in ("article", "main"))
         drop = hidden[current] or tag in LEFT_OUT or tag == "header" and not inside
         parents.append(current)
