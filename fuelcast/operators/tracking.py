@@ -92,11 +92,13 @@ def observe(beliefs: DataFrame, readings: DataFrame, likelihoods: DataFrame) ->
     """Weight each belief cell by the likelihood of the entity's reading at its distance, normalise.
 
     readings: entity_id, graph_id, sensor_x, sensor_y, reading (one row per
-    entity). A null reading ends tracking: one row with null x, y and p = 1.
-    An all-zero result keeps p = 0 everywhere with ``degenerate`` true.
+    entity). Cells in the low rows are left out: entities are never there. A null
+    reading ends tracking: one row with null x, y and p = 1. An all-zero result
+    keeps p = 0 in every given allowed cell with ``degenerate`` true.
     """
     r = readings.select("entity_id", "graph_id", "sensor_x", "sensor_y", "reading")
-    live = beliefs.join(r.filter(F.col("reading").isNotNull()), ["entity_id", "graph_id"]).withColumn(
+    allowed = beliefs.filter(F.col("y") > LOW_ROWS)
+    live = allowed.join(r.filter(F.col("reading").isNotNull()), ["entity_id", "graph_id"]).withColumn(
         "distance", manhattan(F.col("x"), F.col("y"), F.col("sensor_x"), F.col("sensor_y"))
     ).join(likelihoods, ["reading", "distance"], "left").select(
         "entity_id", "graph_id", "x", "y", (F.col("p") * F.coalesce(F.col("likelihood"), F.lit(0.0))).alias("p")
@@ -158,15 +160,22 @@ def predict_uniform(p: np.ndarray, src: np.ndarray, dst: np.ndarray, degree: np.
     return nxt / total if total > 0 else nxt
 
 
+def reading_weights(xs: np.ndarray, ys: np.ndarray, sensor_x: int, sensor_y: int, reading: int) -> np.ndarray:
+    """Likelihood of the reading at each open cell, 0 where entities are not allowed."""
+    dist = np.abs(xs - sensor_x) + np.abs(ys - sensor_y)
+    lik = _likelihood_by_distance(reading, int(dist.max()) if len(dist) else 0)
+    return np.where(ys > LOW_ROWS, lik[dist], 0.0)
+
+
 def observe_reading(p: np.ndarray, xs: np.ndarray, ys: np.ndarray, sensor_x: int, sensor_y: int,
                     reading: int) -> tuple[np.ndarray, bool]:
     """Multiply by the reading's likelihood at each cell's distance from the sensor and normalise.
 
-    Returns the new belief and whether it became all-zero (degenerate).
+    Cells in the low rows are never entity positions, so they drop to 0 even if
+    the prediction moved belief there. Returns the new belief and whether it
+    became all-zero (degenerate).
     """
-    dist = np.abs(xs - sensor_x) + np.abs(ys - sensor_y)
-    lik = _likelihood_by_distance(reading, int(dist.max()) if len(dist) else 0)
-    p = p * lik[dist]
+    p = p * reading_weights(xs, ys, sensor_x, sensor_y, reading)
     total = p.sum()
     if total > 0:
         return p / total, False
@@ -198,11 +207,11 @@ def apply_readings(p, degenerate, started, xs, ys, src, dst, degree, rows):
 
 
 def belief_frame(entity, graph, step, xs, ys, p, degenerate, finished) -> pd.DataFrame:
-    """Output rows of a final belief: cells with p > 0 (all cells if degenerate), or one finished row."""
+    """Output rows of a final belief: cells with p > 0 (all allowed cells if degenerate), or one finished row."""
     if finished:
         return pd.DataFrame({"entity_id": [entity], "graph_id": [graph], "step": [step],
                              "x": [None], "y": [None], "p": [1.0], "degenerate": [False]})
-    keep = np.ones(len(p), dtype=bool) if degenerate else p > 0
+    keep = ys > LOW_ROWS if degenerate else p > 0
     return pd.DataFrame({
         "entity_id": entity, "graph_id": graph, "step": step,
         "x": xs[keep].astype("int32"), "y": ys[keep].astype("int32"), "p": p[keep], "degenerate": bool(degenerate),
@@ -231,6 +240,13 @@ def forward_filter_group(readings: pd.DataFrame, cells: pd.DataFrame) -> pd.Data
     return belief_frame(entity, graph, last_step, xs, ys, p, degenerate, finished)
 
 
+def cells_of_entities(readings: DataFrame, cells: DataFrame) -> DataFrame:
+    """The open cells of each entity's grid, keyed for a co-grouped join with its readings."""
+    entities = readings.select("entity_id", "graph_id").distinct()
+    return entities.join(cells.filter(~F.col("blocked")).select("graph_id", "x", "y"), "graph_id").select(
+        F.col("graph_id").alias("_graph"), F.col("entity_id").alias("_entity"), "x", "y")
+
+
 def forward_filter(readings: DataFrame, cells: DataFrame) -> DataFrame:
     """Final belief of every entity after its whole reading history.
 
@@ -239,10 +255,7 @@ def forward_filter(readings: DataFrame, cells: DataFrame) -> DataFrame:
     one grid, never a whole table.
     """
     r = readings.select("entity_id", "graph_id", "step", "sensor_x", "sensor_y", "reading")
-    entities = r.select("entity_id", "graph_id").distinct()
-    grid = entities.join(cells.filter(~F.col("blocked")).select("graph_id", "x", "y"), "graph_id").select(
-        F.col("graph_id").alias("_graph"), F.col("entity_id").alias("_entity"), "x", "y"
-    )
+    grid = cells_of_entities(r, cells)
     return r.groupBy("graph_id", "entity_id").cogroup(grid.groupBy("_graph", "_entity")).applyInPandas(
         forward_filter_group, FORWARD_SCHEMA
     )

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from fuelcast.operators import tracking as trk
 from fuelcast.operators.grid_search import grid_costs
+from fuelcast.operators.path_estimate import most_likely_paths
 from fuelcast.plans import routing as routing_sql
 from fuelcast.plans.routing import _cells, landmark_distances
 from fuelcast.session import stage_path
@@ -237,6 +238,11 @@ def forward_beliefs(spark: SparkSession, data_dir: str) -> DataFrame:
     return saved_or_built(spark, stage_path(spark, "forward_beliefs", data_dir), lambda: _forward(spark, data_dir))
 
 
+def entity_path_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The most likely cell sequence of every entity over its whole reading history."""
+    return most_likely_paths(_clean(spark, data_dir), _cells(spark, data_dir))
+
+
 def _final_beliefs(spark, data_dir):
     return forward_beliefs(spark, data_dir).filter(F.col("x").isNotNull())
 

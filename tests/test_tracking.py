@@ -22,8 +22,8 @@ def test_likelihood_examples(spark):
 
 
 def test_observe_weights_by_distance(spark):
-    prior = spark.createDataFrame([(1, 1, x, 0, 1 / 3) for x in (8, 9, 10)], "entity_id long, graph_id long, x int, y int, p double")
-    reading = spark.createDataFrame([(1, 1, 0, 0, 9)], "entity_id long, graph_id long, sensor_x int, sensor_y int, reading int")
+    prior = spark.createDataFrame([(1, 1, x, 2, 1 / 3) for x in (8, 9, 10)], "entity_id long, graph_id long, x int, y int, p double")
+    reading = spark.createDataFrame([(1, 1, 0, 2, 9)], "entity_id long, graph_id long, sensor_x int, sensor_y int, reading int")
     lik = trk.reading_likelihoods(spark.createDataFrame([(9,)], "reading int"))
     got = {r.x: r.p for r in trk.observe(prior, reading, lik).collect()}
     assert {k: round(v, 12) for k, v in got.items()} == {8: 0.25, 9: 0.5, 10: 0.25}
