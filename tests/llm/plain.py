@@ -101,3 +101,18 @@ def line_counts(text: str | None) -> dict[str, int]:
     repeated = {i + k for found in places.values() if len(found) > 1 for i in found for k in range(5)}
     return {"n_words": len(words), "word_chars": sum(map(len, words)), "n_symbols": len(re.findall(r"[#*$%&|<>]", text)),
             "n_dup_lines": len(lines) - len(set(lines)), "n_repeat_words": len(repeated)}
+
+
+def without_common_lines(texts: list[str | None], min_docs: int, min_chars: int = 1) -> list[tuple[str, int, int]]:
+    """Per text: the lines that fewer than ``min_docs`` texts hold, joined, and the numbers of lines and of dropped ones."""
+    lines = [(t or "").split("\n") for t in texts]
+    keys = [[lower_ascii(x.strip(" \t\n\v\f\r")) for x in own] for own in lines]
+    held: dict[str, int] = {}
+    for own in keys:
+        for key in {k for k in own if len(k) >= min_chars}:
+            held[key] = held.get(key, 0) + 1
+    out = []
+    for own, key in zip(lines, keys, strict=True):
+        kept = [x for x, k in zip(own, key, strict=True) if held.get(k, 0) < min_docs]
+        out.append(("\n".join(kept), len(own), len(own) - len(kept)))
+    return out
