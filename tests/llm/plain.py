@@ -116,3 +116,23 @@ def without_common_lines(texts: list[str | None], min_docs: int, min_chars: int
         kept = [x for x, k in zip(own, key, strict=True) if held.get(k, 0) < min_docs]
         out.append(("\n".join(kept), len(own), len(own) - len(kept)))
     return out
+
+
+def prefix_trie(conversations: dict[int, list[tuple[str, str]]]) -> list[tuple]:
+    """Every sequence of first turns with its figures, the root's parent as -1, built conversation by conversation."""
+    members: dict[tuple, list[int]] = {}
+    ending: dict[tuple, list[int]] = {}
+    for c, turns in sorted(conversations.items()):
+        for depth in range(len(turns) + 1):
+            members.setdefault(tuple(turns[:depth]), []).append(c)
+        ending.setdefault(tuple(turns), []).append(c)
+    total = {n: [0, 0, 0] for n in members}  # children, leaves, bytes saved
+    for n in sorted(members, key=len, reverse=True):
+        own = total[n]
+        own[1] += not own[0]
+        if n:
+            own[2] += (len(members[n]) - 1) * len(n[-1][1].encode())
+            above = total[n[:-1]]
+            above[0], above[1], above[2] = above[0] + 1, above[1] + own[1], above[2] + own[2]
+    return sorted((m[0], len(n), members[n[:-1]][0] if n else -1, len(m), *total[n],
+                   hashlib.sha256(",".join(map(str, ending.get(n, []))).encode()).hexdigest()) for n, m in members.items())
