@@ -136,3 +136,31 @@ def prefix_trie(conversations: dict[int, list[tuple[str, str]]]) -> list[tuple]:
             above[0], above[1], above[2] = above[0] + 1, above[1] + own[1], above[2] + own[2]
     return sorted((m[0], len(n), members[n[:-1]][0] if n else -1, len(m), *total[n],
                    hashlib.sha256(",".join(map(str, ending.get(n, []))).encode()).hexdigest()) for n, m in members.items())
+
+
+def letter_words(text: str | None) -> list[str]:
+    return [lower_ascii(x) for x in re.findall("[A-Za-zÀ-ÿ]+", text or "")]
+
+
+def edits(word: str, letters: str) -> set[str]:
+    """Every text one inserted, deleted or replaced letter away."""
+    cuts = [(word[:i], word[i:]) for i in range(len(word) + 1)]
+    near = {a + b[1:] for a, b in cuts if b} | {a + c + b for a, b in cuts for c in letters}
+    return (near | {a + c + b[1:] for a, b in cuts if b for c in letters}) - {word}
+
+
+def spelling_variants(words: list[str], min_chars: int = 6, min_count: int = 5, times: int = 5) -> dict[str, tuple]:
+    """word -> (form, root, n, n_near, form_n), by looking up every possible edit."""
+    counts: dict[str, int] = {}
+    for word in words:
+        counts[word] = counts.get(word, 0) + 1
+    counts = {x: n for x, n in counts.items() if n >= min_count and len(x) >= min_chars}
+    letters = "".join(sorted(set("".join(counts))))
+    near = {x: [y for y in edits(x, letters) if y in counts] for x in counts}
+    best = {x: min(own, key=lambda y: (-counts[y], y)) for x, own in near.items() if own}
+    forms = {x: y for x, y in best.items() if counts[y] >= times * counts[x]}
+
+    def root(word: str) -> str:
+        return root(forms[word]) if word in forms else word
+
+    return {x: (forms.get(x), root(x), n, len(near[x]), counts.get(forms.get(x, ""))) for x, n in counts.items()}
