@@ -23,7 +23,7 @@ from fuelcast.llm import letter_tree as lt
 from fuelcast.llm import words as w
 from fuelcast.session import checkpoint_root
 
-SAMPLE_WORDS = 50_000  # rows from which the cells' borders are learned
+SAMPLE_WORDS = 50_000  # about so many words, chosen by hash, show where to draw the cells' borders
 CELL_WORDS = 8_000
 
 
@@ -71,7 +71,8 @@ def fit_cells(words: DataFrame) -> dict[int, tuple[int, lt.LetterTree]]:
     """Per word length a tree whose leaves are cells, and the number of its first cell."""
     lengths = {r["length"]: r["count"] for r in words.groupBy(F.length("word").alias("length")).count().collect()}
     sample: dict[int, list[str]] = {n: [] for n in lengths}
-    for row in words.select("word").orderBy(F.xxhash64("word")).limit(SAMPLE_WORDS).collect():
+    chosen = F.pmod(F.xxhash64("word"), F.lit(max(1, sum(lengths.values())))) < SAMPLE_WORDS
+    for row in words.select("word").where(chosen).collect():
         sample[len(row["word"])].append(row["word"])
     cells, first = {}, 0
     for length, total in sorted(lengths.items()):
