@@ -16,13 +16,13 @@ from fuelcast.functions.dates import month_start, utc_date_of_millis
 from fuelcast.functions.text import clean_url, nfkd_ascii, strip_non_ascii
 from fuelcast.operators.news import keyword_filter, latest_by, lexicon_scores
 from fuelcast.session import stage_path
-from fuelcast.sources.sinks import append_stage, exists, is_complete, remove_own_folder, saved_or_built
+from fuelcast.sources.sinks import append_stage, exists, is_complete, remove_own_folder, saved_or_built, write_stage
 from fuelcast.sources.tables import SCHEMAS, read_table
+from fuelcast.sources.tuple_lines import parse_headline_lines
 
 INDEX_COLUMNS = ["id", "title", "url", "category", "ts_ms"]
 FETCH_COLUMNS = ["id", "title", "clean_url", "ts_ms", "status", "content"]
-FETCH_STAGE_SCHEMA = ("id bigint, title string, clean_url string, ts_ms bigint, status int, content binary, "
-                      "fetch_id bigint, fetched_at timestamp")
+FETCH_STAGE_SCHEMA = "id bigint, status int, content binary, fetch_id bigint, fetched_at timestamp"
 
 
 def _headlines(spark, data_dir):
@@ -52,6 +52,19 @@ def fuel_headline_index(spark: SparkSession, data_dir: str) -> DataFrame:
     return fuel_index_stage(spark, data_dir).select(*INDEX_COLUMNS)
 
 
+def saved_headline_import(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fuel headlines that earlier runs saved as printed tuples, one row per good line.
+
+    The parsed lines are saved once; rejected ones go to a quarantine stage with the
+    first reason they fail.
+    """
+    out = stage_path(spark, "saved_headline_import", data_dir)
+    parsed = write_stage(parse_headline_lines(read_table(spark, data_dir, "stage_lines")), f"{out}/parsed")
+    write_stage(parsed.filter(F.col("reason").isNotNull()).select("file_id", "line_no", "line", "reason"),
+                f"{out}/quarantine")
+    return parsed.filter(F.col("reason").isNull()).select("file_id", "line_no", *INDEX_COLUMNS)
+
+
 def ascii_fold_titles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each distinct title folded to ASCII with and without NFKD decomposition."""
     titles = _headlines(spark, data_dir).select("title").filter(F.col("title").isNotNull()).distinct()
@@ -94,29 +107,40 @@ SELECT id, ts_ms, CAST(year(day) AS INT) AS year, CAST(month(day) AS INT) AS mon
 """
 
 
-def page_fetch_stage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each kept headline id with its cleaned URL and its latest fetched page.
+def _kept_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each kept headline id as last received: title, url, ts_ms."""
+    index = fuel_index_stage(spark, data_dir)
+    return latest_by(index, ["id"], ["last_received_at", "title"], ["title", "url", "ts_ms"])
+
 
-    The stage is append-only: a fetch saved by an earlier (possibly interrupted)
-    run is never taken in again. If an id has a newer fetch since, that one is
-    added and stands for the id from then on. Which fetch is the newest is decided
-    without the page bodies; only the bodies to add are read and shuffled.
+def fetched_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The latest fetched page of each kept headline id that has one: id, status, content.
+
+    The stage is append-only and holds nothing but fetches: one saved by an earlier
+    (possibly interrupted) run is never taken in again. If an id has a newer fetch
+    since, that one is added and stands for the id from then on. Which fetch is the
+    newest is decided without the page bodies; only the bodies to add are shuffled.
     """
-    index = fuel_index_stage(spark, data_dir)
-    kept = latest_by(index, ["id"], ["last_received_at", "title"], ["title", "url", "ts_ms"])
     path = stage_path(spark, "page_fetch_stage", data_dir, follow_input=False)
-    fetches = _fetches(spark, data_dir).withColumnRenamed("headline_id", "id")
-    newest = latest_by(fetches, ["id"], ["fetched_at", "fetch_id"], ["fetched_at", "fetch_id"])
-    wanted = kept.join(newest, "id", "left")
+    ids = fuel_index_stage(spark, data_dir).select("id").distinct()
+    fetches = _fetches(spark, data_dir).withColumnRenamed("headline_id", "id").join(ids, "id", "left_semi")
+    wanted = latest_by(fetches, ["id"], ["fetched_at", "fetch_id"], ["fetched_at", "fetch_id"])
     if is_complete(spark, path):
         saved = spark.read.schema(FETCH_STAGE_SCHEMA).parquet(path).select("id", "fetched_at", "fetch_id")
         wanted = wanted.join(saved, _same_fetch(wanted, saved), "left_anti")
     bodies = fetches.join(wanted.select("id", "fetch_id"), ["id", "fetch_id"], "left_semi")
-    bodies = latest_by(bodies, ["id"], ["fetched_at", "fetch_id"], ["status", "content"])
-    append_stage(wanted.join(bodies, "id", "left").select(
-        "id", "title", clean_url(F.col("url")).alias("clean_url"), "ts_ms", "status", "content", "fetch_id", "fetched_at"
-    ), path)
-    return _current_fetches(spark.read.schema(FETCH_STAGE_SCHEMA).parquet(path)).select(*FETCH_COLUMNS)
+    append_stage(latest_by(bodies, ["id"], ["fetched_at", "fetch_id"], ["status", "content", "fetch_id", "fetched_at"]), path)
+    return _current_fetches(spark.read.schema(FETCH_STAGE_SCHEMA).parquet(path)).select("id", "status", "content")
+
+
+def page_fetch_stage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each kept headline id with its cleaned URL and its latest fetched page.
+
+    Pages come from the saved fetches; title, URL and time from the version of the
+    headline that was received last, so corrections show without another fetch.
+    """
+    kept = _kept_versions(spark, data_dir).withColumn("clean_url", clean_url(F.col("url")))
+    return kept.join(fetched_pages(spark, data_dir), "id", "left").select(*FETCH_COLUMNS)
 
 
 def _same_fetch(a: DataFrame, b: DataFrame):
@@ -134,10 +158,12 @@ def _current_fetches(stage: DataFrame) -> DataFrame:
 
 def monthly_sentiment_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly mean lexicon score of fuel-news pages, each headline id counted once."""
-    staged = page_fetch_stage(spark, data_dir)
+    pages = fetched_pages(spark, data_dir)
 
     def build():
-        scored = lexicon_scores(staged).filter(F.col("content").isNotNull() & F.col("ts_ms").isNotNull())
+        # Pages are scored where they lie; only ids and scores are joined with the headlines.
+        scores = lexicon_scores(pages.filter(F.col("content").isNotNull())).select("id", "score")
+        scored = scores.join(_kept_versions(spark, data_dir).filter(F.col("ts_ms").isNotNull()), "id")
         day = utc_date_of_millis(F.col("ts_ms"))
         return scored.groupBy(F.year(day).alias("year"), F.month(day).alias("month")).agg(
             F.avg(F.col("score").cast("double")).alias("avg_score"), F.count(F.lit(1)).alias("n_articles")

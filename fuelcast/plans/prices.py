@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fuelcast.functions.dates import month_start
 from fuelcast.operators import series
 from fuelcast.session import stage_path
+from fuelcast.sources.keyed_files import read_keyed_text, require_same
 from fuelcast.sources.price_files import rejected_lines, weekly_prices, wide_rows
 from fuelcast.sources.sinks import write_keyed_text, write_stage
 from fuelcast.sources.tables import read_table
@@ -103,6 +105,61 @@ FROM wide GROUP BY ALL
 """
 
 
+def saved_yearly_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The saved yearly price files of both layouts, read back into one lookup by station and year.
+
+    Runs both yearly jobs, reads the files they wrote and raises ValueError if a
+    line is missing, surplus, repeated, unreadable or different from the results.
+    """
+    saved, computed = [], []
+    for layout, job in (("weekly", regional_yearly_prices), ("wide", wide_yearly_prices)):
+        result = job(spark, data_dir)
+        files = read_keyed_text(spark, f"{stage_path(spark, job.__name__, data_dir)}/keyed", "station_id", "year", "avg_price")
+        saved.append(files.select(F.lit(layout).alias("layout"), "station_id", "year", "avg_price"))
+        computed.append(result.select(F.lit(layout).alias("layout"), "station_id", "year", "avg_price"))
+    lookup = saved[0].unionByName(saved[1])
+    require_same(lookup, computed[0].unionByName(computed[1]), ["layout", "station_id", "year"], "avg_price")
+    return lookup
+
+
+SAVED_YEARLY_PRICES_SQL = f"""
+WITH {PRICE_LINES_SQL}
+SELECT 'weekly' AS layout, station_id, CAST(year(obs_date) AS INT) AS year, avg(price) AS avg_price FROM weekly GROUP BY ALL
+UNION ALL
+SELECT 'wide', station_id, CAST(year(obs_date) AS INT), avg(row_mean) FROM wide GROUP BY ALL
+"""
+
+
+def weekly_price_outliers(spark: SparkSession, data_dir: str, limit: float = 3.0) -> DataFrame:
+    """Weekly prices more than ``limit`` spreads away from their station's mean of the same month.
+
+    A station's spread is the root mean square of such deviations over all its accepted
+    lines. The other accepted prices are saved as the cleaned series.
+    """
+    accepted = weekly_prices(_lines(spark, data_dir))
+    month = accepted.groupBy("station_id", month_start(F.col("obs_date")).alias("month")).agg(
+        F.avg("price").alias("month_mean"))
+    dated = accepted.withColumn("month", month_start(F.col("obs_date"))).join(month, ["station_id", "month"]).withColumn(
+        "deviation", F.col("price") - F.col("month_mean"))
+    spread = dated.groupBy("station_id").agg(F.sqrt(F.avg(F.col("deviation") * F.col("deviation"))).alias("spread"))
+    far = (F.abs("deviation") > limit * F.col("spread")) & (F.abs("deviation") >= 1e-9)
+    out = stage_path(spark, f"weekly_price_outliers_{limit}", data_dir)
+    judged = write_stage(dated.join(spread, "station_id").withColumn("outlier", far), f"{out}/judged")
+    write_stage(judged.filter(~F.col("outlier")).select(*accepted.columns), f"{out}/cleaned")
+    return judged.filter(F.col("outlier")).select(
+        "station_id", "line_no", "region", "obs_date", "price", "month_mean", "deviation", "spread")
+
+
+WEEKLY_PRICE_OUTLIERS_SQL = f"""
+WITH {PRICE_LINES_SQL},
+d AS (SELECT *, avg(price) OVER (PARTITION BY station_id, date_trunc('month', obs_date)) AS month_mean FROM weekly),
+s AS (SELECT *, price - month_mean AS deviation,
+             sqrt(avg((price - month_mean) * (price - month_mean)) OVER (PARTITION BY station_id)) AS spread FROM d)
+SELECT station_id, line_no, region, obs_date, price, month_mean, deviation, spread FROM s
+WHERE abs(deviation) > 3 * spread AND abs(deviation) >= 1e-9
+"""
+
+
 def price_line_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every price line the readers reject, with the first reason it fails."""
     return rejected_lines(_lines(spark, data_dir))

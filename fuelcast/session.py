@@ -19,20 +19,17 @@ def checkpoint_root(spark: SparkSession) -> str:
     cluster it must be a shared file system, and the job refuses to guess one.
     In local mode, where one process does all the work, a temporary folder serves.
     """
+    context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root and re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
-        root = tempfile.mkdtemp(prefix="fuelcast-")
-        spark.conf.set("spark.checkpoint.dir", root)
-    if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a shared folder "
-            "(for example an HDFS or object-store path) before running fuelcast jobs"
-        )
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(root)
-    return root.rstrip("/")
+    if not context.getCheckpointDir():
+        if not root and not re.fullmatch(r"local(\[.*\])?", context.master):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; point it at a shared folder "
+                "(for example an HDFS or object-store path) before running fuelcast jobs"
+            )
+        context.setCheckpointDir(root or tempfile.mkdtemp(prefix="fuelcast-"))
+    # Without the setting, the folder that Spark made under the one it was given.
+    return (root or context.getCheckpointDir()).rstrip("/")
 
 
 def input_fingerprint(spark: SparkSession, source: str) -> str:
@@ -49,7 +46,7 @@ def input_fingerprint(spark: SparkSession, source: str) -> str:
 
 # Layout version of append-only stages (fetched pages, the headline table, stream
 # sinks); bump it when their files change shape.
-APPEND_STAGE_LAYOUT = "4"
+APPEND_STAGE_LAYOUT = "5"
 
 
 @functools.lru_cache(maxsize=1)

@@ -18,6 +18,7 @@ SCHEMAS = {
         "fetch_id bigint, headline_id bigint, url string, fetched_at timestamp, "
         "status int, content binary"
     ),
+    "stage_lines": "file_id bigint, line_no bigint, line string",
     "price_lines": "station_id bigint, region int, layout string, line_no bigint, line string",
     "climate_lines": "file_id bigint, region int, line_no bigint, line string",
     "survey_lines": "file_id bigint, wave int, line_no bigint, line string",
@@ -30,6 +31,7 @@ SCHEMAS = {
         "route_id bigint, graph_id bigint, agent string, actions array<string>, "
         "score double, win boolean, logged_at timestamp"
     ),
+    "position_pairs": "pair_id bigint, graph_id bigint, ax double, ay double, bx double, by double",
     "graph_lines": "graph_id bigint, line_no bigint, line string",
     "estimates": "graph_id bigint, node string, h double",
 }

@@ -10,7 +10,7 @@ import duckdb
 import pandas as pd
 
 TABLES = [
-    "headlines", "page_fetches", "price_lines", "climate_lines", "survey_lines", "grid_maps",
+    "headlines", "page_fetches", "stage_lines", "position_pairs", "price_lines", "climate_lines", "survey_lines", "grid_maps",
     "readings", "route_logs", "graph_lines", "estimates",
 ]
 

@@ -3,6 +3,8 @@
 import datetime as dt
 import os
 import shutil
+import subprocess
+import sys
 import tempfile
 
 import pytest
@@ -103,3 +105,40 @@ def test_table_rewritten_at_the_same_size_counts_as_new(spark):
         f.write("two")
     os.utime(f"{folder}/t.parquet/part", (1, 1))
     assert input_fingerprint(spark, folder) != before
+
+
+def test_corrected_headlines_reach_the_saved_pages(spark):
+    """Invented headlines: one is corrected after its page was fetched, one leaves the feed."""
+    folder = tempfile.mkdtemp(prefix="input-")
+    early, later = dt.datetime(2014, 3, 1), dt.datetime(2014, 5, 1)
+
+    def head(i, title, url, ts_ms, received):
+        return (i, title, url, None, "b", None, None, ts_ms, received)
+
+    def write(rows):
+        spark.createDataFrame(rows, news.SCHEMAS["headlines"]).write.mode("overwrite").parquet(f"{folder}/headlines.parquet")
+
+    first = [head(1, "oil up", "http://a.example/old", 1394481300752, early), head(2, "gas", "http://a.example/2", None, early)]
+    write(first)
+    pages = [(10, 1, "http://a.example/old", early, 200, b"prices rise"), (11, 2, "http://a.example/2", early, 200, b"good")]
+    spark.createDataFrame(pages, news.SCHEMAS["page_fetches"]).write.parquet(f"{folder}/page_fetches.parquet")
+    assert news.page_fetch_stage(spark, folder).count() == 2
+    assert [tuple(r) for r in news.monthly_sentiment_index(spark, folder).collect()] == [(2014, 3, -1.0, 1)]
+    write([first[0], head(1, "oil down", "x http://a.example/new", 1397000000000, later)])
+    # The page isn't in the input any more, so it can only come from the saved fetches.
+    spark.createDataFrame([], news.SCHEMAS["page_fetches"]).write.mode("overwrite").parquet(f"{folder}/page_fetches.parquet")
+    got = [tuple(r) for r in news.page_fetch_stage(spark, folder).collect()]
+    assert got == [(1, "oil down", "http://a.example/new", 1397000000000, 200, b"prices rise")]
+    assert [tuple(r) for r in news.monthly_sentiment_index(spark, folder).collect()] == [(2014, 4, -1.0, 1)]
+
+
+def test_session_without_checkpoint_folder_works():
+    code = ("from pyspark.sql import SparkSession\nfrom fuelcast.session import checkpoint_root\n"
+            "s = (SparkSession.builder.master('local[1]').config('spark.ui.enabled', 'false')"
+            ".getOrCreate())\nassert not s.conf.get('spark.checkpoint.dir', None)\n"
+            "root = checkpoint_root(s)\nassert root and checkpoint_root(s) == root\n"
+            "assert s.range(3).checkpoint().count() == 3\n")
+    root = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    # An empty folder of settings leaves out the machine's own.
+    env = os.environ | {"SPARK_CONF_DIR": tempfile.mkdtemp(prefix="settings-")}
+    subprocess.run([sys.executable, "-c", code], cwd=root, env=env, check=True, timeout=120)
