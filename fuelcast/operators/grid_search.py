@@ -82,3 +82,39 @@ def greedy_walk(legs: pd.DataFrame) -> pd.DataFrame:
         cost += step[2]
         visited[place] = f"{place[0]},{place[1]}"
     return pd.DataFrame({"graph_id": [legs["graph_id"].iloc[0]], "cost": [cost], "visits": [list(visited.values())]})
+
+
+def search_pairs(wanted: pd.DataFrame, cells: pd.DataFrame) -> pd.DataFrame:
+    """Fewest moves for the wanted pairs of cells of one grid, which all have the source's search in common."""
+    columns = ["graph_id", "sx", "sy", "x", "y", "hops"]
+    if wanted.empty or cells.empty:
+        return pd.DataFrame(columns=columns)
+    left, bottom = cells["x"].min(), cells["y"].min()
+    entry = np.full((cells["y"].max() - bottom + 1, cells["x"].max() - left + 1), np.inf)
+    entry[cells["y"] - bottom, cells["x"] - left] = 1.0
+    found = []
+    wanted = wanted.sort_values(["sy", "sx"], ignore_index=True)
+    number = wanted.groupby(["sy", "sx"]).ngroup().to_numpy()
+    sources = wanted.drop_duplicates(["sy", "sx"])
+    for at in range(0, len(sources), SOURCES_AT_ONCE):
+        part = sources.iloc[at:at + SOURCES_AT_ONCE]
+        costs = spread(entry, part["sy"].to_numpy() - bottom, part["sx"].to_numpy() - left)
+        own = np.flatnonzero((number >= at) & (number < at + SOURCES_AT_ONCE))
+        asked = wanted.iloc[own]
+        hops = costs[number[own] - at, asked["y"].to_numpy() - bottom, asked["x"].to_numpy() - left]
+        found.append(asked.assign(hops=hops)[np.isfinite(hops)])
+    return pd.concat(found)[columns]
+
+
+def pair_hops(pairs: DataFrame, cells: DataFrame) -> DataFrame:
+    """Fewest moves between the open cells of each distinct pair that are connected: graph_id, sx, sy, x, y, hops.
+
+    pairs: graph_id, sx, sy, x, y, in any number and order; blocked and absent cells give no
+    row. Only cells asked for are searched from. What one task gets is bounded by its grid.
+    """
+    free = cells.filter(~F.col("blocked")).select("graph_id", "x", "y")
+    wanted = pairs.select("graph_id", "sx", "sy", "x", "y").distinct()
+    wanted = wanted.join(free, ["graph_id", "x", "y"], "left_semi").join(
+        free.select("graph_id", F.col("x").alias("sx"), F.col("y").alias("sy")), ["graph_id", "sx", "sy"], "left_semi")
+    return wanted.groupBy("graph_id").cogroup(free.groupBy("graph_id")).applyInPandas(
+        search_pairs, "graph_id bigint, sx int, sy int, x int, y int, hops double")

@@ -9,19 +9,16 @@ fitted on the other folds of its group.
   aggregates: training rows are replicated once per fold they train, folded
   into partial sums map-side, and only per-(group, fold) statistics cross the
   network. All groups and folds are fitted in the same passes.
-* Random forests use MLlib, one fit per (group, fold), submitted from a small
-  thread pool so the fits share the cluster.
+* Random forests are in ``forest``.
 * AUC is the exact rank statistic with half credit for ties.
 """
 
 from __future__ import annotations
 
 import math
-import warnings
-from concurrent.futures import ThreadPoolExecutor
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fuelcast.operators.ordering import running_sums
@@ -89,6 +86,42 @@ def naive_bayes_cv(df: DataFrame, group_cols: list[str], features: list[str], la
     return scored.withColumn("score", score).drop("_p0", "_p1")
 
 
+def naive_bayes_rolling(df: DataFrame, group_cols: list[str], month: str, features: list[str], label: str = "label",
+                        horizon: int = 1, min_train: int = 1, var_smoothing: float = 1e-9) -> DataFrame:
+    """P(label = 1) of each row under Gaussian naive Bayes fitted on what was known in its month.
+
+    A row's label is known ``horizon`` months after its month; rows without a label
+    train nothing. The model is that of ``naive_bayes_cv``. Class counts, means and
+    variances run along the months of a group, so one pass gives every month's
+    model. Adds n_train and score, null below ``min_train`` training rows.
+    """
+    number = F.year(month) * 12 + F.month(month)
+    known = Window.partitionBy(*group_cols).orderBy(number).rangeBetween(Window.unboundedPreceding, -horizon)
+    labelled = F.col(label).isNotNull()
+    out = df.withColumn("n_train", F.count_if(labelled).over(known))
+    widest = F.greatest(*[F.var_pop(F.when(labelled, F.col(c))).over(known) for c in features], F.lit(0.0))
+    out = out.withColumn("_widest", widest)
+
+    def likelihood(value: int):
+        own = F.col(label) == value
+        total = F.log(F.try_divide(F.count_if(own).over(known), F.col("n_train")))
+        for c in features:
+            x = F.when(own, F.col(c).cast("double"))
+            var = F.var_pop(x).over(known) + F.lit(var_smoothing) * F.col("_widest")
+            away = F.col(c) - F.avg(x).over(known)
+            total = total - 0.5 * F.log(2 * math.pi * var) - 0.5 * F.try_divide(away * away, var)
+        return total
+
+    # A class without training rows has a null likelihood and leaves the other one certain.
+    out = out.withColumn("_l0", likelihood(0)).withColumn("_l1", likelihood(1))
+    score = (
+        F.when(F.col("n_train") < min_train, None)
+        .when(F.col("_l1").isNull(), F.lit(0.0))
+        .when(F.col("_l0").isNull(), F.lit(1.0))
+        .otherwise(F.lit(1.0) / (F.lit(1.0) + F.exp(F.least(F.col("_l0") - F.col("_l1"), F.lit(700.0))))))
+    return out.withColumn("score", score).drop("_widest", "_l0", "_l1")
+
+
 # --------------------------------------------------------- logistic regression
 
 def logistic_cv(df: DataFrame, group_cols: list[str], features: list[str], label: str = "label",
@@ -103,7 +136,7 @@ def logistic_cv(df: DataFrame, group_cols: list[str], features: list[str], label
     only ever holds one small row per model. A step that raises a model's
     objective is halved. A model is done when another step would lower its
     objective by less than ``tol`` or the last one no longer changed it. If some
-    aren't within ``max_iter`` passes, a warning names them. Adds column ``score``.
+    aren't within ``max_iter`` passes, an error names them. Adds column ``score``.
     """
     spark = df.sparkSession
     d = len(features) + 1
@@ -167,7 +200,7 @@ def logistic_cv(df: DataFrame, group_cols: list[str], features: list[str], label
         active = next_active
     train.unpersist()
     if active:
-        warnings.warn(f"logistic models did not converge in {max_iter} passes: {sorted(active, key=str)}", stacklevel=2)
+        raise RuntimeError(f"logistic models did not converge in {max_iter} passes: {sorted(active, key=str)}")
     # The best evaluated weights of each model (its last step may not have been evaluated).
     final = spark.createDataFrame(
         [(*m, *[float(v) for v in _best(prev[m], weights[m])]) for m in model_keys], schema
@@ -185,57 +218,6 @@ def _best(prev_entry, current):
     return best_w if math.isfinite(best_obj) else current
 
 
-# --------------------------------------------------------------- random forest
-
-def forest_cv(df: DataFrame, group_cols: list[str], features: list[str], label: str = "label",
-              fold_col: str = "fold", k: int = 5, num_trees: int = 10, max_depth: int = 10,
-              seed: int = 7, parallelism: int = 16) -> DataFrame:
-    """Held-out class-1 probability of an MLlib random forest per (group, fold).
-
-    Trees are fitted on bootstrap samples with a fixed seed, so the same seed
-    gives the same scores. Adds column ``score``.
-    """
-    from pyspark.ml.classification import RandomForestClassifier
-    from pyspark.ml.feature import VectorAssembler
-    from pyspark.ml.functions import vector_to_array
-
-    assembled = VectorAssembler(inputCols=features, outputCol="_features", handleInvalid="keep").transform(
-        df.withColumn("_label", F.col(label).cast("double"))
-    ).persist()
-    groups = [tuple(r) for r in assembled.select(*group_cols).distinct().collect()]
-
-    def cond(g):
-        c = F.lit(True)
-        for name, value in zip(group_cols, g):
-            c = c & (F.col(name) == F.lit(value))
-        return c
-
-    def fit_one(task):
-        g, f = task
-        part = assembled.filter(cond(g))
-        train = part.filter(F.col(fold_col) != f)
-        test = part.filter(F.col(fold_col) == f)
-        if train.select("_label").distinct().count() < 2:
-            only = train.select("_label").first()
-            value = float(only[0]) if only else None
-            return test.withColumn("score", F.lit(value).cast("double"))
-        rf = RandomForestClassifier(
-            featuresCol="_features", labelCol="_label", numTrees=num_trees, maxDepth=max_depth, seed=seed,
-        )
-        model = rf.fit(train)
-        out = model.transform(test)
-        return out.withColumn("score", vector_to_array("probability")[1]).drop("rawPrediction", "probability", "prediction")
-
-    tasks = [(g, f) for g in groups for f in range(1, k + 1)]
-    with ThreadPoolExecutor(max_workers=parallelism) as pool:
-        parts = list(pool.map(fit_one, tasks))
-    cols = [*df.columns, "score"]
-    result = parts[0].select(*cols)
-    for p in parts[1:]:
-        result = result.unionByName(p.select(*cols))
-    return result
-
-
 # ------------------------------------------------------------------------ AUC
 
 def auc_by_group(df: DataFrame, group_cols: list[str], score: str = "score", label: str = "label") -> DataFrame:

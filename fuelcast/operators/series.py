@@ -101,3 +101,22 @@ def alignment_audit(left: DataFrame, right: DataFrame, keys: list[str], month_co
         .filter(F.col("_l").isNull() | F.col("_r").isNull())
         .select(*keys, month_col, F.when(F.col("_l"), F.lit(left_name)).otherwise(F.lit(right_name)).alias("side"))
     )
+
+
+def lag_correlations(signal: DataFrame, target: DataFrame, names: list[str], keys: list[str], max_lag: int) -> DataFrame:
+    """Pearson correlation of signal changes with target changes 0 to ``max_lag`` months later.
+
+    Both sides have ``keys``, month and delta; the signal side also ``names``, which tell
+    several signals apart. Months pair by the calendar, never by position. Each signal
+    row is fanned out once over all lags, and every correlation comes from one grouped sum
+    of co-moments. Output: names, keys, lag, n, corr; corr is null if a side is constant.
+    """
+    fanned = signal.select(*names, *keys, "month", F.col("delta").alias("_x"),
+                           F.explode(F.sequence(F.lit(0), F.lit(max_lag))).alias("lag"))
+    later = target.select(*keys, F.col("month").alias("_later"), F.col("delta").alias("_y"))
+    pairs = fanned.withColumn("_later", F.add_months("month", F.col("lag"))).join(later, [*keys, "_later"])
+    sums = pairs.groupBy(*names, *keys, "lag").agg(
+        F.count(F.lit(1)).alias("n"), F.covar_pop("_x", "_y").alias("_xy"), F.stddev_pop("_x").alias("_sx"),
+        F.stddev_pop("_y").alias("_sy"), ((F.min("_x") < F.max("_x")) & (F.min("_y") < F.max("_y"))).alias("_varies"))
+    corr = F.greatest(F.lit(-1.0), F.least(F.lit(1.0), F.try_divide(F.col("_xy"), F.col("_sx") * F.col("_sy"))))
+    return sums.select(*names, *keys, "lag", "n", F.when(F.col("_varies"), corr).alias("corr"))

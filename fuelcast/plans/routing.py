@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fuelcast.operators.graph import RoundStore, fewest_hop_routes, least_cost_routes
-from fuelcast.operators.grid_search import greedy_walk, grid_costs
+from fuelcast.operators.grid_search import greedy_walk, grid_costs, pair_hops
 from fuelcast.session import stage_path
 from fuelcast.sources import grid_maps as grids
 from fuelcast.sources.graph_files import edge_table, rejected_edge_lines, route_requests
@@ -245,6 +245,52 @@ def _with_start(cells: DataFrame) -> DataFrame:
     return cells.join(starts, ["graph_id", "x", "y"], "left").withColumn("is_start", F.coalesce("is_start", F.lit(False)))
 
 
+def position_pair_distances(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Walking distance of each asked pair of positions, which may lie between cells.
+
+    A position between cells stands for the up to four cells around it, each at its
+    offset. The distance is the least sum of both offsets and the moves between one
+    cell of either side; null if no cells of the two sides are connected.
+    """
+    pairs = read_table(spark, data_dir, "position_pairs")
+
+    def corners(x: str, y: str):
+        def near(c: str):
+            whole = F.array_distinct(F.array(F.floor(c), F.ceil(c)))
+            return F.transform(whole, lambda v: F.struct(v.try_cast("int").alias("at"), F.abs(F.col(c) - v).alias("off")))
+
+        return F.explode(F.flatten(F.transform(near(x), lambda a: F.transform(near(y), lambda b: F.struct(
+            a["at"].alias("x"), b["at"].alias("y"), (a["off"] + b["off"]).alias("off"))))))
+
+    finite = F.lit(True)
+    for c in ("ax", "ay", "bx", "by"):
+        finite = finite & (F.abs(c) < 2.0 ** 31)
+    sides = pairs.filter(finite).withColumn("a", corners("ax", "ay")).withColumn("b", corners("bx", "by"))
+    # Moves lead both ways, so each two cells are searched in one direction only.
+    low, high = F.least(F.struct("a.x", "a.y"), F.struct("b.x", "b.y")), F.greatest(F.struct("a.x", "a.y"), F.struct("b.x", "b.y"))
+    options = sides.select("pair_id", "graph_id", (F.col("a.off") + F.col("b.off")).alias("off"), low.alias("s"), high.alias("e")).select(
+        "pair_id", "graph_id", "off", F.col("s.x").alias("sx"), F.col("s.y").alias("sy"), "e.x", "e.y")
+    hops = pair_hops(options, _cells(spark, data_dir))
+    best = options.join(hops, ["graph_id", "sx", "sy", "x", "y"]).groupBy("pair_id").agg(
+        F.min(F.col("off") + F.col("hops")).alias("distance"))
+    return pairs.select("pair_id", "graph_id").join(best, "pair_id", "left")
+
+
+def agent_route_efficiency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per agent: its logged routes, those that arrive at a target, and how much longer than the shortest they are."""
+    cells = _cells(spark, data_dir)
+    shortest = grid_costs(_with_start(cells), F.col("is_start"), F.col("kind") == "target").select(
+        "graph_id", F.col("x").alias("end_x"), F.col("y").alias("end_y"), F.col("cost").cast("bigint").alias("shortest"))
+    arrived = route_replay(spark, data_dir).filter(F.col("legal") & F.col("on_target")).join(
+        shortest, ["graph_id", "end_x", "end_y"]).select("route_id", "cost", "shortest")
+    logs = read_table(spark, data_dir, "route_logs").select("route_id", "agent").join(arrived, "route_id", "left")
+    return logs.groupBy("agent").agg(
+        F.count(F.lit(1)).alias("n_routes"), F.count("cost").alias("n_arrived"),
+        F.count_if(F.col("cost") == F.col("shortest")).alias("n_shortest"),
+        F.avg(F.col("cost") - F.col("shortest")).alias("avg_excess"),
+        F.try_divide(F.sum("cost"), F.sum("shortest")).alias("ratio"))
+
+
 _MOVE_OFFSETS = {"North": (0, 1), "South": (0, -1), "East": (1, 0), "West": (-1, 0), "Stop": (0, 0)}
 
 

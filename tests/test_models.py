@@ -1,11 +1,13 @@
 """Panel recoding and joins, fold assignment, AUC and the cross-validated models."""
 
+import datetime as dt
 import math
 
 import numpy as np
 from pyspark.sql import functions as F
 
 from fuelcast.operators import ml
+from fuelcast.operators.forest import forest_cv
 from fuelcast.operators.ordering import positions, stratified_folds
 from fuelcast.operators.panel import above_mean_label, panel_join, recode_features
 
@@ -127,10 +129,10 @@ def test_logistic_reaches_the_optimum(spark):
 def test_forest_is_seeded_and_separates(spark):
     rows = [(0, i % 5 + 1, int(i % 3 == 0), float(i % 3), float(i % 7)) for i in range(200)]
     df = spark.createDataFrame(rows, "g int, fold int, label int, x1 double, x2 double")
-    a = ml.forest_cv(df, ["g"], ["x1", "x2"], seed=5).orderBy("fold", "x1", "x2").collect()
-    b = ml.forest_cv(df, ["g"], ["x1", "x2"], seed=5).orderBy("fold", "x1", "x2").collect()
+    a = forest_cv(df, ["g"], ["x1", "x2"], seed=5).orderBy("fold", "x1", "x2").collect()
+    b = forest_cv(df, ["g"], ["x1", "x2"], seed=5).orderBy("fold", "x1", "x2").collect()
     assert [r.score for r in a] == [r.score for r in b]
-    aucs = ml.auc_by_group(ml.forest_cv(df, ["g"], ["x1", "x2"]), ["fold"]).collect()
+    aucs = ml.auc_by_group(forest_cv(df, ["g"], ["x1", "x2"]), ["fold"]).collect()
     assert all(r.auc >= 0.99 for r in aucs)
 
 
@@ -155,3 +157,54 @@ def test_auc_is_exact_on_many_rows(spark):
     negatives = (rows["label"] == 0).cumsum()[rows["label"] == 1].sum()
     want = negatives / ((rows["label"] == 1).sum() * (rows["label"] == 0).sum())
     assert math.isclose(ml.auc_by_group(scores, ["g"]).first()["auc"], want, rel_tol=1e-12)
+
+
+def test_forests_of_all_groups_grow_together(spark):
+    """One group needs two cuts in a row, one has a constant label, one only constant features and one a single fold."""
+    rng = np.random.default_rng(1)
+    rows = []
+    for i in range(400):
+        a, b, noise = rng.normal(size=3).tolist()
+        rows.append((0, i % 5 + 1, int((a > 0) != (b > 0.5)), a, b, noise))
+        rows.append((1, i % 5 + 1, 1, a, b, noise))
+        rows.append((2, i % 5 + 1, int(i % 4 == 0), 0.0, 0.0, 0.0))
+    rows.append((3, 2, 1, 0.0, 0.0, 0.0))
+    df = spark.createDataFrame(rows, "g int, fold int, label int, a double, b double, noise double")
+    scored = forest_cv(df.repartition(7), ["g"], ["a", "b", "noise"]).toPandas()
+    assert len(scored) == len(rows)
+    own = scored[scored["g"] == 0]
+    assert ((own["score"] > 0.5) == (own["label"] == 1)).mean() > 0.9
+    assert (scored[scored["g"] == 1]["score"] == 1).all()
+    assert scored[scored["g"] == 2].groupby("fold")["score"].agg(["min", "max", "mean"]).eval("min == max and 0.1 < mean < 0.4").all()
+    assert scored[scored["g"] == 3]["score"].isna().all()
+
+
+def test_rolling_naive_bayes_equals_a_fresh_fit_per_month(spark):
+    rng = np.random.default_rng(6)
+    months = [(2000 + m // 12, m % 12 + 1) for m in range(40) if m not in (7, 8, 20)]
+    rows = [(g, dt.date(y, m, 1), float(y), rng.normal(), None if rng.random() < 0.1 else int(rng.random() < 0.5 if g else 1))
+            for g in (0, 1) for y, m in months]
+    schema = "g int, month date, year double, x double, label int"
+
+    def scores(some):
+        frame = ml.naive_bayes_rolling(spark.createDataFrame(some, schema), ["g"], "month", ["year", "x"], horizon=2, min_train=3)
+        return {(r["g"], r["month"]): (r["n_train"], r["score"]) for r in frame.collect()}
+
+    got = scores(rows)
+    for g, month, *own, _ in rows:
+        known = [r for r in rows if r[0] == g and r[4] is not None
+                 and (month.year - r[1].year) * 12 + month.month - r[1].month >= 2]
+        n, score = got[g, month]
+        assert n == len(known)
+        if n < 3:
+            assert score is None
+            continue
+        x, y = np.array([r[2:4] for r in known]), np.array([r[4] for r in known])
+        like = {}
+        for c in set(y):
+            var = x[y == c].var(axis=0) + 1e-9 * x.var(axis=0).max()
+            like[c] = math.log((y == c).mean()) - 0.5 * (np.log(2 * math.pi * var) + (own - x[y == c].mean(axis=0)) ** 2 / var).sum()
+        want = {(0,): 0.0, (1,): 1.0}.get(tuple(like)) if len(like) == 1 else 1 / (1 + math.exp(min(700, like[0] - like[1])))
+        assert abs(score - want) < 1e-6
+    early = [r for r in rows if r[1] < dt.date(2002, 3, 1)]
+    assert all(got[k] == (n, s) or abs(got[k][1] - s) < 1e-12 for k, (n, s) in scores(early).items())

@@ -145,3 +145,31 @@ def test_period_change_and_alignment(spark):
 def test_any_token_handles_null(spark):
     df = spark.createDataFrame([(None,), ("oil",)], "t string")
     assert [r.m for r in df.select(any_token_in(F.col("t"), ["oil"]).alias("m")).collect()] == [False, True]
+
+
+def test_lag_correlations_equal_plain_ones(spark):
+    import numpy as np
+    rng = np.random.default_rng(2)
+    months = [dt.date(2000 + m // 12, m % 12 + 1, 1) for m in range(30)]
+    signal = {(r, m): float(rng.normal()) for r in (1, 2) for m in months if rng.random() < 0.8}
+    target = {(r, m): float(rng.normal()) for r in (1, 2, 3) for m in months if rng.random() < 0.8}
+    signal |= {(3, months[0]): 1.0, (3, months[1]): 1.0}
+
+    def frame(values):
+        return spark.createDataFrame([("s", r, m, v) for (r, m), v in values.items()], "signal string, region int, month date, delta double")
+
+    out = series.lag_correlations(frame(signal), frame(target).drop("signal"), ["signal"], ["region"], 12)
+    got = {(r["region"], r["lag"]): (r["n"], r["corr"]) for r in out.collect()}
+    for region in (1, 2, 3):
+        for lag in range(13):
+            pairs = [(v, target[region, months[i + lag]]) for (r, m), v in signal.items() if r == region
+                     for i in [months.index(m)] if i + lag < 30 and (region, months[i + lag]) in target]
+            if not pairs:
+                assert (region, lag) not in got
+                continue
+            n, corr = got[region, lag]
+            assert n == len(pairs)
+            if region == 3:
+                assert corr is None
+            else:
+                assert abs(corr - np.corrcoef(np.array(pairs).T)[0, 1]) < 1e-9
