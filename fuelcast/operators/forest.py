@@ -66,12 +66,15 @@ def columns(batch: pa.RecordBatch) -> tuple[np.ndarray, ...]:
     return group, fold, label, key, batch["_bins"].flatten().to_numpy().reshape(len(group), -1)
 
 
-def count_cells(trees: Trees, open_nodes: np.ndarray, folds: int, features: int, seed: int):
-    """Weight and class-1 weight of the training rows per open node, feature and bin, summed over a task's rows."""
-    number = np.full(trees.feature.size, -1, np.int64)
-    number[open_nodes] = np.arange(len(open_nodes))
+def count_cells(trees: Trees, open_nodes: np.ndarray, names: np.ndarray, folds: int, features: int, seed: int):
+    """Weight and class-1 weight of the training rows per open node, feature and bin, summed over a task's rows.
+
+    ``open_nodes`` are positions in the flattened trees, ``names`` what the result calls them.
+    """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        number = np.full(trees.feature.size, -1, np.int64)
+        number[open_nodes] = np.arange(len(open_nodes))
         total = np.zeros((2, len(open_nodes) * features * BINS))
         for batch in batches:
             group, fold, label, key, bins = columns(batch)
@@ -91,7 +94,7 @@ def count_cells(trees: Trees, open_nodes: np.ndarray, folds: int, features: int,
         for low in range(0, len(some), 100_000):
             cell = some[low:low + 100_000]
             yield pa.RecordBatch.from_arrays(
-                [pa.array(open_nodes[cell // (features * BINS)]), pa.array((cell // BINS % features).astype(np.int32)),
+                [pa.array(names[cell // (features * BINS)]), pa.array((cell // BINS % features).astype(np.int32)),
                  pa.array((cell % BINS).astype(np.int32)), pa.array(total[0][cell]), pa.array(total[1][cell])],
                 ["node", "feature", "bin", "weight", "positive"])
 
@@ -100,7 +103,8 @@ def count_cells(trees: Trees, open_nodes: np.ndarray, folds: int, features: int,
 
 def best_cuts(cells: DataFrame) -> DataFrame:
     """Per node and feature the cut that lowers Gini impurity most: bin, gain, and the weights on its left and in all."""
-    summed = cells.groupBy("node", "feature", "bin").agg(F.sum("weight").alias("w"), F.sum("positive").alias("p"))
+    # Tasks have summed their rows already, so one shuffle serves the sums and the running sums.
+    summed = cells.repartition("node", "feature").groupBy("node", "feature", "bin").agg(F.sum("weight").alias("w"), F.sum("positive").alias("p"))
     every = Window.partitionBy("node", "feature")  # one row per bin
     upto = every.orderBy("bin").rowsBetween(Window.unboundedPreceding, 0)
     sums = summed.select("node", "feature", "bin", F.sum("w").over(upto).alias("wl"), F.sum("p").over(upto).alias("pl"),
@@ -122,13 +126,18 @@ def grow(rows: DataFrame, groups: int, folds: int, features: int, num_trees: int
     rng = np.random.default_rng(seed)
     feature, cut, share = (a.reshape(-1) for a in trees)
     open_nodes = np.arange(groups * folds * num_trees) * shape[2]
-    for _ in range(max_depth):
+    for depth in range(max_depth):
         at_once = max(1, CELLS // (features * BINS))
-        parts = [open_nodes[i:i + at_once] for i in range(0, len(open_nodes), at_once)]
-        found = [r for part in parts for r in best_cuts(rows.mapInArrow(
-            count_cells(trees, part, folds, features, seed), CELL_SCHEMA)).orderBy("node", "feature").collect()]
+        levels = 2 ** (depth + 1) - 1
+        so_far = Trees(*(a[:, :, :levels].copy() for a in trees))
+        found = []
+        for low in range(0, len(open_nodes), at_once):
+            part = open_nodes[low:low + at_once]
+            counted = rows.mapInArrow(count_cells(
+                so_far, part // shape[2] * levels + part % shape[2], part, folds, features, seed), CELL_SCHEMA)
+            found += best_cuts(counted).collect()
         options: dict[int, list] = {}
-        for r in found:
+        for r in sorted(found, key=lambda r: (r["node"], r["feature"])):
             share[r["node"]] = r["p"] / r["w"]
             if r["gain"] > 1e-9:
                 options.setdefault(r["node"], []).append(r)
