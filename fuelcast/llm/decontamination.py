@@ -25,11 +25,12 @@ SPAN = 10
 WINDOW = 20
 AGREE = 0.8
 PART_WORDS = 250_000
+SHORTEST = 5  # words from which an item counts wherever it stands; shorter ones are found everywhere by chance
 
 
 def plain_words(text: Column) -> Column:
-    """Lower-cased runs of letters and digits."""
-    return F.split(F.lower(text), r"[^\p{L}\p{N}]+")
+    """Lower-cased runs of letters and digits; an empty word may follow the last one."""
+    return F.split(F.regexp_replace(F.lower(text), r"^[^\p{L}\p{N}]+", ""), r"[^\p{L}\p{N}]+")
 
 
 def seeded(df: DataFrame, words: str, place: str) -> DataFrame:
@@ -42,29 +43,51 @@ def seeded(df: DataFrame, words: str, place: str) -> DataFrame:
             .select("*", F.explode(F.array(*(seed(i, m) for i, m in enumerate(MASKS)))).alias("seed")))
 
 
+def whole_items(texts: DataFrame, items: DataFrame, lengths: list[int]) -> DataFrame:
+    """Places where an item shorter than the masks stands word for word, found by a hash of all its words.
+
+    Items of fewer than ``SHORTEST`` words only count where they are the whole text.
+    """
+    found = []
+    for n in lengths:
+        if n < SHORTEST:
+            places = texts.where(F.size("doc") <= n + 1).withColumn("doc", F.array_remove("doc", "")).withColumn("at", F.lit(0))
+            places = places.where(F.size("doc") == n)
+        else:
+            places = texts.where(F.size("doc") >= n).withColumn("at", F.explode(F.sequence(F.lit(0), F.size("doc") - n)))
+        own = F.slice("doc", F.col("at") + 1, n)
+        some = items.where(F.size("item") == n).select("item_id", "item", F.xxhash64("item").alias("key"))
+        found.append(places.withColumn("key", F.xxhash64(own)).join(F.broadcast(some), "key").where(own == F.col("item")).select(
+            "doc_id", "row_id", "item_id", F.struct(F.lit(n).alias("matched"), (-F.col("at")).alias("before")).alias("best")))
+    return functools.reduce(DataFrame.union, found)
+
+
 def overlaps(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Pairs of documents and benchmark items that share a passage.
 
     ``docs`` has doc_id and text, ``benchmark`` item_id and text. One row per pair:
     doc_id, row_id (hash of id and text), item_id, matched (most equal words in one
     window of 20, or of the whole item if that is shorter) and start (the first such
-    window's place among the document's words). Null texts and texts of fewer than
-    10 words overlap with nothing; rows that repeat an id count each for itself.
+    window's place among the document's words). Items of 5 to 9 words are found word for
+    word, shorter ones where they are the whole text. Null texts overlap with nothing;
+    rows that repeat an id count each for itself.
     """
     items = (benchmark.select("item_id", F.filter(plain_words(F.col("text")), lambda x: x != "").alias("item"))
-             .where(F.size("item") >= SPAN).distinct())
-    size = items.agg(F.sum(F.size("item"))).first()[0] or 0
-    parts = -(-size // PART_WORDS) or 1
+             .where(F.size("item") > 0).distinct())
+    size, short = items.agg(F.sum(F.size("item")), F.sort_array(F.collect_set(F.when(F.size("item") < SPAN, F.size("item"))))).first()
+    parts = -(-(size or 0) // PART_WORDS) or 1
     texts = docs.select("doc_id", F.xxhash64("doc_id", "text").alias("row_id"), plain_words(F.col("text")).alias("doc"))
     places = seeded(texts, "doc", "at")
 
-    found = []
+    found, whole = [], []
     for part in range(parts):
         some = items.where(F.pmod(F.xxhash64("item_id", "item"), F.lit(parts)) == part)
         some = some.withColumn("item_key", F.xxhash64("item_id", "item"))
         seeds = seeded(some, "item", "item_at").select("seed", "item_key", "item_at")
         # Both sides to broadcast hold about PART_WORDS words.
         found.append(places.join(F.broadcast(seeds), "seed").join(F.broadcast(some), "item_key"))
+        if short:
+            whole.append(whole_items(texts, some, short))
     hits = functools.reduce(DataFrame.union, found)
 
     length = F.least(F.size("item"), F.lit(WINDOW))
@@ -80,8 +103,9 @@ def overlaps(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
     best = F.array_max(F.transform(F.sequence("lowest", "highest"), lambda first: F.struct(
         matched(first).alias("matched"), (-F.greatest(F.lit(0), first + F.col("shift"))).alias("before"))))
-    return (hits.select("doc_id", "row_id", "item_id", "length", best.alias("best"))
-            .where(F.col("best.matched") >= AGREE * F.col("length"))
+    passages = (hits.select("doc_id", "row_id", "item_id", "length", best.alias("best"))
+                .where(F.col("best.matched") >= AGREE * F.col("length")).drop("length"))
+    return (functools.reduce(DataFrame.union, [passages, *whole])
             .groupBy("doc_id", "row_id", "item_id").agg(F.max("best").alias("best"))
             .select("doc_id", "row_id", "item_id", "best.matched", (-F.col("best.before")).alias("start")))
 

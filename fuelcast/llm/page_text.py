@@ -40,7 +40,8 @@ NAMED = re.compile(r"""\b(?:class|id)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.I
 CONTAINERS = frozenset("body div main article section aside nav header footer form figure ul ol dl table details".split())
 INLINE = frozenset("a abbr b bdi bdo cite code data dfn em font i img ins kbd label mark q s samp small span strong "
                    "sub sup time tt u var wbr br del".split())
-LEFT_OUT = frozenset("nav footer aside form".split())
+LEFT_OUT = frozenset("nav footer aside".split())
+LINKED = 0.5  # share of text in links from which blocks beside the article count as a list of links
 # Class names and ids made of these words name menus, adverts, notices and reader comments.
 SIDE_WORD = re.compile(
     r"ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|notice|popup|modal|newsletter|subscribe|"
@@ -58,11 +59,15 @@ def names_side_matter(names: str) -> bool:
 
 
 class Block(NamedTuple):
-    """A paragraph, heading or list entry with the number of the container it stands in."""
+    """A paragraph, heading or list entry with the number of the container it stands in.
+
+    ``linked`` is the share of its characters that stand in links.
+    """
 
     container: int
     text: str
     is_title: bool
+    linked: float
 
 
 class Page(NamedTuple):
@@ -79,22 +84,28 @@ def read_page(source: str) -> Page:
     blocks: list[Block] = []
     parts: list[str] = []
     current, at, title = 0, 0, False
+    in_link, link_chars = False, 0
 
     def close_block() -> None:
-        text = " ".join(references.unescape("".join(parts)).split())
+        joined = "".join(parts)
+        text = " ".join(references.unescape(joined).split())
         if text and not hidden[current]:
-            blocks.append(Block(current, text, title))
+            blocks.append(Block(current, text, title, link_chars / len(joined)))
         parts.clear()
 
     for m in MARKUP.finditer(source):
         parts.append(source[at:m.start()])
+        link_chars += in_link * (m.start() - at)
         at = m.end()
         tag = (m["tag"] or "").lower()
         if not tag or tag in INLINE:
             if tag == "br":
                 parts.append(" ")
+            if tag == "a":
+                in_link = not m["end"]
             continue
         close_block()
+        link_chars = 0
         title = tag == "h1" and not m["end"]
         if tag not in CONTAINERS:
             continue
@@ -111,7 +122,7 @@ def read_page(source: str) -> Page:
         paths.append(f"{paths[current]}/{tag}" + "".join(f".{x}" for x in sorted(set(re.sub(r"\d+", "#", names.lower()).split()))))
         tags.append(tag)
         hidden.append(drop)
-        side.append(tag != "body" and names_side_matter(names))
+        side.append(tag == "form" or tag != "body" and names_side_matter(names))
         current = len(parents) - 1
     parts.append(source[at:])
     close_block()
@@ -139,9 +150,21 @@ def characters(page: Page) -> list[int]:
 
 
 def own_container(page: Page) -> tuple[int, int]:
-    """The smallest container of most of the page's text and its headline, with its characters."""
+    """The container of the page's article, with its characters.
+
+    It is the smallest one with most of the page's text, or the highest one around it
+    that adds more text than links: sections, leads and headlines beside the longest part
+    belong to the article. The search ends at an article or main element, and below the body.
+    """
     held = characters(page)
-    best = max(i for i, n in enumerate(held) if n >= MOST_TEXT * held[0])
+    linked = characters(page._replace(blocks=[b._replace(text=b.text[:round(b.linked * len(b.text))]) for b in page.blocks]))
+    best = place = max(i for i, n in enumerate(held) if n >= MOST_TEXT * held[0])
+    around = above(page, best)
+    ends = [i for i in around if last_tag(page, i) in ("article", "main")]
+    while place > 0 and place not in ends[-1:] and last_tag(page, page.parents[place]) not in ("", "body"):
+        place = page.parents[place]
+        if ends or linked[place] - linked[best] <= LINKED * (held[place] - held[best]):
+            best = place
     for block in page.blocks:
         if block.is_title:
             place = best
@@ -153,6 +176,10 @@ def own_container(page: Page) -> tuple[int, int]:
     return best, held[best]
 
 
+def last_tag(page: Page, container: int) -> str:
+    return page.paths[container].rpartition("/")[2].partition(".")[0]
+
+
 def above(page: Page, container: int) -> list[int]:
     """A container and all that it stands in."""
     out = []

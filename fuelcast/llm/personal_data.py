@@ -31,7 +31,7 @@ LOCAL = b"ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-"
 SHAPES = 1 << 12
 SIZES = 24
 SAMPLE_ROWS = 800
-SAMPLE_CHARS = 2000
+SAMPLE_CHARS = 1_500_000
 
 
 def luhn(digits: bytes) -> bool:
@@ -143,10 +143,9 @@ def personal_spans(model: Crf, text: str | Column) -> Column:
         block, *find_personal(model, block), KINDS, lambda s: (KINDS.index(s[0]), s[1])))(text)
 
 
-def training_texts(docs: DataFrame, rows: int = SAMPLE_ROWS) -> list[str]:
-    """The starts of at most ``rows`` texts that hold an @ or a long number, chosen by a hash; only the fit uses them."""
-    return sample_texts(docs.select(F.substring("text", 1, SAMPLE_CHARS).alias("text")),
-                        F.col("text").rlike(r"@|[0-9][0-9 .()-]{6}"), rows)
+def training_texts(docs: DataFrame, rows: int = SAMPLE_ROWS, chars: int = SAMPLE_CHARS) -> list[str]:
+    """At most ``rows`` whole texts that hold an @ or a long number, chosen by a hash; only the fit uses them."""
+    return sample_texts(docs, F.col("text").rlike(r"@|[0-9][0-9 .()-]{6}"), rows, chars)
 
 
 def document_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:

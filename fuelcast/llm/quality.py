@@ -20,13 +20,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fuelcast.llm import words as w
-from fuelcast.llm.tables import read_table, spare_name
+from fuelcast.llm.tables import first_rows, read_table, spare_name
 
 ENTRIES = 1 << 17
 CHARACTER_RUNS = (3, 5)
 KEEP_FROM = 0.7
 SAMPLE_ROWS = 3000
-SAMPLE_CHARS = 20_000
+SAMPLE_CHARS = 12_000_000
 
 
 class QualityModel(NamedTuple):
@@ -101,20 +101,21 @@ def quality_score(model: QualityModel, text: str | Column) -> Column:
     return function(text)["score"]
 
 
-def labelled_sample(docs: DataFrame, labels: DataFrame, rows: int = SAMPLE_ROWS) -> tuple[list[str], list[int]]:
-    """Texts and labels of at most ``rows`` labelled documents, chosen by a hash of the id.
+def labelled_sample(docs: DataFrame, labels: DataFrame, rows: int = SAMPLE_ROWS, chars: int = SAMPLE_CHARS) -> tuple[list[str], list[int]]:
+    """Whole texts and labels of at most ``rows`` labelled documents, chosen by a hash of the id.
 
-    Only the fitting uses this sample, and of each text at most ``SAMPLE_CHARS``
-    characters. Ids whose CRC-32 leaves 2 on division by 4 are held out. Null
-    ids, texts and labels are skipped; of an id's different labels the highest counts.
+    Only the fitting uses this sample, which holds at most ``chars`` characters in all. Ids
+    whose CRC-32 leaves 2 on division by 4 are held out. Null ids, texts and labels are
+    skipped; of an id's different labels the highest counts, of its texts the shortest.
     """
     chosen = (labels.where(F.col("quality").isin(0, 1) & ~held_out(F.col("doc_id")))
               .groupBy("doc_id").agg(F.max("quality").alias("label"))
               .orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows))
-    texts = docs.select("doc_id", F.substring("text", 1, SAMPLE_CHARS).alias("text")).where("text is not null")
     # At most ``rows`` pairs of numbers: small enough to send to every executor.
-    found = texts.join(F.broadcast(chosen), "doc_id").orderBy("doc_id", "text").limit(rows).collect()
-    return [r["text"] for r in found], [r["label"] for r in found]
+    found = docs.select("doc_id", "text").where("text is not null").join(F.broadcast(chosen), "doc_id").select(
+        F.xxhash64("doc_id").alias("place"), "doc_id", "text", "label")
+    sample = sorted(first_rows(found, rows, chars), key=lambda r: r["doc_id"])
+    return [r["text"] for r in sample], [r["label"] for r in sample]
 
 
 def held_out(doc_id: Column) -> Column:

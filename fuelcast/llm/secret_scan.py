@@ -30,7 +30,7 @@ TOKEN = b"ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_=-"
 LEAST_RANDOM = 16
 EVIDENCE = 12.0  # log likelihood ratio from which a token counts as random
 SAMPLE_ROWS = 2000
-SAMPLE_CHARS = 20_000
+SAMPLE_CHARS = 10_000_000
 
 
 class RandomnessModel(NamedTuple):
@@ -113,14 +113,14 @@ def redacted(model: RandomnessModel, text: str | Column) -> Column:
     return w.text_function("struct<text:string>", pa.schema([("text", pa.string())]), lambda: work)(text)["text"]
 
 
-def labelled_strings(docs: DataFrame, rows: int = SAMPLE_ROWS) -> tuple[list[str], list[bool]]:
+def labelled_strings(docs: DataFrame, rows: int = SAMPLE_ROWS, chars: int = SAMPLE_CHARS) -> tuple[list[str], list[bool]]:
     """Random and ordinary strings from at most ``rows`` documents that assign a secret.
 
-    What the rules find is random; the other words of the same texts are ordinary.
-    Only the first ``SAMPLE_CHARS`` characters of each serve as sample.
+    What the rules find is random; the other words of the same texts are ordinary. Whole
+    texts are read, of at most ``chars`` characters in all.
     """
     assigned = F.col("text").rlike(r"(?i)(password|passwd|secret|token|api_?key)[\"']?\x20*[:=]|AKIA[A-Z0-9]{16}")
-    texts = sample_texts(docs.select(F.substring("text", 1, SAMPLE_CHARS).alias("text")), assigned, rows)
+    texts = sample_texts(docs, assigned, rows, chars)
     samples, is_random = [], []
     for text in (t.encode() for t in texts):
         low = text.lower()

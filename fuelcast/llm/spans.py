@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import bisect
 import hashlib
 from collections.abc import Callable
 
@@ -16,9 +17,21 @@ Span = tuple[str, int, int]
 def without_overlaps(spans: list[Span], taken: list[Span]) -> list[Span]:
     """The spans, longest first, that touch neither ``taken`` nor a span kept before."""
     kept: list[Span] = []
+    # Ranges in use, joined where they overlap, so that only the neighbours of a span can touch it.
+    starts: list[int] = []
+    ends: list[int] = []
+    for _, start, end in sorted(taken, key=lambda s: s[1]):
+        if ends and start < ends[-1]:
+            ends[-1] = max(ends[-1], end)
+        else:
+            starts.append(start)
+            ends.append(end)
     for span in sorted(spans, key=lambda s: (s[1] - s[2], s[1])):
-        if all(span[2] <= a or b <= span[1] for _, a, b in [*taken, *kept]):
+        at = bisect.bisect_left(starts, span[2])
+        if at == 0 or ends[at - 1] <= span[1]:
             kept.append(span)
+            starts.insert(at, span[1])
+            ends.insert(at, span[2])
     return kept
 
 

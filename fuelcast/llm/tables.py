@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 SCHEMAS = {
@@ -25,16 +25,28 @@ def spare_name(df: DataFrame, wanted: str) -> str:
     return wanted
 
 
-def sample_texts(texts: DataFrame, wanted: Column, rows: int) -> list[str]:
-    """At most ``rows`` different texts (column text) for which ``wanted`` holds, those of the smallest hashes.
+def first_rows(found: DataFrame, rows: int, chars: int) -> list[Row]:
+    """The first rows of ``found`` in the order of its column ``place``, a number: at most ``rows``, each with its whole text.
 
-    Tasks first send hashes alone, so what reaches the driver doesn't grow with the
-    number of tasks.
+    They hold at most ``chars`` characters together, unless the first text alone has more. Of
+    rows with the same place one counts. Tasks first send places and sizes, then only the
+    chosen texts, so what reaches the driver doesn't grow with the number of tasks.
     """
-    key = F.xxhash64("text")
-    last = (texts.where(wanted).select(key.alias("key")).distinct().orderBy("key").limit(rows)
-            .agg(F.max("key")).first()[0])
+    sizes = found.groupBy("place").agg(F.min(F.length("text")).alias("size")).orderBy("place").limit(rows).agg(
+        F.sort_array(F.collect_list(F.struct("place", "size")))).first()[0]
+    last, total = None, 0
+    for place, size in sizes:
+        total += size
+        if last is not None and total > chars:
+            break
+        last = place
     if last is None:
         return []
-    found = texts.where(key <= last).where(wanted).groupBy(key.alias("key")).agg(F.min("text").alias("text"))
-    return [r["text"] for r in found.orderBy("key").collect()]
+    row = F.min(F.struct(F.length("text"), "text", *[c for c in found.columns if c not in ("place", "text")])).alias("row")
+    return found.where(F.col("place") <= last).groupBy("place").agg(row).select("row.*").collect()
+
+
+def sample_texts(texts: DataFrame, wanted: Column, rows: int, chars: int) -> list[str]:
+    """Different whole texts (column text) for which ``wanted`` holds, those of the smallest hashes (see ``first_rows``)."""
+    found = texts.where(wanted).select(F.xxhash64("text").alias("place"), "text")
+    return sorted(r["text"] for r in first_rows(found, rows, chars))
