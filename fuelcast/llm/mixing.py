@@ -133,13 +133,16 @@ def attach_plan(sized: DataFrame, plan: DataFrame) -> DataFrame:
 
 
 def mixed_documents(spark: SparkSession, data_dir: str, seed: int = 11) -> DataFrame:
-    """How many words of each of the ``documents`` the mix takes, repeats counted; one row per document."""
+    """How many words of each of the ``documents`` the mix takes, repeats counted; one row per document.
+
+    ``shards`` names the output shard of each copy, as the splitting tree dealt them.
+    """
     checkpoint_root(spark)
     docs = read_table(spark, data_dir, "documents")
     sized = docs.select("doc_id", F.col("source").alias("mix_source"), F.xxhash64(F.lit(seed), "doc_id").alias("mix_hash"),
                         word_count("text").alias("size")).checkpoint()
     return attach_plan(sized, plan_mix(sized, seed)).select(
-        "doc_id", "size", "source_size", "target", (F.col("size") * F.size("shards")).alias("taken"))
+        "doc_id", "size", "source_size", "target", (F.col("size") * F.size("shards")).alias("taken"), "shards")
 
 
 def mix(docs: DataFrame, seed: int = 11) -> DataFrame:
