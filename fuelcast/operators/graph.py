@@ -146,7 +146,8 @@ def fewest_hop_routes(edges: DataFrame, sources: DataFrame, targets: DataFrame,
 
 
 def least_cost_routes(edges: DataFrame, sources: DataFrame, with_routes: bool = True,
-                      max_rounds: int = DEFAULT_MAX_ROUNDS) -> DataFrame:
+                      max_rounds: int = DEFAULT_MAX_ROUNDS, targets: DataFrame | None = None,
+                      estimates: DataFrame | None = None) -> DataFrame:
     """Least-cost labels from each source to every node it reaches (label-correcting rounds).
 
     A label is (cost, hops, ords, actions) and labels compare in that order,
@@ -154,15 +155,22 @@ def least_cost_routes(edges: DataFrame, sources: DataFrame, with_routes: bool =
     ordinals. Reaching a node early does not end its search: a round relaxes
     only the labels that improved in the previous round, until none improves.
 
-    sources: graph_id, source, node. Returns graph_id, source, node, cost,
-    hops (and ords, actions when ``with_routes``).
+    sources: graph_id, source, node, and optionally the cost at which a node starts.
+    Returns graph_id, source, node, cost, hops (and ords, actions when ``with_routes``).
+
+    With ``targets`` (graph_id, node) the search only goes on where a cheaper way to a
+    target may still lie: a label whose cost plus estimate reaches the cost of a target
+    found so far isn't followed. ``estimates`` (graph_id, node, h, and source if they differ by
+    it) holds lower bounds of the remaining cost, consistent along edges, 0 where absent. Costs are then exact for
+    the cheapest target and every node whose cost plus estimate is below it.
     """
     spark = sources.sparkSession
     store = RoundStore(spark, "costs")
     keys = ["graph_id", "source", "node"]
     label_fields = ["cost", "hops", "ords", "actions"] if with_routes else ["cost", "hops"]
-    start = sources.select(*keys).distinct().select(
-        *keys, F.lit(0.0).alias("cost"), F.lit(0).alias("hops"),
+    first_cost = F.col("cost") if "cost" in sources.columns else F.lit(0.0)
+    start = sources.groupBy(*keys).agg(F.min(first_cost.cast("double")).alias("cost")).select(
+        *keys, "cost", F.lit(0).alias("hops"),
         *([F.array().cast("array<bigint>").alias("ords"), F.array().cast("array<string>").alias("actions")]
           if with_routes else []),
     )
@@ -191,9 +199,23 @@ def least_cost_routes(edges: DataFrame, sources: DataFrame, with_routes: bool =
         ).select(*keys, "_better", *[F.col(f"_l.{c}").alias(c) for c in label_fields])
         merged = store.save_lazy(merged)
         improved = merged.filter("_better").drop("_better")
+        if targets is not None:
+            improved = _still_promising(improved, merged, targets, estimates)
         n = improved.count()
         best = merged.drop("_better")
         if n == 0:
             break
         improved = sized(improved, n)
     return best
+
+
+def _still_promising(improved: DataFrame, best: DataFrame, targets: DataFrame, estimates: DataFrame | None) -> DataFrame:
+    """The labels from which a target may be reached more cheaply than the cheapest one found."""
+    limit = best.join(targets, ["graph_id", "node"], "left_semi").groupBy("graph_id", "source").agg(F.min("cost").alias("_limit"))
+    out = improved.join(limit, ["graph_id", "source"], "left")
+    ahead = F.lit(0.0)
+    if estimates is not None:
+        keys = [c for c in ("graph_id", "source", "node") if c in estimates.columns]
+        out = out.join(estimates.select(*keys, F.col("h").alias("_h")), keys, "left")
+        ahead = F.coalesce("_h", F.lit(0.0))
+    return out.filter(F.col("_limit").isNull() | (F.col("cost") + ahead < F.col("_limit"))).select(*improved.columns)

@@ -109,3 +109,66 @@ def most_likely_paths(readings: DataFrame, cells: DataFrame) -> DataFrame:
     grid = trk.cells_of_entities(used, cells)
     return used.groupBy("graph_id", "entity_id").cogroup(grid.groupBy("_graph", "_entity")).applyInPandas(
         estimate_group, PATH_SCHEMA)
+
+
+# Weights of the moves that each policy makes from a cell, by direction.
+POLICIES = {
+    "uniform": {"Stop": 1, "North": 1, "South": 1, "East": 1, "West": 1},
+    "stationary": {"Stop": 1, "North": 0, "South": 0, "East": 0, "West": 0},
+    "biased": {"Stop": 1, "North": 1, "South": 2, "East": 1, "West": 1},
+}
+POLICY_SCHEMA = "entity_id bigint, graph_id bigint, policy string, n_steps bigint, log_likelihood double, share double"
+
+
+def log_likelihood(prior: np.ndarray, weights: list[np.ndarray], sources: np.ndarray, policy: dict[str, int]) -> float:
+    """Log of the summed probability of all paths; beliefs are scaled to 1 after each step, so nothing underflows."""
+    here = sources < len(sources)
+    # A cell's neighbour above enters it by South, the one to its right by West, and so on.
+    enter = np.array([policy[d] for d in ("Stop", "South", "North", "West", "East")])
+    leave = np.array([policy[d] for d in ("Stop", "North", "South", "East", "West")])
+    share = np.append(1 / (here * leave).sum(axis=1), 0.0)
+    p, total = prior, 0.0
+    for step, weight in enumerate(weights):
+        if step:
+            p = ((np.append(p, 0.0) * share)[sources] * enter).sum(axis=1)
+        p = p * weight
+        scale = p.sum()
+        if not scale:
+            return -math.inf
+        p, total = p / scale, total + math.log(scale)
+    return total
+
+
+def judge_policies(readings: pd.DataFrame, cells: pd.DataFrame) -> pd.DataFrame:
+    columns = ["entity_id", "graph_id", "policy", "n_steps", "log_likelihood", "share"]
+    rows = readings.sort_values("step")
+    rows = rows[~rows["reading"].isna().cummax()]
+    if rows.empty:
+        return pd.DataFrame(columns=columns)
+    xs, ys = cells["x"].to_numpy(np.int64), cells["y"].to_numpy(np.int64)
+    prior = trk.prior_vector(ys)
+    found = np.full(len(POLICIES), -np.inf)
+    if prior.any():
+        weights = [trk.reading_weights(xs, ys, *s) for s in rows[["sensor_x", "sensor_y", "reading"]].to_numpy(np.int64)]
+        sources, _ = moves_into(xs, ys)
+        found = np.array([log_likelihood(prior, weights, sources, p) for p in POLICIES.values()])
+    some = np.isfinite(found)
+    share = np.exp(found - found.max()) if some.any() else np.full(len(found), np.nan)
+    share = share / share.sum()
+    return pd.DataFrame({
+        "entity_id": rows["entity_id"].iloc[0], "graph_id": rows["graph_id"].iloc[0], "policy": list(POLICIES), "n_steps": len(rows),
+        "log_likelihood": pd.Series(found).where(some).astype("Float64"),
+        "share": pd.Series(np.where(share < 1e-9, 0.0, share)).astype("Float64")})
+
+
+def policy_likelihoods(readings: DataFrame, cells: DataFrame) -> DataFrame:
+    """How well each movement policy explains each entity's readings up to its first null one.
+
+    ``share`` is a policy's likelihood among those of all policies. Readings that a
+    policy can't explain give it a null log_likelihood and share 0; if no policy
+    can, all shares are null. One task holds one entity's readings.
+    """
+    used = readings.select("entity_id", "graph_id", "step", "sensor_x", "sensor_y", "reading")
+    grid = trk.cells_of_entities(used, cells)
+    return used.groupBy("graph_id", "entity_id").cogroup(grid.groupBy("_graph", "_entity")).applyInPandas(
+        judge_policies, POLICY_SCHEMA)

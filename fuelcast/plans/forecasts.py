@@ -5,9 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fuelcast.functions.dates import month_start, utc_date_of_millis
+from fuelcast.functions.text import ascii_lower_bytes
 from fuelcast.operators import series
 from fuelcast.operators.ml import naive_bayes_rolling
-from fuelcast.plans import climate, news, prices
+from fuelcast.plans import climate, news, prices, studies
 
 REGIONS = (1, 5)  # region 0 is the city series
 FEATURES = ["year", "start_month", "end_month", "delta"]
@@ -48,3 +50,21 @@ def signal_lag_correlations(spark: SparkSession, data_dir: str, max_lag: int = 1
     signals = temperature.withColumn("signal", F.lit("temperature")).unionByName(
         sentiment.withColumn("signal", F.lit("sentiment")))
     return series.lag_correlations(signals, target, ["signal"], ["region"], max_lag)
+
+
+def price_move_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words of fuel articles by how much more often they come before a price rise than before a fall.
+
+    An article counts as up or down by the national price change of the month after its own.
+    ``lift`` compares the shares of up and down articles that hold the word; above 1, rises follow.
+    """
+    changes = series.period_change(studies.national_monthly_prices(spark, data_dir), ["series"], "month", "avg_price")
+    moves = changes.select(F.add_months("month", -1).alias("month"), (F.col("delta") > 1e-9).cast("int").alias("up"))
+    pages = news.page_fetch_stage(spark, data_dir).filter(F.col("content").isNotNull() & F.col("ts_ms").isNotNull())
+    articles = pages.select("content", month_start(utc_date_of_millis(F.col("ts_ms"))).alias("month")).join(moves, "month")
+    held = articles.select("up", F.explode(F.array_distinct(
+        F.regexp_extract_all(ascii_lower_bytes(F.col("content")), F.lit("[a-z]+"), F.lit(0)))).alias("word"))
+    counts = held.groupBy("word").agg(F.sum("up").alias("n_up"), F.sum(1 - F.col("up")).alias("n_down"))
+    n_up, n_down = (n or 0 for n in articles.agg(F.sum("up"), F.sum(1 - F.col("up"))).first())
+    return counts.select("word", "n_up", "n_down", (
+        ((F.col("n_up") + 1) / (n_up + 2)) / ((F.col("n_down") + 1) / (n_down + 2))).alias("lift"))

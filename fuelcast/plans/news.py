@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from fuelcast.functions.dates import month_start, utc_date_of_millis
 from fuelcast.functions.text import clean_url, nfkd_ascii, strip_non_ascii
+from fuelcast.operators.fetching import Fetcher, fetch_once
 from fuelcast.operators.news import keyword_filter, latest_by, lexicon_scores
 from fuelcast.session import stage_path
 from fuelcast.sources.sinks import append_stage, exists, is_complete, remove_own_folder, saved_or_built, write_stage
@@ -294,6 +295,20 @@ def fetch_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def fetch_backlog_pages(spark: SparkSession, data_dir: str, fetcher: Fetcher, pause: float = 1.0) -> DataFrame:
+    """Work off the backlog with ``fetcher``: each id that can be retried, with the answer for its URL.
+
+    ``fetcher`` takes a URL and returns a status and a body. Answers are saved under the
+    checkpoint folder as they come; a URL answered once, even by a failure, is never
+    requested again. ``pause`` is the least time in seconds between two requests to a host.
+    """
+    todo = fetch_backlog(spark, data_dir).filter("retryable").select("id", "clean_url").checkpoint()
+    path = stage_path(spark, "backlog_answers", data_dir, follow_input=False)
+    answers = fetch_once(todo.select(F.col("clean_url").alias("url")), fetcher, path, pause)
+    return todo.join(answers.withColumnRenamed("url", "clean_url"), "clean_url", "left").select(
+        "id", "clean_url", "status", "content")
+
+
 def approx_monthly_stories(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate distinct stories per UTC month and lower-cased category.
 

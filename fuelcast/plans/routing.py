@@ -127,6 +127,57 @@ def estimate_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def repaired_estimates(edges: DataFrame, targets: DataFrame, estimates: DataFrame) -> DataFrame:
+    """(graph_id, node, given, h): the greatest consistent estimates that none of the given ones is below.
+
+    Of a node's estimates the largest counts; targets and nodes with none or only
+    negative ones have 0. Each estimate is spread backwards along the edges: h is the
+    least sum of a way's cost and the estimate at its end.
+    """
+    nodes = edges.select("graph_id", F.col("src").alias("node")).union(edges.select("graph_id", "dst")).union(
+        estimates.select("graph_id", "node")).distinct()
+    largest = estimates.filter(~F.isnan("h")).groupBy("graph_id", "node").agg(F.max("h").alias("_h"))
+    goals = targets.select("graph_id", "node").distinct().withColumn("_goal", F.lit(True))
+    given = nodes.join(largest, ["graph_id", "node"], "left").join(goals, ["graph_id", "node"], "left").select(
+        "graph_id", "node", F.when(F.col("_goal").isNull() & (F.col("_h") > 0), F.col("_h")).otherwise(F.lit(0.0)).alias("given"))
+    back = edges.select("graph_id", F.col("dst").alias("src"), F.col("src").alias("dst"), "ord", "action", "cost")
+    starts = given.select("graph_id", F.lit("estimate").alias("source"), "node", F.col("given").alias("cost"))
+    spread = least_cost_routes(back, starts, with_routes=False).select("graph_id", "node", F.col("cost").alias("h"))
+    return given.join(spread, ["graph_id", "node"])
+
+
+def estimate_guided_routes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per graph, the least cost to any goal, found with repaired estimates, and how much searching they save.
+
+    ``n_blind`` and ``n_guided`` count the nodes that a search must visit without and with
+    the estimates; ``n_lowered`` the estimates that were too high. The repaired estimates
+    are saved as a stage.
+    """
+    edges, requests, targets = _edge_inputs(spark, data_dir)
+    path = stage_path(spark, "repaired_estimates", data_dir)
+    repaired = write_stage(repaired_estimates(edges, targets, read_table(spark, data_dir, "estimates")), path)
+    # Both searches run side by side, told apart by their source.
+    starts = requests.select("graph_id", F.explode(F.array(F.lit("guided"), F.lit("blind"))).alias("source"), F.col("source").alias("node"))
+    labels = least_cost_routes(edges, starts, with_routes=False, targets=targets,
+                               estimates=repaired.withColumn("source", F.lit("guided")))
+    cost = labels.filter("source = 'guided'").join(targets, ["graph_id", "node"], "left_semi").groupBy("graph_id").agg(
+        F.min("cost").alias("least"))
+    known = labels.join(cost, "graph_id").join(repaired, ["graph_id", "node"], "left")
+    ahead = F.when(F.col("source") == "guided", F.coalesce("h", F.lit(0.0))).otherwise(F.lit(0.0))
+    below = known.filter(F.col("cost") + ahead < F.col("least") - 1e-9)
+    visited = below.groupBy("graph_id").agg(
+        F.count_if(F.col("source") == "blind").alias("n_blind"), F.count_if(F.col("source") == "guided").alias("n_guided"))
+    lowered = repaired.groupBy("graph_id").agg(F.count_if(F.col("h") < F.col("given") - 1e-9).alias("n_lowered"))
+    out = requests.select("graph_id").join(cost, "graph_id", "left").join(lowered, "graph_id", "left")
+    out = out.join(visited, "graph_id", "left")
+
+    def counted(name: str):
+        return F.when(F.col("least").isNotNull(), F.coalesce(name, F.lit(0))).cast("bigint").alias(name)
+
+    return out.select("graph_id", F.col("least").alias("cost"), F.coalesce("n_lowered", F.lit(0)).cast("bigint").alias("n_lowered"),
+                      counted("n_blind"), counted("n_guided"))
+
+
 # ------------------------------------------------------------------ grids
 
 def _cells(spark, data_dir):

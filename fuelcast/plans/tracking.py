@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from fuelcast.operators import tracking as trk
 from fuelcast.operators.grid_search import grid_costs
-from fuelcast.operators.path_estimate import most_likely_paths
+from fuelcast.operators.path_estimate import most_likely_paths, policy_likelihoods
 from fuelcast.plans import routing as routing_sql
 from fuelcast.plans.routing import _cells, landmark_distances
 from fuelcast.session import stage_path
@@ -243,6 +243,11 @@ def entity_path_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
     return most_likely_paths(_clean(spark, data_dir), _cells(spark, data_dir))
 
 
+def entity_movement_policies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well the uniform, stationary and south-biased policies explain each entity's readings."""
+    return policy_likelihoods(_clean(spark, data_dir), _cells(spark, data_dir))
+
+
 def _final_beliefs(spark, data_dir):
     return forward_beliefs(spark, data_dir).filter(F.col("x").isNotNull())
 

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from fuelcast.operators import tracking as trk
-from fuelcast.operators.path_estimate import best_path, moves_into, most_likely_paths
+from fuelcast.operators.path_estimate import best_path, most_likely_paths, moves_into, policy_likelihoods
 from fuelcast.sources.grid_maps import grid_cells
 from fuelcast.sources.tables import SCHEMAS
 from fuelcast.streaming import beliefs
@@ -46,7 +46,7 @@ def history(entity):
     return rows[:ends[0]] if ends else rows, bool(ends)
 
 
-def weighted_paths(entity):
+def weighted_paths(entity, move=move):
     """Every path over the allowed cells with its probability."""
     rows, _ = history(entity)
     cells = open_cells(rows[0][1]) if rows else []
@@ -137,3 +137,27 @@ def test_back_pointers_of_every_stretch_join_up():
             assert abs(path[k] - path[k - 1]) <= 1
             score += log_move[path[k - 1]] + weights[k][path[k]]
         assert math.isclose(score, best, rel_tol=1e-9)
+
+
+def south_twice(cells, a, b):
+    near = {c: 2 if c == (a[0], a[1] - 1) else 1 for c in cells if abs(c[0] - a[0]) + abs(c[1] - a[1]) <= 1}
+    return near.get(b, 0) / sum(near.values())
+
+
+def test_policies_equal_sums_over_all_paths(tables):
+    got = {}
+    for r in policy_likelihoods(*tables).collect():
+        got.setdefault(r["entity_id"], {})[r["policy"]] = r
+    moves = {"uniform": move, "biased": south_twice, "stationary": lambda cells, a, b: float(a == b)}
+    for entity in {r[0] for r in READINGS} - {7}:
+        rows, _ = history(entity)
+        total = {name: sum(p for _, p in weighted_paths(entity, m)) for name, m in moves.items()}
+        for name, r in got[entity].items():
+            assert r["n_steps"] == len(rows)
+            if not any(total.values()):
+                assert r["share"] is None and r["log_likelihood"] is None
+                continue
+            assert math.isclose(r["share"], total[name] / sum(total.values()), abs_tol=1e-9)
+            assert (r["log_likelihood"] is None) == (not total[name])
+            assert not total[name] or math.isclose(r["log_likelihood"], math.log(total[name]), rel_tol=1e-9)
+    assert 7 not in got

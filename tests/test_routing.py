@@ -1,5 +1,8 @@
 """Route searches on a hand-built graph and brute-force checks on the sample grids."""
 
+import math
+import random
+import tempfile
 from collections import deque
 
 from pyspark.sql import functions as F
@@ -202,3 +205,32 @@ def test_offgrid_distances_match_brute_force(spark):
         vals = [d[c] + abs(r.px - c[0]) + abs(r.py - c[1]) for c in cands if c in d]
         want = min(vals) if vals else None
         assert (r.distance is None and want is None) or abs(r.distance - want) < 1e-9
+
+
+def test_repaired_estimates_guide_the_search(spark):
+    """Random made-up graphs with wrong estimates, against plain relaxation of all edges."""
+    rng = random.Random(12)
+    lines, guesses, want = [], [], {}
+    for g in range(12):
+        names = [f"n{i}" for i in range(9)]
+        edges = [(rng.choice(names), rng.choice(names), rng.randint(0, 8) / 2) for _ in range(18)]
+        goals = rng.sample(names[1:], 2)
+        lines += [(g, 1, "start_state: n0"), (g, 2, "goal_states: " + " ".join(goals))]
+        lines += [(g, i + 3, f"{a} go {b} {c}") for i, (a, b, c) in enumerate(edges)]
+        own = [(g, rng.choice(names), rng.choice([-1.0, 0.5, 2.0, 9.0, math.nan])) for _ in range(9)]
+        guesses += own
+        given = {n: max([0.0, *(h for _, m, h in own if m == n and h == h)]) * (n not in goals) for n in names}
+        h, cost = dict(given), {n: 0.0 if n == "n0" else math.inf for n in names}
+        for _ in names:
+            for a, b, c in edges:
+                h[a], cost[b] = min(h[a], c + h[b]), min(cost[b], cost[a] + c)
+        least = min(cost[n] for n in goals)
+        found = least < math.inf
+        want[g] = (least if found else None, sum(h[n] < given[n] for n in names),
+                   sum(c < least for c in cost.values()) if found else None,
+                   sum(c + h[n] < least for n, c in cost.items()) if found else None)
+    folder = tempfile.mkdtemp(prefix="input-")
+    spark.createDataFrame(lines, "graph_id bigint, line_no bigint, line string").write.parquet(f"{folder}/graph_lines.parquet")
+    spark.createDataFrame(guesses, "graph_id bigint, node string, h double").write.parquet(f"{folder}/estimates.parquet")
+    got = {r["graph_id"]: tuple(r)[1:] for r in routing.estimate_guided_routes(spark, folder).collect()}
+    assert got == want and any(w[3] is not None and w[3] < w[2] for w in want.values())
