@@ -46,7 +46,7 @@ def codes() -> np.ndarray:
 
 
 def train_randomness(samples: list[str], is_random: list[bool]) -> RandomnessModel:
-    """Count character pairs of both kinds of sample.
+    """Count character pairs of both kinds of sample; a sample may hold several strings, one a line.
 
     Pairs never seen count as if seen once in all; without random samples, every
     character is as likely as any other after any character.
@@ -54,9 +54,10 @@ def train_randomness(samples: list[str], is_random: list[bool]) -> RandomnessMod
     size, table = len(TOKEN) + 1, codes()
     logs = []
     for wanted in (True, False):
-        chosen = "\n".join(["", *(s for s, r in zip(samples, is_random, strict=True) if bool(r) == wanted), ""])
-        code = table[np.frombuffer(chosen.encode(), np.uint8)]
-        counts = np.bincount(code[:-1] * size + code[1:], minlength=size * size).reshape(size, size).astype(float)
+        counts = np.zeros((size, size))
+        for sample in (s for s, r in zip(samples, is_random, strict=True) if bool(r) == wanted):
+            code = table[np.frombuffer(f"\n{sample}\n".encode(), np.uint8)]
+            counts += np.bincount(code[:-1] * size + code[1:], minlength=size * size).reshape(size, size)
         counts[0, 0] = 0
         # A random string's next character doesn't depend on the last: pairs lean on single counts.
         single = counts.sum(axis=0) + 1
@@ -116,7 +117,8 @@ def redacted(model: RandomnessModel, text: str | Column) -> Column:
 def labelled_strings(docs: DataFrame, rows: int = SAMPLE_ROWS, chars: int = SAMPLE_CHARS) -> tuple[list[str], list[bool]]:
     """Random and ordinary strings from at most ``rows`` documents that assign a secret.
 
-    What the rules find is random; the other words of the same texts are ordinary. Whole
+    What the rules find is random; the other words of the same texts are ordinary. Each
+    sample holds one text's strings of a kind, one a line. Whole
     texts are read, of at most ``chars`` characters in all.
     """
     assigned = F.col("text").rlike(r"(?i)(password|passwd|secret|token|api_?key)[\"']?\x20*[:=]|AKIA[A-Z0-9]{16}")
@@ -128,8 +130,8 @@ def labelled_strings(docs: DataFrame, rows: int = SAMPLE_ROWS, chars: int = SAMP
         values += [m[0] for m in re.finditer(ACCESS, text) if len(m[0]) >= LEAST_ACCESS]
         marked = set(values)
         plain = [x for x in re.findall(rb"[A-Za-z0-9+/_=-]+", text) if x not in marked and len(x) < LEAST_RANDOM]
-        samples += [x.decode() for x in [*values, *plain]]
-        is_random += [True] * len(values) + [False] * len(plain)
+        samples += [b"\n".join(x).decode() for x in (values, plain)]
+        is_random += [True, False]
     return samples, is_random
 
 
