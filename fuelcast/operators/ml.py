@@ -241,6 +241,20 @@ def auc_by_group(df: DataFrame, group_cols: list[str], score: str = "score", lab
     )
 
 
+def series_auc(df: DataFrame, group_cols: list[str], tie: float = 1e-9, score: str = "score", label: str = "label") -> DataFrame:
+    """ROC AUC per group, with scores less than ``tie`` apart counted as tied.
+
+    For groups of few rows, such as a series' months: each is ordered in one window.
+    For large groups see ``auc_by_group``. auc is null when a group lacks either class.
+    """
+    group = ", ".join(f"`{c}`" for c in group_cols)
+    below = f"count_if(`{label}` = 0) OVER (PARTITION BY {group} ORDER BY `{score}` RANGE BETWEEN UNBOUNDED PRECEDING AND {{}})"
+    won = F.expr(f"({below.format(f'{tie}D PRECEDING')} + {below.format(f'{tie}D FOLLOWING')}) / 2D")
+    rows = df.filter(F.col(score).isNotNull() & F.col(label).isNotNull()).select(*group_cols, label, won.alias("_won"))
+    pairs = F.count_if(F.col(label) == 1) * F.count_if(F.col(label) == 0)
+    return rows.groupBy(*group_cols).agg(F.try_divide(F.sum(F.when(F.col(label) == 1, F.col("_won"))), pairs).alias("auc"))
+
+
 def fold_auc_with_mean(scores: DataFrame, group_cols: list[str], fold_col: str = "fold") -> DataFrame:
     """AUC per group and fold, plus fold 0 holding the plain mean of the non-null fold AUCs."""
     per_fold = auc_by_group(scores, [*group_cols, fold_col]).select(*group_cols, fold_col, "auc")

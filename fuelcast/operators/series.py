@@ -103,20 +103,62 @@ def alignment_audit(left: DataFrame, right: DataFrame, keys: list[str], month_co
     )
 
 
-def lag_correlations(signal: DataFrame, target: DataFrame, names: list[str], keys: list[str], max_lag: int) -> DataFrame:
-    """Pearson correlation of signal changes with target changes 0 to ``max_lag`` months later.
+def lagged_pairs(signal: DataFrame, target: DataFrame, names: list[str], keys: list[str], lags: range) -> DataFrame:
+    """Signal changes beside the target changes that came each of ``lags`` months later.
 
     Both sides have ``keys``, month and delta; the signal side also ``names``, which tell
     several signals apart. Months pair by the calendar, never by position. Each signal
-    row is fanned out once over all lags, and every correlation comes from one grouped sum
-    of co-moments. Output: names, keys, lag, n, corr; corr is null if a side is constant.
+    row is fanned out once over all lags. Output: names, keys, lag, month, signal_delta, target_delta.
     """
-    fanned = signal.select(*names, *keys, "month", F.col("delta").alias("_x"),
-                           F.explode(F.sequence(F.lit(0), F.lit(max_lag))).alias("lag"))
-    later = target.select(*keys, F.col("month").alias("_later"), F.col("delta").alias("_y"))
-    pairs = fanned.withColumn("_later", F.add_months("month", F.col("lag"))).join(later, [*keys, "_later"])
-    sums = pairs.groupBy(*names, *keys, "lag").agg(
-        F.count(F.lit(1)).alias("n"), F.covar_pop("_x", "_y").alias("_xy"), F.stddev_pop("_x").alias("_sx"),
-        F.stddev_pop("_y").alias("_sy"), ((F.min("_x") < F.max("_x")) & (F.min("_y") < F.max("_y"))).alias("_varies"))
+    fanned = signal.select(*names, *keys, "month", F.col("delta").alias("signal_delta"),
+                           F.explode(F.array(*[F.lit(k) for k in lags])).alias("lag"))
+    later = target.select(*keys, F.col("month").alias("_later"), F.col("delta").alias("target_delta"))
+    return fanned.withColumn("_later", F.add_months("month", F.col("lag"))).join(later, [*keys, "_later"]).select(
+        *names, *keys, "lag", "month", "signal_delta", "target_delta")
+
+
+def lag_correlations(signal: DataFrame, target: DataFrame, names: list[str], keys: list[str], max_lag: int) -> DataFrame:
+    """Pearson correlation of signal changes with target changes 0 to ``max_lag`` months later.
+
+    Every correlation comes from one grouped sum of co-moments over ``lagged_pairs``.
+    Output: names, keys, lag, n, corr; corr is null if a side is constant.
+    """
+    x, y = "signal_delta", "target_delta"
+    sums = lagged_pairs(signal, target, names, keys, range(max_lag + 1)).groupBy(*names, *keys, "lag").agg(
+        F.count(F.lit(1)).alias("n"), F.covar_pop(x, y).alias("_xy"), F.stddev_pop(x).alias("_sx"),
+        F.stddev_pop(y).alias("_sy"), ((F.min(x) < F.max(x)) & (F.min(y) < F.max(y))).alias("_varies"))
     corr = F.greatest(F.lit(-1.0), F.least(F.lit(1.0), F.try_divide(F.col("_xy"), F.col("_sx") * F.col("_sy"))))
     return sums.select(*names, *keys, "lag", "n", F.when(F.col("_varies"), corr).alias("corr"))
+
+
+def shift_significance(df: DataFrame, keys: list[str], order: str, score: str, up: str, tie: float = 1e-9) -> DataFrame:
+    """How well ``score`` ranks the rows with ``up`` (0 or 1) above the others, and how often chance does as well.
+
+    Series with seasons and trends repeat themselves, so shuffled labels would make too
+    weak a null case. Instead the labels are shifted against the scores by every number of
+    steps along ``order``, wrapping at the end. p_value is the share of shifts, none
+    included, whose AUC is as far from 0.5. Scores less than ``tie`` apart are tied.
+
+    A row's rank doesn't depend on the labels, so each shift only adds up ranks. That takes
+    a row per shift and up row: the square of a series' months, whatever the data volume.
+    Output: keys, n, n_up, auc, p_value; the last two are null if all rows or none are up.
+    """
+    group = ", ".join(f"`{k}`" for k in keys)
+    below = f"count(*) OVER (PARTITION BY {group} ORDER BY `{score}` RANGE BETWEEN UNBOUNDED PRECEDING AND {{}})"
+    whole = Window.partitionBy(*keys)
+    ranked = df.select(
+        *keys, F.col(up).cast("bigint").alias("_up"),
+        (F.row_number().over(whole.orderBy(order)) - 1).alias("_at"), F.count(F.lit(1)).over(whole).alias("n"),
+        # Rows below this one plus half of those tied with it.
+        F.expr(f"({below.format(f'{tie}D PRECEDING')} + {below.format(f'{tie}D FOLLOWING')} - 1) / 2D").alias("_rank"))
+    shifted = ranked.select(*keys, "n", "_rank", F.col("_at").alias("_from"), F.explode(F.sequence(F.lit(0), F.col("n") - 1)).alias("_shift"))
+    ups = ranked.filter("_up = 1").select(*keys, F.col("_at").alias("_to"))
+    sums = shifted.withColumn("_to", (F.col("_from") + F.col("_shift")) % F.col("n")).join(ups, [*keys, "_to"]).groupBy(
+        *keys, "n", "_shift").agg(F.sum("_rank").alias("_ranks"), F.count(F.lit(1)).alias("n_up"))
+    n_up = F.col("n_up")
+    aucs = sums.withColumn("_auc", F.try_divide(F.col("_ranks") - n_up * (n_up - 1) / 2, n_up * (F.col("n") - n_up)))
+    own = aucs.filter("_shift = 0").select(*keys, F.col("_auc").alias("auc"))
+    chance = aucs.join(own, keys).groupBy(*keys).agg(
+        F.first("auc").alias("auc"),
+        F.avg((F.abs(F.col("_auc") - 0.5) >= F.abs(F.col("auc") - 0.5) - 1e-9).cast("int")).alias("p_value"))
+    return df.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"), F.sum(F.col(up).cast("bigint")).alias("n_up")).join(chance, keys, "left")

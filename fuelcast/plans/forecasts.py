@@ -8,8 +8,11 @@ from pyspark.sql import functions as F
 from fuelcast.functions.dates import month_start, utc_date_of_millis
 from fuelcast.functions.text import ascii_lower_bytes
 from fuelcast.operators import series
-from fuelcast.operators.ml import naive_bayes_rolling
+from fuelcast.operators.ml import naive_bayes_rolling, series_auc
+from fuelcast.operators.ordering import stratified_folds
 from fuelcast.plans import climate, news, prices, studies
+from fuelcast.session import stage_path
+from fuelcast.sources.sinks import saved_or_built
 
 REGIONS = (1, 5)  # region 0 is the city series
 FEATURES = ["year", "start_month", "end_month", "delta"]
@@ -36,20 +39,78 @@ def price_direction_forecasts(spark: SparkSession, data_dir: str, min_train: int
     return scored.filter(F.col("n_train") >= min_train).select("region", "month", "target_month", "n_train", "score", "label")
 
 
-def signal_lag_correlations(spark: SparkSession, data_dir: str, max_lag: int = 12) -> DataFrame:
-    """Correlation of temperature and sentiment changes with price changes 0 to ``max_lag`` months later, per region.
-
-    Sentiment is national and pairs with every region.
-    """
-    target = _price_changes(spark, data_dir)
+def _signal_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly temperature and sentiment changes (signal, region, month, delta); sentiment is national and counts for every region."""
     temperature = climate.monthly_temperature_changes(spark, data_dir).select("region", "month", "delta")
     index = news.monthly_sentiment_index(spark, data_dir).select(
         F.lit("national").alias("series"), F.make_date("year", "month", F.lit(1)).alias("month"), "avg_score")
     sentiment = series.period_change(index, ["series"], "month", "avg_score").select(
         F.explode(F.sequence(F.lit(REGIONS[0]), F.lit(REGIONS[1]))).alias("region"), "month", "delta")
-    signals = temperature.withColumn("signal", F.lit("temperature")).unionByName(
-        sentiment.withColumn("signal", F.lit("sentiment")))
-    return series.lag_correlations(signals, target, ["signal"], ["region"], max_lag)
+    return temperature.withColumn("signal", F.lit("temperature")).unionByName(sentiment.withColumn("signal", F.lit("sentiment")))
+
+
+def signal_lag_correlations(spark: SparkSession, data_dir: str, max_lag: int = 12) -> DataFrame:
+    """Correlation of temperature and sentiment changes with price changes 0 to ``max_lag`` months later, per region."""
+    return series.lag_correlations(_signal_changes(spark, data_dir), _price_changes(spark, data_dir), ["signal"], ["region"], max_lag)
+
+
+def _next_month_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each signal change beside whether the region's price rose in the month after (up, 0 or 1)."""
+    pairs = series.lagged_pairs(_signal_changes(spark, data_dir), _price_changes(spark, data_dir), ["signal"], ["region"], range(1, 2))
+    return pairs.select("signal", "region", "month", "signal_delta", (F.col("target_delta") > 1e-9).cast("int").alias("up"))
+
+
+def signal_significance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Does a signal's change tell next month's price direction better than chance?
+
+    Chance keeps the seasons and trends of both series; see ``series.shift_significance``.
+    """
+    return series.shift_significance(_next_month_pairs(spark, data_dir), ["signal", "region"], "month", "signal_delta", "up").select(
+        "signal", "region", "n", "n_up", "auc", "p_value")
+
+
+def combined_training_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Temperature and sentiment change of each region and month with next month's price direction and a fold. Saved as a stage."""
+    def build():
+        table = _next_month_pairs(spark, data_dir).groupBy("region", "month", F.col("up").alias("label")).pivot(
+            "signal", ["temperature", "sentiment"]).agg(F.first("signal_delta")).dropna()
+        return stratified_folds(table, "label", ["month"], group_cols=["region"], bounded_groups=True)
+
+    return saved_or_built(spark, stage_path(spark, "combined_training_table", data_dir), build)
+
+
+def compare_signals(table: DataFrame) -> DataFrame:
+    """Held-out AUC per region, signals used, classifier and fold, with the fold's label counts.
+
+    Fold 0 holds the counts' sums and the mean AUC. A fold that lacks a class, or that
+    holds all rows of its region, has no AUC.
+    """
+    # A signal that isn't used is constant 0, which changes no model, so all sets are fitted in the same passes.
+    signals = ["temperature", "sentiment"]
+    sets = F.explode(F.array(*[F.lit(s) for s in (*signals, "both")]))
+    used = table.select("region", "fold", "label", *signals, sets.alias("features")).select(
+        "region", "features", "fold", "label",
+        *[F.when(F.col("features").isin(s, "both"), F.col(s)).otherwise(0.0).alias(s) for s in signals])
+    groups = ["region", "features", "model"]
+    aucs = series_auc(studies.all_models(used, ["region", "features"], signals), [*groups, "fold"])
+
+    sizes = table.groupBy("region").agg(F.count(F.lit(1)).alias("n"), *[
+        F.struct(F.count_if((F.col("fold") == f) & (F.col("label") == 1)).alias("n_pos"),
+                 F.count_if((F.col("fold") == f) & (F.col("label") == 0)).alias("n_neg")).alias(f"_{f}") for f in range(1, 6)])
+    folds = sizes.select("region", "n", F.posexplode(F.array(*[f"_{f}" for f in range(1, 6)])).alias("at", "size")).select(
+        "region", "n", (F.col("at") + 1).alias("fold"), "size.*")
+    rows = folds.withColumn("features", sets).withColumn("model", F.explode(F.array(*[F.lit(m) for m in studies.MODELS])))
+    per_fold = rows.join(aucs, [*groups, "fold"], "left").select(
+        *groups, "fold", "n_pos", "n_neg", F.when(F.col("n_pos") + F.col("n_neg") < F.col("n"), F.col("auc")).alias("auc"))
+    mean = per_fold.groupBy(*groups).agg(
+        F.lit(0).alias("fold"), F.sum("n_pos").alias("n_pos"), F.sum("n_neg").alias("n_neg"), F.avg("auc").alias("auc"))
+    return per_fold.unionByName(mean)
+
+
+def combined_signal_study(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Do temperature and sentiment together tell next month's price direction better than either alone?"""
+    return compare_signals(combined_training_table(spark, data_dir)).select(
+        "region", "features", "model", "fold", "n_pos", "n_neg", "auc")
 
 
 def price_move_words(spark: SparkSession, data_dir: str) -> DataFrame:
