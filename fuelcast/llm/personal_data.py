@@ -1,9 +1,9 @@
 """Personal data: fixed rules plus a conditional random field over word shapes.
 
 The rules find e-mail and IP addresses, card numbers and international phone
-numbers. The field learns from a small table of texts marked by the rules what the
+numbers. The field learns from a small table of sentences marked by hand what the
 shapes of such words and of their neighbours look like, and so also marks data that
-the rules miss, such as a phone number without its country code.
+the rules miss, such as a phone number without its country code or a masked card.
 """
 
 from __future__ import annotations
@@ -13,12 +13,12 @@ import re
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from fuelcast.llm import words as w
 from fuelcast.llm.crf import Crf, train_crf, viterbi
+from fuelcast.llm.personal_samples import SAMPLES
 from fuelcast.llm.spans import Span, span_columns, span_fields, without_overlaps
-from fuelcast.llm.tables import read_table, sample_texts
+from fuelcast.llm.tables import read_table
 
 KINDS = ("email", "ip", "card", "phone")
 DOMAIN = re.compile(rb"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
@@ -28,10 +28,12 @@ CARD = re.compile(rb"[0-9](?:[\x20-]?[0-9])+")
 PHONE = re.compile(rb"\+[0-9][\x20().0-9-]+[0-9]")
 LOCAL = b"ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-"
 
+MARK = re.compile(r"\{(\w+)\|([^}]*)\}")
+
 SHAPES = 1 << 12
+NAMES = 1 << 14
 SIZES = 24
-SAMPLE_ROWS = 800
-SAMPLE_CHARS = 1_500_000
+FEATURES = 3 * SHAPES + 2 * NAMES + SIZES + len(KINDS) + 1
 
 
 def luhn(digits: bytes) -> bool:
@@ -76,48 +78,82 @@ def rule_spans(text: bytes) -> list[Span]:
     return spans
 
 
-def word_items(block: w.Block) -> tuple[np.ndarray, w.Words]:
-    """Feature numbers of each word: its shape, both neighbours' shapes and its number of digits.
+def trimmed(data: np.ndarray, found: w.Words) -> tuple[np.ndarray, np.ndarray]:
+    """Starts and ends of words without up to three marks of the sentence around them."""
+    table = np.zeros(256, bool)
+    table[np.frombuffer(b".,;:!?\"'", np.uint8)] = True
+    start, end = found.start.copy(), found.end.copy()
+    for _ in range(3):
+        end -= table[data[end - 1]] & (end - start > 1)
+        start += table[data[start]] & (end - start > 1)
+    return start, end
+
+
+def word_items(block: w.Block, base: list[list[Span]]) -> tuple[np.ndarray, w.Words]:
+    """Feature numbers of each word: shapes of it and its neighbours, names of it and the word before, digits, and the rules' mark.
 
-    A shape has one sign per run of capitals, small letters, digits or equal marks.
+    A shape has one sign per run of capitals, small letters, digits or equal marks, and
+    the number of digits. A name is the word itself in small letters.
     """
+    found = w.split_words(block)
+    start, end = trimmed(block.data, found)
     table = np.arange(256, dtype=np.uint8)
     table[65:91], table[97:123], table[48:58], table[128:] = 65, 97, 48, 97
     data = table[block.data]
-    found = w.split_words(block)
     new = np.ones(len(data), bool)
     new[1:] = data[1:] != data[:-1]
-    new[found.start] = True
+    new[start] = True
     place = np.concatenate([[0], np.cumsum(new)])
-    short = data[new]
-    shape = (w.hash_spans(short, place[found.start], place[found.end]) % np.uint64(SHAPES - 1)).astype(np.int64) + 1
     digits = np.concatenate([[0], np.cumsum(data == 48)])
-    before, after = np.zeros_like(shape), np.zeros_like(shape)
+    shape = w.mix(w.hash_spans(data[new], place[start], place[end]) + (digits[end] - digits[start]).astype(np.uint64))
+    shape = (shape % np.uint64(SHAPES - 1)).astype(np.int64) + 1
+    name = (w.hash_spans(w.lower_ascii(block.data), start, end) % np.uint64(NAMES - 1)).astype(np.int64) + 1
+    before, after, last = np.zeros_like(shape), np.zeros_like(shape), np.zeros_like(shape)
     same = found.row[1:] == found.row[:-1]
     before[1:][same] = shape[:-1][same]
     after[:-1][same] = shape[1:][same]
-    size = np.minimum(SIZES - 1, digits[found.end] - digits[found.start])
-    return np.stack([shape, SHAPES + before, 2 * SHAPES + after, 3 * SHAPES + size], axis=1), found
-
-
-def train_shapes(texts: list[str]) -> Crf:
-    """Learn from texts whose words the rules mark: label 0 for plain words, then one per kind."""
-    items, labels, rows = [np.zeros((0, 4), np.int64)], [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
-    for number, block in enumerate(w.blocks(pa.array(texts, pa.string()), 1)):
-        own, found = word_items(block)
-        marks = np.zeros(len(own), np.int64)
-        for kind, start, end in rule_spans(block.text(0)):
-            marks[(found.start < end) & (found.end > start)] = KINDS.index(kind) + 1
-        items.append(own)
-        labels.append(marks)
-        rows.append(np.full(len(own), number))
-    return train_crf(np.concatenate(items), np.concatenate(labels), np.concatenate(rows), 3 * SHAPES + SIZES, len(KINDS) + 1)
+    last[1:][same] = name[:-1][same]
+    ruled = np.zeros_like(shape)
+    for row, spans in enumerate(base):
+        for kind, low, high in spans:
+            at = block.offsets[row]
+            ruled[np.searchsorted(found.end, at + low, "right"):np.searchsorted(found.start, at + high)] = KINDS.index(kind) + 1
+    # Every word has a known number of digits, so words of unknown shapes are judged by that.
+    columns = (shape, before, after, name, last, np.minimum(SIZES - 1, digits[end] - digits[start]), ruled)
+    first = np.cumsum([0, SHAPES, SHAPES, SHAPES, NAMES, NAMES, SIZES])
+    return np.stack(columns, axis=1) + first, found
+
+
+def read_marks(line: str) -> tuple[str, list[Span]]:
+    """A sentence without its {kind|text} marks, and the marked spans in bytes."""
+    text, spans, at = b"", [], 0
+    for m in MARK.finditer(line):
+        text += line[at:m.start()].encode()
+        spans.append((m[1], len(text), len(text) + len(m[2].encode())))
+        text, at = text + m[2].encode(), m.end()
+    return (text + line[at:].encode()).decode(), spans
+
+
+def train_shapes(marked: list[str]) -> Crf:
+    """Learn from sentences with marks (see ``read_marks``): label 0 for plain words, then one per kind."""
+    items, labels, rows = [np.zeros((0, 7), np.int64)], [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+    for number, (text, spans) in enumerate(map(read_marks, marked)):
+        for block in w.blocks(pa.array([text], pa.string())):
+            own, found = word_items(block, [rule_spans(block.text(0))])
+            marks = np.zeros(len(own), np.int64)
+            for kind, start, end in spans:
+                marks[(found.start < end) & (found.end > start)] = KINDS.index(kind) + 1
+            items.append(own)
+            labels.append(marks)
+            rows.append(np.full(len(own), number))
+    return train_crf(np.concatenate(items), np.concatenate(labels), np.concatenate(rows), FEATURES, len(KINDS) + 1,
+                     rounds=200)
 
 
 def find_personal(model: Crf, block: w.Block) -> tuple[list[list[Span]], list[list[Span]]]:
     """Spans of the rules and spans that only the field marks, per text."""
     base = [rule_spans(block.text(i)) for i in range(block.rows)]
-    items, found = word_items(block)
+    items, found = word_items(block, base)
     labels = viterbi(model, items, found.row)
     added: list[list[Span]] = [[] for _ in range(block.rows)]
     marked = np.flatnonzero(labels)
@@ -129,8 +165,8 @@ def find_personal(model: Crf, block: w.Block) -> tuple[list[list[Span]], list[li
             at = block.offsets[row]
             text = block.data[found.start[first]:found.end[last]].tobytes()
             # Marks at the ends belong to the sentence; a span has to name something.
-            start = len(text) - len(text.lstrip(b",.;:!?\"'()[]"))
-            end = len(text.rstrip(b",.;:!?\"'()[]"))
+            start = len(text) - len(text.lstrip(b",.;:!?\"'"))
+            end = len(text.rstrip(b",.;:!?\"'"))
             if start < end:
                 added[row].append((KINDS[labels[first] - 1], int(found.start[first] + start - at), int(found.start[first] + end - at)))
     return base, [without_overlaps(a, b) if a else a for a, b in zip(added, base, strict=True)]
@@ -143,13 +179,8 @@ def personal_spans(model: Crf, text: str | Column) -> Column:
         block, *find_personal(model, block), KINDS, lambda s: (KINDS.index(s[0]), s[1])))(text)
 
 
-def training_texts(docs: DataFrame, rows: int = SAMPLE_ROWS, chars: int = SAMPLE_CHARS) -> list[str]:
-    """At most ``rows`` whole texts that hold an @ or a long number, chosen by a hash; only the fit uses them."""
-    return sample_texts(docs, F.col("text").rlike(r"@|[0-9][0-9 .()-]{6}"), rows, chars)
-
-
 def document_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """Personal data in every whole text of ``documents``; one row per row of the table."""
     docs = read_table(spark, data_dir, "documents")
-    model = train_shapes(training_texts(docs))
+    model = train_shapes(SAMPLES.splitlines())
     return docs.select("doc_id", personal_spans(model, "text").alias("found")).select("doc_id", "found.*")
