@@ -11,6 +11,7 @@ Line ends and other white space count as the tokenizer counts them.
 
 from __future__ import annotations
 
+import math
 import os
 from typing import NamedTuple
 
@@ -54,6 +55,19 @@ def vocabulary_of(model: sentencepiece.SentencePieceProcessor) -> Vocabulary:
                       min(model.get_score(i) for i in ids) - UNKNOWN_PENALTY, any(model.is_byte(i) for i in ids))
 
 
+def scores_by_rank(vocabulary: Vocabulary) -> Vocabulary:
+    """The vocabulary with log-probabilities by Zipf's law, for files whose scores are merge ranks.
+
+    A merge rank says how early a piece was found, not how likely it is, and sums of ranks
+    mean nothing. Early pieces are the frequent ones, so the n-th best piece gets a share in
+    proportion to 1 / n. Scores are whole 1024ths, whose sums are exact.
+    """
+    order = sorted(vocabulary.scores, key=lambda piece: -vocabulary.scores[piece])
+    total = sum(1 / n for n in range(1, len(order) + 1))
+    scores = {piece: -round(1024 * math.log(n * total)) / 1024 for n, piece in enumerate(order, 1)}
+    return Vocabulary(scores, min(scores.values(), default=0.0) - UNKNOWN_PENALTY, vocabulary.has_bytes)
+
+
 class PieceCounter:
     """Counts the pieces of texts, section by section.
 
@@ -138,9 +152,14 @@ def token_count(vocabulary: Vocabulary, text: str | Column) -> Column:
 def document_tokens(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
     """Tokens of every whole text of ``documents``; one row (doc_id, n_tokens) per row of the table.
 
-    The vocabulary is ``piece_bpe_32k.model`` in the folder that ``TOKENIZER_DIR``
-    names, unless another SentencePiece file is given.
+    ``model_path`` names the SentencePiece file of a unigram tokenizer, whose tokens are
+    counted. Without it, the counts are those of a unigram tokenizer with the pieces of
+    ``piece_bpe_32k.model`` in the folder that ``TOKENIZER_DIR`` names, scored by rank
+    (see ``scores_by_rank``). That file's own tokenizer merges pairs instead; on ordinary
+    text its counts differ by about one percent.
     """
-    path = model_path or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
-    return read_table(spark, data_dir, "documents").select(
-        "doc_id", token_count(read_vocabulary(path), "text").alias("n_tokens"))
+    if model_path:
+        vocabulary = read_vocabulary(model_path)
+    else:
+        vocabulary = scores_by_rank(read_vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")))
+    return read_table(spark, data_dir, "documents").select("doc_id", token_count(vocabulary, "text").alias("n_tokens"))

@@ -45,3 +45,27 @@ def test_query_function_handles_nulls(unigram, spark):
     counts = docs.select("doc_id", token_counts.token_count(token_counts.vocabulary_of(unigram), "text").alias("n"))
     assert sorted(map(tuple, counts.collect())) == [(1, 0), (2, 0), (3, 2), (3, 2)]
     assert docs.limit(0).select(token_counts.token_count(token_counts.vocabulary_of(unigram), "text")).collect() == []
+
+
+def test_scores_by_rank(spark, sf_small):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    model = sentencepiece.SentencePieceProcessor(model_file=path)
+    ranked = token_counts.scores_by_rank(token_counts.vocabulary_of(model))
+
+    # Exactly the counts of a unigram tokenizer with these scores.
+    proto = model_pb2.ModelProto()
+    with open(path, "rb") as f:
+        proto.ParseFromString(f.read())
+    proto.trainer_spec.model_type = model_pb2.TrainerSpec.UNIGRAM
+    for piece in proto.pieces:
+        piece.score = ranked.scores.get(piece.piece, piece.score)
+    unigram = sentencepiece.SentencePieceProcessor(model_proto=proto.SerializeToString())
+    counts = {r["doc_id"]: r["n_tokens"] for r in token_counts.document_tokens(spark, sf_small).collect()}
+    texts = {r["doc_id"]: r["text"] for r in spark.read.parquet(f"{sf_small}/documents.parquet").select("doc_id", "text").collect()}
+    assert counts == {i: len(unigram.encode(t or "")) for i, t in texts.items()}
+
+    # And close to those of the tokenizer that merges pairs by the ranks.
+    text = " ".join(token_counts.__doc__.split()) + " The weather turned cold, and most of the visitors went home before the evening."
+    counter = token_counts.PieceCounter(ranked)
+    count = sum(counter.count_block(b)[0] for b in words.blocks(pa.array([text])))
+    assert abs(count / len(model.encode(text)) - 1) < 0.05
