@@ -3,7 +3,7 @@
 A linear-chain conditional random field reads a text's lines in order, each
 described by its length, symbols, repetition, capitals and the like. The Viterbi
 path marks lines as content or boilerplate, and a text stays if at least half of
-its words stand in content. Two plain rules reject texts that are too short or
+its words stand in content. The field learns from pages whose lines are labelled. Two plain rules reject texts that are too short or
 repeat themselves, whatever their lines look like.
 """
 
@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from fuelcast.llm import words as w
 from fuelcast.llm.crf import Crf, train_crf, viterbi
+from fuelcast.llm.page_lines import PAGES
 from fuelcast.llm.quality import labelled_sample
 from fuelcast.llm.tables import read_table
 
@@ -103,15 +104,40 @@ def measure(block: w.Block) -> Measures:
     return Measures(counts, lines.row[has_word], words, items)
 
 
-def train_lines(texts: list[str], labels: list[int]) -> Crf:
-    """Learn from whole texts that are marked good (1) or bad (0): their lines count as content or boilerplate."""
-    parts = [(measure(b), label) for b, label in zip(w.blocks(pa.array(texts, pa.string()), 1), labels, strict=True)]
-    parts = [(m, label) for m, label in parts if len(m.row)]
-    if not parts:
-        return train_crf(np.zeros((0, FEATURES), np.int64), np.zeros(0, np.int64), np.zeros(0), FEATURES * LEVELS, 2)
-    return train_crf(np.concatenate([m.items for m, _ in parts]),
-                     np.concatenate([np.full(len(m.row), label) for m, label in parts]),
-                     np.concatenate([np.full(len(m.row), i) for i, (m, _) in enumerate(parts)]), FEATURES * LEVELS, 2)
+# Passages of one page in order, each with the label of all its lines: 1 for content, 0 for boilerplate.
+Page = list[tuple[str, int]]
+
+
+def marked_pages(table: str) -> list[Page]:
+    """Pages from a table with a line per line: its sign (+ or -), a space and its text. Empty lines part the pages."""
+    return [[(line[2:], int(line[0] == "+")) for line in page.splitlines()] for page in table.split("\n\n") if page]
+
+
+def spliced_pages(texts: list[str], labels: list[int]) -> list[Page]:
+    """Pages from whole texts that are good (1) or bad (0) throughout.
+
+    Each text is a page. Each bad one also stands in the middle of a good one, so that
+    there are pages which change from content to boilerplate and back.
+    """
+    good, bad = ([t for t, own in zip(texts, labels, strict=True) if own == label] for label in (1, 0))
+    pages: list[Page] = [[(t, own)] for t, own in zip(texts, labels, strict=True)]
+    for host, guest in zip(good, bad):
+        lines = host.split("\n")
+        half = (len(lines) + 1) // 2
+        pages.append([("\n".join(lines[:half]), 1), (guest, 0), ("\n".join(lines[half:]), 1)])
+    return pages
+
+
+def train_lines(pages: list[Page]) -> Crf:
+    """Learn from pages whose lines are labelled; lines without a word don't count."""
+    items, labels, rows = [np.zeros((0, FEATURES), np.int64)], [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+    for number, page in enumerate(pages):
+        own = [label for passage, label in page for line in passage.encode().split(b"\n") if line.split()]
+        for block in w.blocks(pa.array(["\n".join(passage for passage, _ in page)], pa.string())):
+            items.append(measure(block).items)
+            labels.append(np.array(own, np.int64))
+            rows.append(np.full(len(own), number))
+    return train_crf(np.concatenate(items), np.concatenate(labels), np.concatenate(rows), FEATURES * LEVELS, 2, rounds=150)
 
 
 def judge_block(model: Crf, block: w.Block) -> dict:
@@ -134,7 +160,8 @@ def line_verdict(model: Crf, text: str | Column) -> Column:
 def document_line_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Judge every whole text of ``documents`` by its lines; one row per row of the table."""
     docs = read_table(spark, data_dir, "documents")
-    model = train_lines(*labelled_sample(docs, read_table(spark, data_dir, "labels")))
+    labelled = labelled_sample(docs, read_table(spark, data_dir, "labels"))
+    model = train_lines(spliced_pages(*labelled) + marked_pages(PAGES))
     return docs.select("doc_id", line_verdict(model, "text").alias("found")).select(
         "doc_id", *(f"found.{c}" for c in ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
                                            "base_failed", "kept", "content_words")))
