@@ -33,6 +33,12 @@ MARK = re.compile(r"\{(\w+)\|([^}]*)\}")
 SHAPES = 1 << 12
 NAMES = 1 << 14
 SIZES = 24
+# Signs around words that belong to the sentence or its layout.
+EDGES = b",.;:!?\"'"
+ENDS = EDGES + b"#%&$*|"
+# Personal data has a digit or one of these signs in it; the field reads such words and this many around them.
+SIGNS = b"@()[]*"
+AROUND = 4
 FEATURES = 3 * SHAPES + 2 * NAMES + SIZES + len(KINDS) + 1
 
 
@@ -79,21 +85,24 @@ def rule_spans(text: bytes) -> list[Span]:
 
 
 def trimmed(data: np.ndarray, found: w.Words) -> tuple[np.ndarray, np.ndarray]:
-    """Starts and ends of words without up to three marks of the sentence around them."""
-    table = np.zeros(256, bool)
-    table[np.frombuffer(b".,;:!?\"'", np.uint8)] = True
+    """Starts and ends of words without up to five signs around them; one byte at least stays."""
+    before, after = np.zeros(256, bool), np.zeros(256, bool)
+    before[np.frombuffer(EDGES, np.uint8)] = True
+    after[np.frombuffer(ENDS, np.uint8)] = True
     start, end = found.start.copy(), found.end.copy()
-    for _ in range(3):
-        end -= table[data[end - 1]] & (end - start > 1)
-        start += table[data[start]] & (end - start > 1)
+    for _ in range(5):
+        end -= after[data[end - 1]] & (end - start > 1)
+        start += before[data[start]] & (end - start > 1)
     return start, end
 
 
-def word_items(block: w.Block, base: list[list[Span]]) -> tuple[np.ndarray, w.Words]:
-    """Feature numbers of each word: shapes of it and its neighbours, names of it and the word before, digits, and the rules' mark.
+def word_items(block: w.Block, base: list[list[Span]]) -> tuple[np.ndarray, w.Words, np.ndarray]:
+    """The words near a digit or sign, with their feature numbers and the sequence that each belongs to.
 
-    A shape has one sign per run of capitals, small letters, digits or equal marks, and
-    the number of digits. A name is the word itself in small letters.
+    A sequence is a run of such words in one text. The features are the shapes of the word and
+    its neighbours, the names of it and the word before, its digits and the rules' mark. A
+    shape has one sign per run of capitals, small letters, digits or equal marks, and the
+    number of digits. A name is the word itself in small letters.
     """
     found = w.split_words(block)
     start, end = trimmed(block.data, found)
@@ -121,7 +130,20 @@ def word_items(block: w.Block, base: list[list[Span]]) -> tuple[np.ndarray, w.Wo
     # Every word has a known number of digits, so words of unknown shapes are judged by that.
     columns = (shape, before, after, name, last, np.minimum(SIZES - 1, digits[end] - digits[start]), ruled)
     first = np.cumsum([0, SHAPES, SHAPES, SHAPES, NAMES, NAMES, SIZES])
-    return np.stack(columns, axis=1) + first, found
+    items = np.stack(columns, axis=1) + first
+
+    is_sign = np.zeros(256, bool)
+    is_sign[np.frombuffer(b"0123456789" + SIGNS, np.uint8)] = True
+    signs = np.concatenate([[0], np.cumsum(is_sign[block.data])])
+    marked = np.flatnonzero(signs[end] > signs[start])
+    edges = np.zeros(len(shape) + 1, np.int64)
+    np.add.at(edges, np.maximum(marked - AROUND, np.searchsorted(found.row, found.row[marked])), 1)
+    np.add.at(edges, np.minimum(marked + AROUND + 1, np.searchsorted(found.row, found.row[marked], "right")), -1)
+    near = np.flatnonzero(np.cumsum(edges)[:-1])
+    row = found.row[near]
+    breaks = np.ones(len(near), np.int64)
+    breaks[1:] = (np.diff(near) > 1) | (np.diff(row) != 0)
+    return items[near], w.Words(found.start[near], found.end[near], row), np.cumsum(breaks)
 
 
 def read_marks(line: str) -> tuple[str, list[Span]]:
@@ -137,15 +159,17 @@ def read_marks(line: str) -> tuple[str, list[Span]]:
 def train_shapes(marked: list[str]) -> Crf:
     """Learn from sentences with marks (see ``read_marks``): label 0 for plain words, then one per kind."""
     items, labels, rows = [np.zeros((0, 7), np.int64)], [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
-    for number, (text, spans) in enumerate(map(read_marks, marked)):
+    count = 0
+    for text, spans in map(read_marks, marked):
         for block in w.blocks(pa.array([text], pa.string())):
-            own, found = word_items(block, [rule_spans(block.text(0))])
+            own, found, sequence = word_items(block, [rule_spans(block.text(0))])
             marks = np.zeros(len(own), np.int64)
             for kind, start, end in spans:
                 marks[(found.start < end) & (found.end > start)] = KINDS.index(kind) + 1
             items.append(own)
             labels.append(marks)
-            rows.append(np.full(len(own), number))
+            rows.append(sequence + count)
+            count += len(own)
     return train_crf(np.concatenate(items), np.concatenate(labels), np.concatenate(rows), FEATURES, len(KINDS) + 1,
                      rounds=200)
 
@@ -153,20 +177,20 @@ def train_shapes(marked: list[str]) -> Crf:
 def find_personal(model: Crf, block: w.Block) -> tuple[list[list[Span]], list[list[Span]]]:
     """Spans of the rules and spans that only the field marks, per text."""
     base = [rule_spans(block.text(i)) for i in range(block.rows)]
-    items, found = word_items(block, base)
-    labels = viterbi(model, items, found.row)
+    items, found, sequence = word_items(block, base)
+    labels = viterbi(model, items, sequence)
     added: list[list[Span]] = [[] for _ in range(block.rows)]
     marked = np.flatnonzero(labels)
     if len(marked):
-        starts = marked[np.concatenate([[True], (np.diff(marked) > 1) | (np.diff(labels[marked]) != 0) | (np.diff(found.row[marked]) != 0)])]
+        starts = marked[np.concatenate([[True], (np.diff(marked) > 1) | (np.diff(labels[marked]) != 0) | (np.diff(sequence[marked]) != 0)])]
         ends = marked[np.concatenate([np.searchsorted(marked, starts)[1:] - 1, [len(marked) - 1]])]
         for first, last in zip(starts, ends, strict=True):
             row = found.row[first]
             at = block.offsets[row]
             text = block.data[found.start[first]:found.end[last]].tobytes()
             # Marks at the ends belong to the sentence; a span has to name something.
-            start = len(text) - len(text.lstrip(b",.;:!?\"'"))
-            end = len(text.rstrip(b",.;:!?\"'"))
+            start = len(text) - len(text.lstrip(EDGES))
+            end = len(text.rstrip(ENDS))
             if start < end:
                 added[row].append((KINDS[labels[first] - 1], int(found.start[first] + start - at), int(found.start[first] + end - at)))
     return base, [without_overlaps(a, b) if a else a for a, b in zip(added, base, strict=True)]

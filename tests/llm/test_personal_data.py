@@ -65,3 +65,12 @@ def test_odd_texts():
     assert not base and added == {("phone", 500_005, 500_019)}
     # Without sentences to learn from, only the rules speak.
     assert found(personal_data.train_shapes([]), "call 555-0142 or 1.1.1.1") == ({("ip", 17, 24)}, set())
+
+
+def test_texts_do_not_depend_on_their_neighbours():
+    model = personal_data.train_shapes(SAMPLES.splitlines())
+    texts = [personal_data.read_marks(line)[0] for line in UNSEEN.splitlines()]
+    block = next(words.blocks(pa.array([*texts, None, "", *texts[::-1]], pa.string())))
+    base, added = personal_data.find_personal(model, block)
+    alone = [found(model, t) for t in texts]
+    assert [(set(a), set(b)) for a, b in zip(base, added)] == [*alone, (set(), set()), (set(), set()), *alone[::-1]]
