@@ -191,8 +191,10 @@ def forest_cv(df: DataFrame, group_cols: list[str], features: list[str], label:
         for group, fold, own in parts:
             model = group.to_numpy(zero_copy_only=False) * k + fold.to_numpy(zero_copy_only=False) - 1
             leaf = trees.leaves(model, own.flatten().to_numpy().reshape(len(model), -1))
-            mean = trees.share[model[:, None], np.arange(num_trees), leaf].mean(axis=1, dtype=float)
-            yield pa.array(mean, mask=np.isnan(mean))
+            share = trees.share[model[:, None], np.arange(num_trees), leaf].astype(float)
+            # Of very few rows a tree's sample may hold none; such a tree has no say.
+            grown = np.count_nonzero(~np.isnan(share), axis=1)
+            yield pa.array(np.nansum(share, axis=1) / np.maximum(grown, 1), mask=grown == 0)
 
     score.__annotations__ = {"parts": Iterator[tuple[pa.Array, ...]], "return": Iterator[pa.Array]}
     scored = binned.withColumn("score", F.arrow_udf(score, "double")("_group", F.col(fold_col).cast("int"), "_bins"))

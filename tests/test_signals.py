@@ -50,17 +50,18 @@ def test_series_auc_ties_near_scores(spark):
 
 
 def test_signals_are_compared_on_the_same_folds(spark):
-    """In region 1 only the sum of both signals tells the direction; region 2 has a single fold with rows."""
+    """In region 1 only the sum of both signals tells the direction; region 2 has a single fold with rows, region 3 one row in its second fold."""
     rng = random.Random(5)
     rows = []
     for m in months(100):
         a, b = rng.uniform(-1, 1), rng.uniform(-1, 1)
         rows.append((1, m, int(a + b > 0), a, b))
     rows += [(2, months(2)[0], 0, 0.1, 0.2), (2, months(2)[1], 1, 0.3, 0.1)]
+    rows += [(3, months(3)[0], 0, 0.1, 0.2), (3, months(3)[1], 1, 0.3, 0.1), (3, months(3)[2], 0, 0.2, 0.1)]
     table = stratified_folds(spark.createDataFrame(rows, "region int, month date, label int, temperature double, sentiment double"),
                              "label", ["month"], group_cols=["region"], bounded_groups=True)
     got = {(r["region"], r["features"], r["model"], r["fold"]): r for r in forecasts.compare_signals(table).collect()}
-    assert len(got) == 2 * 3 * 3 * 6
+    assert len(got) == 3 * 3 * 3 * 6
     for model in ("logistic", "naive_bayes", "forest"):
         both = got[1, "both", model, 0]
         assert both["n_pos"] + both["n_neg"] == 100
@@ -68,4 +69,6 @@ def test_signals_are_compared_on_the_same_folds(spark):
         folds = [got[1, "both", model, f]["auc"] for f in range(1, 6)]
         assert abs(both["auc"] - sum(folds) / 5) < 1e-12
         assert all(got[2, s, model, f]["auc"] is None for s in ("temperature", "both") for f in range(6))
+        # One row to learn from tells nothing apart.
+        assert [got[3, "both", model, f]["auc"] for f in range(4)] == [0.5, 0.5, None, None]
         assert [got[2, "both", model, f]["n_pos"] for f in range(6)] == [1, 1, 0, 0, 0, 0]
