@@ -62,7 +62,7 @@ def grid_costs(cells: DataFrame, is_source: Column, is_end: Column, entry: Colum
         "graph_id", "x", "y", (F.lit(1.0) if entry is None else entry).cast("double").alias("entry"),
         F.coalesce(is_source, F.lit(False)).alias("is_source"), F.coalesce(is_end, F.lit(False)).alias("is_end"))
     return marked.groupBy("graph_id").applyInPandas(
-        search_grid, "graph_id bigint, sx int, sy int, x int, y int, cost double")
+        search_grid, "graph_id bigint, sx int, sy int, x int, y int, cost double").hint("merge")
 
 
 def greedy_walk(legs: pd.DataFrame) -> pd.DataFrame:
