@@ -117,4 +117,4 @@ def pair_hops(pairs: DataFrame, cells: DataFrame) -> DataFrame:
     wanted = wanted.join(free, ["graph_id", "x", "y"], "left_semi").join(
         free.select("graph_id", F.col("x").alias("sx"), F.col("y").alias("sy")), ["graph_id", "sx", "sy"], "left_semi")
     return wanted.groupBy("graph_id").cogroup(free.groupBy("graph_id")).applyInPandas(
-        search_pairs, "graph_id bigint, sx int, sy int, x int, y int, hops double")
+        search_pairs, "graph_id bigint, sx int, sy int, x int, y int, hops double").hint("merge")
