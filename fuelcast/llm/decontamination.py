@@ -9,6 +9,9 @@ word: the best counts as an overlap if at least four fifths of its words agree.
 Benchmarks are small beside a corpus. They are sent to the executors in parts of
 at most ``PART_WORDS`` words; a larger benchmark takes more passes, never a larger
 broadcast or a shuffle of the corpus.
+
+Every hit carries the words around it. Long texts are therefore first cut into passages
+that overlap by a window, so that a hit never carries its whole text.
 """
 
 from __future__ import annotations
@@ -25,6 +28,8 @@ SPAN = 10
 WINDOW = 20
 AGREE = 0.8
 PART_WORDS = 250_000
+PASSAGE = 200  # words from which a passage's own hits start
+LEAD = WINDOW - SPAN  # words before a seed that a window around it may hold
 SHORTEST = 5  # words from which an item counts wherever it stands; shorter ones are found everywhere by chance
 
 
@@ -33,6 +38,29 @@ def plain_words(text: Column) -> Column:
     return F.split(F.regexp_replace(F.lower(text), r"^[^\p{L}\p{N}]+", ""), r"[^\p{L}\p{N}]+")
 
 
+def passages(texts: DataFrame) -> DataFrame:
+    """Cut the word arrays ``doc`` into passages, each with the words that its windows may reach into.
+
+    ``skipped`` counts the text's words before the passage's ``doc``. Hits that start at one of the
+    ``PASSAGE`` places from ``own`` on belong to the passage, the others to its neighbours.
+    """
+    last = F.greatest(F.lit(0), F.size("doc") - 1)
+
+    def passage(first: Column) -> Column:
+        places = F.sequence(F.greatest(F.lit(0), first - LEAD), F.least(last, first + PASSAGE + WINDOW))
+        return F.struct(F.greatest(F.lit(0), first - LEAD).alias("skipped"), F.least(first, F.lit(LEAD)).alias("own"),
+                        F.transform(places, lambda i: F.get("doc", i)).alias("doc"))
+
+    # An outer explode, since Spark would split the text again for each passage to see if a plain one has rows.
+    cut = F.explode_outer(F.transform(F.sequence(F.lit(0), last, F.lit(PASSAGE)), passage)).alias("passage")
+    return texts.where(F.col("doc").isNotNull()).select("doc_id", "row_id", cut).select("doc_id", "row_id", "passage.*")
+
+
+def starts_here(place: str) -> Column:
+    """Whether a hit at ``place`` belongs to its passage."""
+    return (F.col(place) >= F.col("own")) & (F.col(place) < F.col("own") + PASSAGE)
+
+
 def seeded(df: DataFrame, words: str, place: str) -> DataFrame:
     """One row per position of a whole mask window and mask: ``place`` and ``seed`` are added."""
     def seed(number: int, mask: tuple[int, ...]) -> Column:
@@ -44,7 +72,7 @@ def seeded(df: DataFrame, words: str, place: str) -> DataFrame:
 
 
 def whole_items(texts: DataFrame, items: DataFrame, lengths: list[int]) -> DataFrame:
-    """Places where an item shorter than the masks stands word for word, found by a hash of all its words.
+    """Places in passages where an item shorter than the masks stands word for word, found by a hash of all its words.
 
     Items of fewer than ``SHORTEST`` words only count where they are the whole text.
     """
@@ -55,10 +83,11 @@ def whole_items(texts: DataFrame, items: DataFrame, lengths: list[int]) -> DataF
             places = places.where(F.size("doc") == n)
         else:
             places = texts.where(F.size("doc") >= n).withColumn("at", F.explode(F.sequence(F.lit(0), F.size("doc") - n)))
+            places = places.where(starts_here("at"))
         own = F.slice("doc", F.col("at") + 1, n)
         some = items.where(F.size("item") == n).select("item_id", "item", F.xxhash64("item").alias("key"))
         found.append(places.withColumn("key", F.xxhash64(own)).join(F.broadcast(some), "key").where(own == F.col("item")).select(
-            "doc_id", "row_id", "item_id", F.struct(F.lit(n).alias("matched"), (-F.col("at")).alias("before")).alias("best")))
+            "doc_id", "row_id", "item_id", F.struct(F.lit(n).alias("matched"), (-F.col("skipped") - F.col("at")).alias("before")).alias("best")))
     return functools.reduce(DataFrame.union, found)
 
 
@@ -76,8 +105,8 @@ def overlaps(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
              .where(F.size("item") > 0).distinct())
     size, short = items.agg(F.sum(F.size("item")), F.sort_array(F.collect_set(F.when(F.size("item") < SPAN, F.size("item"))))).first()
     parts = -(-(size or 0) // PART_WORDS) or 1
-    texts = docs.select("doc_id", F.xxhash64("doc_id", "text").alias("row_id"), plain_words(F.col("text")).alias("doc"))
-    places = seeded(texts, "doc", "at")
+    texts = passages(docs.select("doc_id", F.xxhash64("doc_id", "text").alias("row_id"), plain_words(F.col("text")).alias("doc")))
+    places = seeded(texts, "doc", "at").where(starts_here("at"))
 
     found, whole = [], []
     for part in range(parts):
@@ -93,7 +122,7 @@ def overlaps(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     length = F.least(F.size("item"), F.lit(WINDOW))
     lowest = F.greatest(F.lit(0), F.col("item_at") + SPAN - length)
     highest = F.least(F.col("item_at"), F.size("item") - length)
-    hits = hits.select("doc_id", "row_id", "item_id", "doc", "item", length.alias("length"), lowest.alias("lowest"),
+    hits = hits.select("doc_id", "row_id", "item_id", "skipped", "doc", "item", length.alias("length"), lowest.alias("lowest"),
                        highest.alias("highest"), (F.col("at") - F.col("item_at")).alias("shift"))
 
     def matched(first: Column) -> Column:
@@ -102,10 +131,10 @@ def overlaps(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
             lambda total, k: total + F.coalesce((F.get("item", k) == F.get("doc", k + F.col("shift"))).cast("int"), F.lit(0)))
 
     best = F.array_max(F.transform(F.sequence("lowest", "highest"), lambda first: F.struct(
-        matched(first).alias("matched"), (-F.greatest(F.lit(0), first + F.col("shift"))).alias("before"))))
-    passages = (hits.select("doc_id", "row_id", "item_id", "length", best.alias("best"))
+        matched(first).alias("matched"), (-F.col("skipped") - F.greatest(F.lit(0), first + F.col("shift"))).alias("before"))))
+    alike = (hits.select("doc_id", "row_id", "item_id", "length", best.alias("best"))
                 .where(F.col("best.matched") >= AGREE * F.col("length")).drop("length"))
-    return (functools.reduce(DataFrame.union, [passages, *whole])
+    return (functools.reduce(DataFrame.union, [alike, *whole])
             .groupBy("doc_id", "row_id", "item_id").agg(F.max("best").alias("best"))
             .select("doc_id", "row_id", "item_id", "best.matched", (-F.col("best.before")).alias("start")))
 
