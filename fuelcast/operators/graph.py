@@ -21,16 +21,26 @@ from fuelcast.session import checkpoint_root
 DEFAULT_MAX_ROUNDS = 100_000
 
 # Tables up to this size are broadcast to every task of a round; larger ones are
-# joined with a shuffle. Rows are counted, never assumed.
-BROADCAST_BYTES = 128 << 20
+# joined with a shuffle. Rows are counted, never assumed. Every round sends its tables
+# through the driver anew, so the limit is low.
+BROADCAST_BYTES = 2 << 20
 ROW_BYTES = 100  # of a row with its graph, nodes and one move
 STEP_BYTES = 40  # of each further move that a row carries
 
 
 def sized(df: DataFrame, rows: int | None = None, row_bytes: int = ROW_BYTES) -> DataFrame:
-    """``df`` marked for broadcast when its rows take at most ``BROADCAST_BYTES``."""
+    """``df`` marked for broadcast when its rows take at most ``BROADCAST_BYTES``, else for a join by shuffle."""
     n = df.count() if rows is None else rows
-    return F.broadcast(df) if n * row_bytes <= BROADCAST_BYTES else df
+    return F.broadcast(df) if n * row_bytes <= BROADCAST_BYTES else df.hint("merge")
+
+
+def kept_edges(edges: DataFrame) -> DataFrame:
+    """``edges`` (graph_id, node, ...) computed once for all rounds; many are dealt out by node once, not in every round."""
+    n = edges.count()
+    if n * ROW_BYTES > BROADCAST_BYTES:
+        parts = int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        edges = edges.repartition(parts, "graph_id", "node").sortWithinPartitions("graph_id", "node")
+    return sized(edges.persist(StorageLevel.MEMORY_AND_DISK), n)
 
 
 class RoundStore:
@@ -106,21 +116,25 @@ def fewest_hop_routes(edges: DataFrame, sources: DataFrame, targets: DataFrame,
     """
     spark = sources.sparkSession
     store = RoundStore(spark, "hops")
-    e = sized(edges.select("graph_id", F.col("src").alias("node"), F.col("dst").alias("_dst"),
-                           F.col("ord").cast("bigint").alias("_ord"), F.col("action").alias("_action")))
-    level, n0 = store.save_counted(sources.select(
+    e = kept_edges(edges.select("graph_id", F.col("src").alias("node"), F.col("dst").alias("_dst"),
+                                F.col("ord").cast("bigint").alias("_ord"), F.col("action").alias("_action")))
+    ends, _ = store.save_counted(targets.select("graph_id", "node").distinct().withColumn("_end", F.lit(True)))
+
+    def save_level(found: DataFrame, hops: int) -> tuple[DataFrame, int]:
+        return store.save_counted(found.join(ends, ["graph_id", "node"], "left").withColumn("hops", F.lit(hops)),
+                                  ROW_BYTES + hops * STEP_BYTES)
+
+    level, n = save_level(sources.select(
         "graph_id", "node", F.array().cast("array<bigint>").alias("ords"), F.array().cast("array<string>").alias("actions")
-    ))
-    levels = [level.select("graph_id", "node")]
-    sizes = [n0]
-    found_parts = []
+    ), 0)
+    levels, sizes, found_parts = [], [], []
     hops = 0
-    while True:
-        hit = level.join(targets, ["graph_id", "node"], "left_semi").groupBy("graph_id").agg(
-            F.min(F.struct("ords", "node", "actions")).alias("_b")
-        ).select("graph_id", F.lit(hops).alias("hops"), "_b.*")
+    while n > 0:
+        levels.append(level.select("graph_id", "node"))
+        sizes.append(n)
+        hit = level.filter("_end")
         found_parts.append(hit)
-        frontier = level.join(hit.select("graph_id"), "graph_id", "left_anti")
+        frontier = level.join(sized(hit.select("graph_id"), n), "graph_id", "left_anti")
         hops += 1
         _check_rounds(hops, max_rounds)
         cand = frontier.join(e, ["graph_id", "node"]).select(
@@ -131,17 +145,15 @@ def fewest_hop_routes(edges: DataFrame, sources: DataFrame, targets: DataFrame,
         recent = levels[-2:] if undirected else levels
         seen = _union_all(recent)
         cand = cand.join(sized(seen, sum(sizes[-len(recent):])), ["graph_id", "node"], "left_anti")
-        level, n = store.save_counted(cand.groupBy("graph_id", "node").agg(
+        level, n = save_level(cand.groupBy("graph_id", "node").agg(
             F.min(F.struct("ords", "actions")).alias("_b")
-        ).select("graph_id", "node", "_b.ords", "_b.actions"), ROW_BYTES + hops * STEP_BYTES)
-        if n == 0:
-            break
-        levels.append(level.select("graph_id", "node"))
-        sizes.append(n)
-    found = _union_all(found_parts)
+        ).select("graph_id", "node", "_b.ords", "_b.actions"), hops)
+    e.unpersist()
+    # A graph leaves the search at its first hit, so all its hits are of one level.
+    found = _union_all(found_parts or [level]).groupBy("graph_id").agg(
+        F.min(F.struct("ords", "node", "actions", "hops")).alias("_b")).select("graph_id", "_b.*")
     return sources.select("graph_id").distinct().join(found, "graph_id", "left").select(
-        "graph_id", F.col("node").isNotNull().alias("reachable"), F.col("node").alias("target"),
-        F.when(F.col("node").isNotNull(), F.col("hops")).alias("hops"), "ords", "actions",
+        "graph_id", F.col("node").isNotNull().alias("reachable"), F.col("node").alias("target"), "hops", "ords", "actions",
     )
 
 
