@@ -189,9 +189,13 @@ def least_cost_routes(edges: DataFrame, sources: DataFrame, with_routes: bool =
     best, _ = store.save_counted(start)
     improved = best
     rounds = 0
-    e = sized(edges.select("graph_id", F.col("src").alias("node"), F.col("dst").alias("_dst"),
-                           F.col("ord").cast("bigint").alias("_ord"), F.col("action").alias("_action"),
-                           F.col("cost").alias("_cost")))
+    e = kept_edges(edges.select("graph_id", F.col("src").alias("node"), F.col("dst").alias("_dst"),
+                                F.col("ord").cast("bigint").alias("_ord"), F.col("action").alias("_action"),
+                                F.col("cost").alias("_cost")))
+    if targets is not None:
+        targets, _ = store.save_counted(targets.select("graph_id", "node").distinct())
+    if estimates is not None:
+        estimates = sized(estimates)
     while True:
         rounds += 1
         _check_rounds(rounds, max_rounds)
@@ -218,6 +222,7 @@ def least_cost_routes(edges: DataFrame, sources: DataFrame, with_routes: bool =
         if n == 0:
             break
         improved = sized(improved, n)
+    e.unpersist()
     return best
 
 

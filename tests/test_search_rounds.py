@@ -27,3 +27,11 @@ def test_fewest_hops_by_shuffle(spark, monkeypatch):
     found = graph.fewest_hop_routes(*lattice(spark)).collect()
     assert {r["graph_id"]: (r["reachable"], r["target"], r["hops"], r["actions"]) for r in found} == {
         1: (True, "d", 2, ["ab", "bd"]), 2: (True, "c", 3, ["bd", "da", "ac"]), 3: (False, None, None, None)}
+
+
+def test_least_costs_by_shuffle(spark, monkeypatch):
+    monkeypatch.setattr(graph, "BROADCAST_BYTES", 0)
+    edges, starts, ends = lattice(spark)
+    estimates = spark.createDataFrame([(1, "a", 2.0), (1, "b", 1.0)], "graph_id bigint, node string, h double")
+    found = graph.least_cost_routes(edges, starts.selectExpr("*", "'s' AS source"), targets=ends, estimates=estimates)
+    assert {r["graph_id"]: r["cost"] for r in found.join(ends.distinct(), ["graph_id", "node"]).collect()} == {1: 2.0, 2: 3.0}
