@@ -1,50 +1,24 @@
 """The monthly sentiment index kept current as page fetches stream in.
 
-State per headline id is its latest fetch (fetched_at, fetch_id, score,
-month). A newer fetch emits a retraction of the old score and the new score,
-so a month's (sum, count) is revised when a page is fetched again; an older
-fetch arriving late is ignored. Scores are integers, so revisions are exact.
+Each fetch is scored once, when it arrives, and its score is appended to the sink.
+Of a headline's fetches the latest one counts (by fetched_at, then fetch_id), so a
+month is revised when a page is fetched again, an older fetch arriving late changes
+nothing, and a score that a restart writes again isn't counted again.
 """
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from fuelcast.functions.dates import utc_date_of_millis
 from fuelcast.operators.news import lexicon_scores
 
-DELTA_SCHEMA = "headline_id bigint, year int, month int, d_score bigint, d_n bigint"
-STATE_SCHEMA = "fetched_ms bigint, fetch_id bigint, has_score boolean, score bigint, year int, month int"
+SCORE_SCHEMA = "headline_id bigint, fetched_us bigint, fetch_id bigint, score bigint, year int, month int"
 
 
-def _latest_fetch(key, batches, state):
-    frames = list(batches)
-    rows = pd.concat(frames) if frames else pd.DataFrame()
-    if rows.empty:
-        return
-    rows = rows.sort_values(["fetched_ms", "fetch_id"])
-    new = rows.iloc[-1]
-    out = []
-    if state.exists:
-        old = state.get
-        if (int(new["fetched_ms"]), int(new["fetch_id"])) <= (int(old[0]), int(old[1])):
-            return
-        if old[2]:
-            out.append((int(key[0]), int(old[4]), int(old[5]), -int(old[3]), -1))
-    has_score = not pd.isna(new["score"])
-    if has_score:
-        out.append((int(key[0]), int(new["year"]), int(new["month"]), int(new["score"]), 1))
-    state.update((int(new["fetched_ms"]), int(new["fetch_id"]), bool(has_score),
-                  int(new["score"]) if has_score else 0, int(new["year"]), int(new["month"])))
-    if out:
-        yield pd.DataFrame(out, columns=["headline_id", "year", "month", "d_score", "d_n"])
-
-
-def score_deltas(fetches: DataFrame, kept: DataFrame) -> DataFrame:
-    """Streaming (headline_id, year, month, d_score, d_n) revisions.
+def fetch_scores(fetches: DataFrame, kept: DataFrame) -> DataFrame:
+    """Streaming score and publication month of every fetch of a kept headline; failed fetches have no score.
 
     ``kept``: static table of fuel headline ids with their ts_ms (one row per id).
     """
@@ -52,26 +26,24 @@ def score_deltas(fetches: DataFrame, kept: DataFrame) -> DataFrame:
     ids = kept.filter(F.col("ts_ms").isNotNull()).select(
         F.col("id").alias("headline_id"), F.year(day).alias("year"), F.month(day).alias("month")
     )
-    scored = lexicon_scores(fetches.join(ids, "headline_id", "inner")).select(
-        "headline_id", F.unix_micros("fetched_at").alias("fetched_ms"), "fetch_id", "score", "year", "month"
-    )
-    return scored.groupBy("headline_id").applyInPandasWithState(
-        _latest_fetch, DELTA_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
+    return lexicon_scores(fetches.join(ids, "headline_id", "inner")).select(
+        "headline_id", F.unix_micros("fetched_at").alias("fetched_us"), "fetch_id", F.col("score").cast("bigint").alias("score"),
+        "year", "month"
     )
 
 
 def run(fetches: DataFrame, kept: DataFrame, sink: str, checkpoint: str) -> None:
     query = (
-        score_deltas(fetches, kept).writeStream.format("parquet").option("path", sink)
+        fetch_scores(fetches, kept).writeStream.format("parquet").option("path", sink)
         .option("checkpointLocation", checkpoint).outputMode("append").trigger(availableNow=True).start()
     )
     query.awaitTermination()
 
 
 def index(spark, sink: str) -> DataFrame:
-    """Monthly mean score and number of ids, from the revisions written so far."""
-    deltas = spark.read.schema(DELTA_SCHEMA).parquet(sink)
-    per = deltas.groupBy("year", "month").agg(F.sum("d_score").alias("_s"), F.sum("d_n").alias("n_articles"))
-    return per.filter(F.col("n_articles") > 0).select(
-        "year", "month", (F.col("_s") / F.col("n_articles")).alias("avg_score"), "n_articles"
-    )
+    """Monthly mean score and number of ids, from the latest of the scores written so far for each id."""
+    scores = spark.read.schema(SCORE_SCHEMA).parquet(sink)
+    latest = scores.groupBy("headline_id").agg(
+        F.max(F.struct("fetched_us", "fetch_id", "score", "year", "month")).alias("_f")).select("_f.*")
+    return latest.filter(F.col("score").isNotNull()).groupBy("year", "month").agg(
+        F.avg("score").alias("avg_score"), F.count(F.lit(1)).alias("n_articles"))

@@ -128,3 +128,11 @@ def test_samples_follow_beliefs(spark):
     assert all(bel.get((r.entity_id, r.x, r.y), 0) > 0 for r in a)
     counts = pd.DataFrame([(r.entity_id, r.draw) for r in a], columns=["e", "d"]).groupby("e").size()
     assert (counts == 100).all()
+
+
+def test_fetch_scores_are_kept_without_state(spark, tmp_path):
+    # Invented scores: headline 1 was fetched again, and a restart wrote its first score twice.
+    rows = [(1, 10, 1, 4, 2014, 3), (1, 10, 1, 4, 2014, 3), (1, 20, 2, 1, 2014, 3), (2, 15, 3, 2, 2014, 3), (3, 5, 4, 7, 2014, 4),
+            (3, 6, 5, None, 2014, 4)]
+    spark.createDataFrame(rows, sentiment_index.SCORE_SCHEMA).write.parquet(f"{tmp_path}/sink")
+    assert [tuple(r) for r in sentiment_index.index(spark, f"{tmp_path}/sink").collect()] == [(2014, 3, 1.5, 2)]
