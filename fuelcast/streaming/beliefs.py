@@ -41,29 +41,43 @@ def _model(xs, ys):
     return trk._grid_model(cells)
 
 
+def pack_cells(xs, ys):
+    """Cells as one bit per place of their map, a small fraction of two lists of numbers."""
+    xs, ys = np.asarray(xs, dtype=np.int64), np.asarray(ys, dtype=np.int64)
+    left, bottom = xs.min(), ys.min()
+    taken = np.zeros((ys.max() - bottom + 1, xs.max() - left + 1), bool)
+    taken[ys - bottom, xs - left] = True
+    return np.array([left, bottom, *taken.shape], "<i8").tobytes() + np.packbits(taken).tobytes()
+
+
+def unpack_cells(packed: bytes) -> tuple[list[int], list[int]]:
+    """The x and y of packed cells, in the order of (y, x)."""
+    left, bottom, height, width = np.frombuffer(packed, "<i8", 4)
+    taken = np.unpackbits(np.frombuffer(packed, np.uint8, offset=32), count=height * width).reshape(height, width)
+    ys, xs = np.nonzero(taken)
+    return (xs + left).tolist(), (ys + bottom).tolist()
+
+
 def _snapshot(key, seq, started, finished, degenerate, last_step, xs, ys, p, pending):
-    entity, graph = int(key[0]), int(key[1])
-    n = len(xs)
-    belief = pd.DataFrame({
-        "entity_id": entity, "graph_id": graph, "seq": seq, "kind": "belief", "started": started,
-        "finished": finished, "degenerate": degenerate, "step": last_step,
-        "x": np.asarray(xs, dtype="int32"), "y": np.asarray(ys, dtype="int32"), "p": np.asarray(p, dtype=float),
-        "pstep": pd.array([None] * n, dtype="Int64"), "psx": pd.array([None] * n, dtype="Int32"),
-        "psy": pd.array([None] * n, dtype="Int32"), "preading": pd.array([None] * n, dtype="Int32"),
-    })
-    if not pending:
-        return belief
-    pend = pd.DataFrame({
-        "entity_id": entity, "graph_id": graph, "seq": seq, "kind": "pending", "started": started,
-        "finished": finished, "degenerate": degenerate, "step": last_step,
-        "x": pd.array([None] * len(pending), dtype="Int32"), "y": pd.array([None] * len(pending), dtype="Int32"),
-        "p": np.nan,
-        "pstep": pd.array([r["step"] for r in pending], dtype="Int64"),
-        "psx": pd.array([r["sensor_x"] for r in pending], dtype="Int32"),
-        "psy": pd.array([r["sensor_y"] for r in pending], dtype="Int32"),
-        "preading": pd.array([r["reading"] for r in pending], dtype="Int32"),
+    n, k = len(xs), len(pending)
+    waits = np.repeat([False, True], [n, k])
+
+    def of_cells(values):
+        return pd.arrays.IntegerArray(np.concatenate([np.asarray(values, "int32"), np.zeros(k, "int32")]), waits)
+
+    def of_pending(name, kind):
+        values = [r[name] for r in pending]
+        missing = np.array([v is None for v in values], bool)
+        numbers = np.array([0 if v is None else v for v in values], kind)
+        return pd.arrays.IntegerArray(np.concatenate([np.zeros(n, kind), numbers]), np.concatenate([~waits[:n], missing]))
+
+    return pd.DataFrame({
+        "entity_id": int(key[0]), "graph_id": int(key[1]), "seq": seq, "kind": np.where(waits, "pending", "belief").astype(object),
+        "started": started, "finished": finished, "degenerate": degenerate, "step": last_step,
+        "x": of_cells(xs), "y": of_cells(ys), "p": np.concatenate([np.asarray(p, dtype=float), np.full(k, np.nan)]),
+        "pstep": of_pending("step", "int64"), "psx": of_pending("sensor_x", "int32"),
+        "psy": of_pending("sensor_y", "int32"), "preading": of_pending("reading", "int32"),
     })
-    return pd.concat([belief, pend], ignore_index=True)
 
 
 def _track(key, batches, state):
@@ -79,8 +93,7 @@ def _track(key, batches, state):
     else:
         if rows.empty:
             return
-        first = rows.iloc[0]
-        xs, ys = [int(v) for v in first["xs"]], [int(v) for v in first["ys"]]
+        xs, ys = unpack_cells(rows["cells"].iloc[0])
         p = trk.prior_vector(np.asarray(ys))
         started, finished, degenerate, last_step, seq, pending = False, False, False, None, 0, {}
     if finished:
@@ -123,13 +136,13 @@ def _track(key, batches, state):
 
 def snapshots(readings: DataFrame, cells: DataFrame) -> DataFrame:
     """Streaming belief snapshots of every entity. ``cells``: static grid cell table."""
-    model = cells.filter(~F.col("blocked")).groupBy("graph_id").agg(
-        F.sort_array(F.collect_list(F.struct("y", "x"))).alias("_c")
-    ).select("graph_id", F.col("_c.x").alias("xs"), F.col("_c.y").alias("ys"))
+    # Every reading brings its grid along, so the grid is packed.
+    model = cells.filter(~F.col("blocked")).groupBy("graph_id").agg(F.collect_list(F.struct("x", "y")).alias("_c")).select(
+        "graph_id", F.udf(pack_cells, "binary")("_c.x", "_c.y").alias("cells"))
     on_time = readings.filter(F.col("received_at") <= F.col("ts") + F.expr("INTERVAL 5 MINUTES"))
     rows = on_time.join(model, "graph_id", "inner").select(
         "entity_id", "graph_id", "step", F.unix_millis("ts").alias("ts_ms"), "received_at",
-        F.unix_millis("received_at").alias("received_ms"), "sensor_x", "sensor_y", "reading", "xs", "ys",
+        F.unix_millis("received_at").alias("received_ms"), "sensor_x", "sensor_y", "reading", "cells",
     ).withWatermark("received_at", "0 seconds")
     return rows.groupBy("entity_id", "graph_id").applyInPandasWithState(
         _track, SNAPSHOT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout

@@ -130,6 +130,13 @@ def test_samples_follow_beliefs(spark):
     assert (counts == 100).all()
 
 
+def test_streamed_readings_bring_their_grid_packed():
+    cells = [(x, y) for y in range(2, 20) for x in range(5, 40) if (x * y) % 3]
+    packed = beliefs.pack_cells([x for x, _ in reversed(cells)], [y for _, y in reversed(cells)])
+    assert list(zip(*beliefs.unpack_cells(packed))) == cells
+    assert len(packed) < len(cells)
+
+
 def test_fetch_scores_are_kept_without_state(spark, tmp_path):
     # Invented scores: headline 1 was fetched again, and a restart wrote its first score twice.
     rows = [(1, 10, 1, 4, 2014, 3), (1, 10, 1, 4, 2014, 3), (1, 20, 2, 1, 2014, 3), (2, 15, 3, 2, 2014, 3), (3, 5, 4, 7, 2014, 4),
