@@ -7,7 +7,7 @@ from fuelcast.plans import tracking
 from fuelcast.sources import grid_maps as grids
 
 
-@pytest.mark.parametrize("query", [tracking.pursuit_transitions])
+@pytest.mark.parametrize("query", [tracking.pursuit_transitions, tracking.observe_step])
 def test_no_task_holds_the_cells_of_many_maps(spark, sf_mid, monkeypatch, query):
     monkeypatch.setattr(grids, "MAP_CHARS", 500, raising=False)
     tasks = query(spark, sf_mid).groupBy(F.spark_partition_id()).count().collect()
