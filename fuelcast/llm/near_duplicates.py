@@ -187,9 +187,9 @@ def join_components(roots: DataFrame, rows: DataFrame, classes: DataFrame, lengt
     side = F.broadcast(apart) if count <= BROADCAST_CLASSES else apart
     texts = rows.join(side, "row_id").select("set_id", "row_id", "text").dropDuplicates(["set_id"]).checkpoint()
     counts = np.zeros(COUNTERS, np.int64)
-    for counter, n in texts.select("text").mapInArrow(count_shingles(length), "counter bigint, n bigint").groupBy("counter").agg(
-            F.sum("n")).toPandas().to_numpy():
-        counts[counter] = n
+    counted = texts.select("text").mapInArrow(count_shingles(length), "counter bigint, n bigint").groupBy("counter").agg(
+        F.sum("n").alias("n")).toArrow()
+    counts[counted["counter"].to_numpy()] = counted["n"].to_numpy()
     rare = texts.select("set_id", "text").mapInArrow(
         rare_shingles(length, percent, counts), "set_id binary, size bigint, place bigint, shingle bigint")
     # Only shingles of two sets or more can link anything.
