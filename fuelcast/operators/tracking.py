belief_marginals: hand the belief filter its groups as Arrow tables

Symptom: tracking beliefs took more CPU than the filter itself needs, and this share grew with every entity.
Evidence: 30 of 35 CPU seconds were Python's; about half of that went into turning each entity's few rows into pandas and back.
Fix: the filter reads an entity's readings and cells from Arrow tables and returns one; its arithmetic is unchanged.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 782 -> 513 s, shuffle 0.35 -> 0.30 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.10 GB, longest task 49 -> 28 s, peak JVM execution memory of a task 143 -> 143 MB; at 6 GB of input CPU 3286 -> 1628 s, shuffle 2.09 -> 1.82 GB, spill 0.00 -> 0.00 GB, read 0.59 -> 0.59 GB, longest task 230 -> 100 s, peak JVM execution memory of a task 604 -> 638 MB; with hot keys, at 1 GB of input CPU 1074 -> 574 s, shuffle 0.41 -> 0.38 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.15 GB, longest task 72 -> 31 s, peak JVM execution memory of a task 243 -> 243 MB.

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -126,6 +127,8 @@ def predict(beliefs: DataFrame, moves: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- forward filter
 
 FORWARD_SCHEMA = "entity_id bigint, graph_id bigint, step bigint, x int, y int, p double, degenerate boolean"
+FORWARD_TYPES = pa.schema([("entity_id", pa.int64()), ("graph_id", pa.int64()), ("step", pa.int64()), ("x", pa.int32()),
+                           ("y", pa.int32()), ("p", pa.float64()), ("degenerate", pa.bool_())])
 
 
 def _likelihood_by_distance(reading: int, max_distance: int) -> np.ndarray:
@@ -137,11 +140,9 @@ def _likelihood_by_distance(reading: int, max_distance: int) -> np.ndarray:
     return lik
 
 
-def _grid_model(cells: pd.DataFrame):
-    xs = cells["x"].to_numpy(dtype=np.int64)
-    ys = cells["y"].to_numpy(dtype=np.int64)
+def _grid_model(xs: np.ndarray, ys: np.ndarray):
     if not len(xs):
-        return xs, ys, xs, xs, xs
+        return xs, xs, xs
     # The cells' numbers on a map with a border, so that every cell has four neighbours.
     left, bottom = xs.min() - 1, ys.min() - 1
     number = np.full((xs.max() - left + 2, ys.max() - bottom + 2), -1)
@@ -149,7 +150,7 @@ def _grid_model(cells: pd.DataFrame):
     near = np.stack([number[xs - left + dx, ys - bottom + dy] for dx, dy in ((0, 1), (0, -1), (1, 0), (-1, 0))], axis=1)
     src, side = np.nonzero(near >= 0)
     degree = np.bincount(src, minlength=len(xs)) + 1
-    return xs, ys, src, near[src, side], degree
+    return src, near[src, side], degree
 
 
 def predict_uniform(p: np.ndarray, src: np.ndarray, dst: np.ndarray, degree: np.ndarray) -> np.ndarray:
@@ -207,38 +208,35 @@ def apply_readings(p, degenerate, started, xs, ys, src, dst, degree, rows):
     return p, degenerate, started, last_step, False
 
 
-def belief_frame(entity, graph, step, xs, ys, p, degenerate, finished) -> pd.DataFrame:
-    """Output rows of a final belief: cells with p > 0 (all allowed cells if degenerate), or one finished row."""
+def belief_columns(entity, graph, step, xs, ys, p, degenerate, finished) -> dict:
+    """Output columns of a final belief: cells with p > 0 (all allowed cells if degenerate), or one finished row."""
     if finished:
-        return pd.DataFrame({"entity_id": [entity], "graph_id": [graph], "step": [step],
-                             "x": [None], "y": [None], "p": [1.0], "degenerate": [False]})
+        return {"entity_id": [entity], "graph_id": [graph], "step": [step],
+                "x": [None], "y": [None], "p": [1.0], "degenerate": [False]}
     keep = ys > LOW_ROWS if degenerate else p > 0
-    return pd.DataFrame({
-        "entity_id": entity, "graph_id": graph, "step": step,
-        "x": xs[keep].astype("int32"), "y": ys[keep].astype("int32"), "p": p[keep], "degenerate": bool(degenerate),
-    })
+    n = np.count_nonzero(keep)
+    return {
+        "entity_id": np.full(n, entity), "graph_id": np.full(n, graph), "step": np.full(n, step),
+        "x": xs[keep].astype("int32"), "y": ys[keep].astype("int32"), "p": p[keep], "degenerate": np.full(n, bool(degenerate)),
+    }
 
 
-EMPTY_BELIEF = pd.DataFrame(columns=["entity_id", "graph_id", "step", "x", "y", "p", "degenerate"])
-
-
-def forward_filter_group(readings: pd.DataFrame, cells: pd.DataFrame) -> pd.DataFrame:
+def forward_filter_group(readings: pa.Table, cells: pa.Table) -> pa.Table:
     """Run one entity's readings in step order: predict (uniform moves), then observe.
 
     ``cells`` are the open cells of the entity's grid; the prior is uniform
     over those above the low rows.
     """
-    if readings.empty or cells.empty:
-        return EMPTY_BELIEF
-    entity = int(readings["entity_id"].iloc[0])
-    graph = int(readings["graph_id"].iloc[0])
-    xs, ys, src, dst, degree = _grid_model(cells)
+    if not readings.num_rows or not cells.num_rows:
+        return FORWARD_TYPES.empty_table()
+    entity, graph = readings["entity_id"][0].as_py(), readings["graph_id"][0].as_py()
+    xs, ys = cells["x"].to_numpy().astype(np.int64), cells["y"].to_numpy().astype(np.int64)
     p = prior_vector(ys)
     if p.sum() == 0:
-        return EMPTY_BELIEF
-    rows = readings.sort_values("step").to_dict("records")
-    p, degenerate, _, last_step, finished = apply_readings(p, False, False, xs, ys, src, dst, degree, rows)
-    return belief_frame(entity, graph, last_step, xs, ys, p, degenerate, finished)
+        return FORWARD_TYPES.empty_table()
+    rows = readings.select(["step", "sensor_x", "sensor_y", "reading"]).sort_by("step").to_pylist()
+    p, degenerate, _, last_step, finished = apply_readings(p, False, False, xs, ys, *_grid_model(xs, ys), rows)
+    return pa.table(belief_columns(entity, graph, last_step, xs, ys, p, degenerate, finished), schema=FORWARD_TYPES)
 
 
 def cells_of_entities(readings: DataFrame, cells: DataFrame) -> DataFrame:
@@ -253,10 +251,11 @@ def forward_filter(readings: DataFrame, cells: DataFrame) -> DataFrame:
 
     Readings are grouped by (graph_id, entity_id); each group is co-grouped
     with that grid's open cells, so one task holds one entity's history and
-    one grid, never a whole table.
+    one grid, never a whole table. Groups come as Arrow tables: most are so small
+    that turning them into pandas and back would take as long as the filter.
     """
     r = readings.select("entity_id", "graph_id", "step", "sensor_x", "sensor_y", "reading")
     grid = cells_of_entities(r, cells)
-    return r.groupBy("graph_id", "entity_id").cogroup(grid.groupBy("_graph", "_entity")).applyInPandas(
+    return r.groupBy("graph_id", "entity_id").cogroup(grid.groupBy("_graph", "_entity")).applyInArrow(
         forward_filter_group, FORWARD_SCHEMA
     )

@@ -36,11 +36,6 @@ STATE_SCHEMA = (
 )
 
 
-def _model(xs, ys):
-    cells = pd.DataFrame({"x": xs, "y": ys})
-    return trk._grid_model(cells)
-
-
 def pack_cells(xs, ys):
     """Cells as one bit per place of their map, a small fraction of two lists of numbers."""
     xs, ys = np.asarray(xs, dtype=np.int64), np.asarray(ys, dtype=np.int64)
@@ -112,10 +107,9 @@ def _track(key, batches, state):
     watermark = state.getCurrentWatermarkMs()
     ready = sorted((s for s, v in pending.items() if v["ts"] + LATE_AFTER_MS < watermark))
     if ready:
-        xs_a, ys_a = np.asarray(xs), np.asarray(ys)
-        _, _, src, dst, degree = _model(xs, ys)
+        xs_a, ys_a = np.asarray(xs, np.int64), np.asarray(ys, np.int64)
         p, degenerate, started, step, finished = trk.apply_readings(
-            p, degenerate, started, xs_a, ys_a, src, dst, degree, [pending.pop(s) for s in ready]
+            p, degenerate, started, xs_a, ys_a, *trk._grid_model(xs_a, ys_a), [pending.pop(s) for s in ready]
         )
         last_step = step
         changed = True
@@ -167,13 +161,12 @@ def _drain(snap: pd.DataFrame) -> pd.DataFrame:
     last_step = None if pd.isna(head["step"]) else int(head["step"])
     finished, degenerate, started = bool(head["finished"]), bool(head["degenerate"]), bool(head["started"])
     if not finished and len(pend):
-        _, _, src, dst, degree = trk._grid_model(pd.DataFrame({"x": xs, "y": ys}))
         rows = [{"step": int(r.pstep), "sensor_x": r.psx, "sensor_y": r.psy,
                  "reading": None if pd.isna(r.preading) else int(r.preading)} for r in pend.itertuples()]
         p, degenerate, started, step, finished = trk.apply_readings(
-            p, degenerate, started, xs, ys, src, dst, degree, rows)
+            p, degenerate, started, xs, ys, *trk._grid_model(xs, ys), rows)
         last_step = step
-    return trk.belief_frame(entity, graph, last_step, xs, ys, p, degenerate, finished)
+    return pd.DataFrame(trk.belief_columns(entity, graph, last_step, xs, ys, p, degenerate, finished))
 
 
 def final_beliefs(spark, sink: str) -> DataFrame:

@@ -65,6 +65,22 @@ def test_forward_filter_equals_join_steps(spark):
     assert checked > 0
 
 
+def test_forward_filter_of_odd_histories_without_pandas(spark):
+    cells = spark.createDataFrame([(1, x, 5, False) for x in range(3)] + [(1, 3, 5, True), (2, 0, 1, False)],
+                                  "graph_id long, x int, y int, blocked boolean")
+    readings = spark.createDataFrame(
+        [(1, 1, 1, 0, 5, None), (1, 1, 0, 0, 5, 1), (1, 1, 2, 0, 5, 1),  # ended by a null reading
+         (2, 1, 4, 0, 5, 100), (2, 1, 7, 0, 5, 1),  # no cell explains the first reading
+         (3, 2, 0, 0, 0, 1), (4, 9, 0, 0, 0, 1),  # only a low row, no map
+         (5, 1, 3, 0, 5, 9)],
+        "entity_id long, graph_id long, step long, sensor_x int, sensor_y int, reading int")
+    beliefs_ = trk.forward_filter(readings, cells)
+    got = sorted(((r.entity_id, r.graph_id, r.step, r.x, r.y, round(r.p, 9), r.degenerate) for r in beliefs_.collect()), key=str)
+    assert got == [(1, 1, 1, None, None, 1.0, False), *[(2, 1, 7, x, 5, 0.0, True) for x in range(3)], (5, 1, 3, 2, 5, 1.0, False)]
+    # Most groups are small, so turning each into pandas and back costs as much as the filter.
+    assert "FlatMapCoGroupsInArrow" in beliefs_._jdf.queryExecution().toString()
+
+
 def _split_into_files(spark, df, order_col, folder, name, parts=4):
     """Write ``df`` as several Parquet files in ``order_col`` order (test input only)."""
     from pyspark.sql import Window
