belief_marginals: shuffle each reading's columns once when cleaning

Symptom: the first shuffle of the readings was larger than the readings need.
Evidence: 13.7 of 31.6 MB shuffled were the search for each step's earliest arrival, which sent most columns twice: as the row and as its order.
Fix: the row itself is ordered by arrival, so one copy of its columns does both; of arrivals alike in all else the one with the earliest event time now counts, where it was any of them.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 782 -> 513 s, shuffle 0.35 -> 0.30 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.10 GB, longest task 49 -> 28 s, peak JVM execution memory of a task 143 -> 143 MB; at 6 GB of input CPU 3286 -> 1628 s, shuffle 2.09 -> 1.82 GB, spill 0.00 -> 0.00 GB, read 0.59 -> 0.59 GB, longest task 230 -> 100 s, peak JVM execution memory of a task 604 -> 638 MB; with hot keys, at 1 GB of input CPU 1074 -> 574 s, shuffle 0.41 -> 0.38 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.15 GB, longest task 72 -> 31 s, peak JVM execution memory of a task 243 -> 243 MB.

@@ -26,8 +26,7 @@ LOW_ROWS = 1  # cells with y <= LOW_ROWS are not allowed as entity positions
 def clean_readings(readings: DataFrame) -> DataFrame:
     """One row per (entity_id, step): the earliest arrival."""
     return readings.groupBy("entity_id", "step").agg(
-        F.min_by(F.struct("graph_id", "ts", "received_at", "sensor_x", "sensor_y", "reading"),
-                 F.struct("received_at", "graph_id", "sensor_x", "sensor_y", "reading")).alias("_r")
+        F.min(F.struct("received_at", "graph_id", "sensor_x", "sensor_y", "reading", "ts")).alias("_r")
     ).select("entity_id", "_r.graph_id", "step", "_r.ts", "_r.received_at", "_r.sensor_x", "_r.sensor_y", "_r.reading")
 
 

@@ -1,6 +1,7 @@
 """Noise model, single observe/predict steps, the forward filter and the streams."""
 
 import tempfile
+from datetime import datetime
 
 import pandas as pd
 from pyspark.sql import functions as F
@@ -65,6 +66,18 @@ def test_forward_filter_equals_join_steps(spark):
     assert checked > 0
 
 
+def test_clean_readings_keep_the_earliest_arrival(spark):
+    # step, second of the event, second of the arrival, reading
+    sent = [(0, 1, 5, 7), (0, 1, 5, 7), (0, 3, 4, 8), (1, 1, 5, None), (1, 1, 5, 2), (2, 2, 5, 3), (2, 1, 5, 3), (3, 1, 5, 3), (3, 2, 5, 3)]
+    readings = spark.createDataFrame(
+        [(1, 1, step, datetime(2020, 1, 1, 0, 0, ts), datetime(2020, 1, 1, 0, 0, at), 0, 0, r) for step, ts, at, r in sent],
+        SCHEMAS["readings"])
+    clean = trk.clean_readings(readings.coalesce(1))
+    got = sorted((r.step, r.ts.second, r.received_at.second, r.reading) for r in clean.collect())
+    # Of arrivals that differ only in the time of the event, the one with the earliest event counts.
+    assert got == [(0, 3, 4, 8), (1, 1, 5, None), (2, 1, 5, 3), (3, 1, 5, 3)]
+
+
 def test_forward_filter_of_odd_histories_without_pandas(spark):
     cells = spark.createDataFrame([(1, x, 5, False) for x in range(3)] + [(1, 3, 5, True), (2, 0, 1, False)],
                                   "graph_id long, x int, y int, blocked boolean")
