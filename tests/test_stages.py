@@ -2,6 +2,7 @@
 
 import datetime as dt
 import os
+import re
 import shutil
 import subprocess
 import sys
@@ -142,3 +143,29 @@ def test_session_without_checkpoint_folder_works():
     # An empty folder of settings leaves out the machine's own.
     env = os.environ | {"SPARK_CONF_DIR": tempfile.mkdtemp(prefix="settings-")}
     subprocess.run([sys.executable, "-c", code], cwd=root, env=env, check=True, timeout=120)
+
+
+def test_page_bodies_are_shuffled_once(spark, monkeypatch):
+    """Invented pages, one of them fetched twice under the same number and one delivered twice."""
+    folder = tempfile.mkdtemp(prefix="input-")
+    early, late = dt.datetime(2014, 3, 1), dt.datetime(2014, 3, 2)
+    heads = [(i, f"price of oil {i}", None, None, "b", None, None, 1394481300752, early) for i in (1, 2, 3)]
+    spark.createDataFrame(heads, news.SCHEMAS["headlines"]).write.parquet(f"{folder}/headlines.parquet")
+    fetches = [(7, 1, None, late, 200, b"new"), (7, 1, None, early, 200, b"old"), (8, 2, None, None, None, None),
+               (9, 3, None, early, 200, b"copy"), (9, 3, None, early, 200, b"copy"), (9, 4, None, late, 200, b"no headline")]
+    spark.createDataFrame(fetches, news.SCHEMAS["page_fetches"]).write.parquet(f"{folder}/page_fetches.parquet")
+    plans, append = [], news.append_stage
+
+    def appended(df, path):
+        plans.append(df._sc._jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), "formatted"))
+        append(df, path)
+
+    monkeypatch.setattr(news, "append_stage", appended)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        pages = news.fetched_pages(spark, folder).collect()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert sorted((r.id, r.status, r.content and bytes(r.content)) for r in pages) == [(1, 200, b"new"), (2, None, None), (3, 200, b"copy")]
+    shuffled = re.findall(r"\) Exchange\nInput \[\d+\]: \[(.*)\]", plans[0])
+    assert len(shuffled) > 1 and sum("content" in columns for columns in shuffled) == 1
