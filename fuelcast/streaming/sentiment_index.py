@@ -26,10 +26,10 @@ def fetch_scores(fetches: DataFrame, kept: DataFrame) -> DataFrame:
     ids = kept.filter(F.col("ts_ms").isNotNull()).select(
         F.col("id").alias("headline_id"), F.year(day).alias("year"), F.month(day).alias("month")
     )
-    return lexicon_scores(fetches.join(ids, "headline_id", "inner")).select(
-        "headline_id", F.unix_micros("fetched_at").alias("fetched_us"), "fetch_id", F.col("score").cast("bigint").alias("score"),
-        "year", "month"
-    )
+    # Pages are scored where they lie; only ids and scores are joined with the headlines.
+    scores = lexicon_scores(fetches).select(
+        "headline_id", F.unix_micros("fetched_at").alias("fetched_us"), "fetch_id", F.col("score").cast("bigint").alias("score"))
+    return scores.join(ids, "headline_id").select("headline_id", "fetched_us", "fetch_id", "score", "year", "month")
 
 
 def run(fetches: DataFrame, kept: DataFrame, sink: str, checkpoint: str) -> None:

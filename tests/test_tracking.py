@@ -1,5 +1,6 @@
 """Noise model, single observe/predict steps, the forward filter and the streams."""
 
+import re
 import tempfile
 from datetime import datetime
 
@@ -148,6 +149,25 @@ def test_sentiment_stream_matches_batch_index(spark):
     assert got == want
 
 
+def test_stream_joins_scores_not_page_bodies(spark):
+    # Invented pages: one fetched again, one failed, one without a date, one of no kept headline.
+    at = datetime(2014, 3, 1)
+    fetches = spark.createDataFrame(
+        [(1, 1, None, at, 200, b"Prices RISE"), (2, 1, None, at, 200, b"good"), (2, 1, None, at, 200, b"good"),
+         (3, 2, None, at, None, None), (4, 3, None, at, 200, b"good"), (5, 4, None, at, 200, b"good")], SCHEMAS["page_fetches"])
+    kept = spark.createDataFrame([(1, 1394481300752), (2, 1397000000000), (3, None)], "id long, ts_ms long")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        scores = sentiment_index.fetch_scores(fetches, kept)
+        got = sorted(scores.select("headline_id", "fetch_id", "score", "year", "month").collect())
+        plan = spark._jvm.PythonSQLUtils.explainString(scores._jdf.queryExecution(), "formatted")
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert [tuple(r) for r in got] == [(1, 1, -1, 2014, 3), (1, 2, 1, 2014, 3), (1, 2, 1, 2014, 3), (2, 3, None, 2014, 4)]
+    shuffled = re.findall(r"\) Exchange\nInput \[\d+\]: \[(.*)\]", plan)
+    assert len(shuffled) > 1 and not any("content" in columns for columns in shuffled)
+
+
 def test_samples_follow_beliefs(spark):
     folder = f"{data_root()}/sf0.001"
     a = tracking.belief_samples(spark, folder).collect()
